@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterlens.operators import mounts, reports
+from clusterlens.operators import approx, audits, inventory, mounts, reconcile, reports
+from clusterlens.schema import INVENTORY
 from clusterlens.sources.parquet import load_catalog
 
 VOLUMES = ["volumi_locali", "volumi_globali", "volumi_distribuiti"]
@@ -45,3 +46,97 @@ def read_only_containers(spark: SparkSession, root: str) -> DataFrame:
 
 def critical_nodes(spark: SparkSession, root: str) -> DataFrame:
     return reports.critical_nodes(load_catalog(spark, root, ["containers", "nodi"]))
+
+
+def service_placement(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.service_placement(load_catalog(spark, root, ["containers", "nodi"]))
+
+
+def node_inventory(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["nodi", "containers", "volumi_locali", "allocazioni_distribuite", "montaggi"]
+    return inventory.node_inventory(load_catalog(spark, root, tables))
+
+
+def outcome_rates_by_environment(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.outcome_rates_by_environment(load_catalog(spark, root, ["deployments"]))
+
+
+def developer_activity(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["developers", "servizi", "deployments", "servizi_deployed"]
+    return inventory.developer_activity(load_catalog(spark, root, tables))
+
+
+def service_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.service_state_counts(load_catalog(spark, root, ["containers"]))
+
+
+def volume_usage(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.volume_usage(load_catalog(spark, root, MOUNT_TABLES))
+
+
+def approx_services_per_node(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_services_per_node(load_catalog(spark, root, ["containers"]))
+
+
+def volume_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.volume_size_quantiles(load_catalog(spark, root, VOLUMES))
+
+
+def heavy_services(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_services(load_catalog(spark, root, ["containers"]))
+
+
+def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_primary_keys(load_catalog(spark, root, INVENTORY))
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_not_null(load_catalog(spark, root, INVENTORY))
+
+
+def audit_checks(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["servizi", "deployments", *VOLUMES]
+    return audits.audit_checks(load_catalog(spark, root, tables))
+
+
+def audit_types(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_types(load_catalog(spark, root, INVENTORY))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_foreign_keys(load_catalog(spark, root, INVENTORY))
+
+
+def audit_local_mounts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_local_mounts(load_catalog(spark, root, ["montaggi", "containers", "volumi_locali"]))
+
+
+def audit_distributed_mounts(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["montaggi", "containers", "allocazioni_distribuite"]
+    return audits.audit_distributed_mounts(load_catalog(spark, root, tables))
+
+
+def audit_version_links(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_version_links(load_catalog(spark, root, ["deployments"]))
+
+
+def audit_participation(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["deployments", "servizi_deployed", "servizi", "containers", "volumi_distribuiti", "allocazioni_distribuite"]
+    return audits.audit_participation(load_catalog(spark, root, tables))
+
+
+def audit_subtype_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_subtype_keys(load_catalog(spark, root, [*VOLUMES, "developers", "nodi"]))
+
+
+def audit_domains(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["nodi", "containers", "deployments", "servizi_deployed", "montaggi"]
+    return audits.audit_domains(load_catalog(spark, root, tables))
+
+
+def reconcile_replicas(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.reconcile_replicas(load_catalog(spark, root, ["servizi", "containers"]))
+
+
+def reconcile_service_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.reconcile_service_counts(load_catalog(spark, root, ["deployments", "servizi_deployed"]))
