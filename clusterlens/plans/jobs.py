@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clusterlens.operators import approx, audits, inventory, mounts, reconcile, reports
+from clusterlens.operators import approx, audits, inventory, lineage, mounts, reconcile, reports
 from clusterlens.schema import INVENTORY
 from clusterlens.sources.parquet import load_catalog
 
@@ -140,3 +140,19 @@ def reconcile_replicas(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_service_counts(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reconcile_service_counts(load_catalog(spark, root, ["deployments", "servizi_deployed"]))
+
+
+def deployment_history(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.deployment_history(load_catalog(spark, root, ["deployments"]))
+
+
+def audit_version_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.audit_version_cycles(load_catalog(spark, root, ["deployments"]))
+
+
+def version_chain_summary(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.version_chain_summary(load_catalog(spark, root, ["deployments"]))
+
+
+def version_tips(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.version_tips(load_catalog(spark, root, ["deployments"]))
