@@ -7,10 +7,13 @@ declared schemas, and hand the lazy Catalog to the operator that does the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clusterlens.operators import approx, audits, inventory, lineage, mounts, reconcile, reports
+from clusterlens.operators import approx, audits, changes, inventory, lineage, mounts, reconcile, reports
 from clusterlens.schema import INVENTORY
+from clusterlens.session import new_output_dir
 from clusterlens.sources.parquet import load_catalog
+from clusterlens.sources.snapshot import read_snapshot, read_snapshot_table, write_snapshot
 
 VOLUMES = ["volumi_locali", "volumi_globali", "volumi_distribuiti"]
 MOUNT_TABLES = ["montaggi", *VOLUMES]
@@ -156,3 +159,69 @@ def version_chain_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def version_tips(spark: SparkSession, root: str) -> DataFrame:
     return lineage.version_tips(load_catalog(spark, root, ["deployments"]))
+
+
+def _publish(spark: SparkSession, job: str, change: changes.Change) -> str:
+    """Write a change's tables as one published snapshot in a fresh folder for this run."""
+    return write_snapshot(spark, new_output_dir(spark, job), change.tables)
+
+
+def append_containers(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["containers", "container_changes", "servizi", "nodi"])
+    folder = _publish(spark, "append_containers", changes.append_containers(cat))
+    return read_snapshot_table(spark, folder, "report")
+
+
+def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["nodi", "containers", "developers", "servizi", "deployments"])
+    return changes.delete_blockers(cat)
+
+
+def delete_services_cascade(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["servizi", "containers", "montaggi", "servizi_deployed"])
+    change = changes.delete_services_cascade(cat)
+    folder = _publish(spark, "delete_services_cascade", change)
+    written = read_snapshot(spark, folder, list(change.tables))
+    after = [
+        written[t].groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("rows_after"))
+        for t in change.tables
+    ]
+    rows_after = after[0]
+    for a in after[1:]:
+        rows_after = rows_after.unionByName(a)
+    return change.report.join(rows_after, "table_name").select("table_name", "rows_before", "rows_after")
+
+
+def delete_deployments_detach(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["deployments", "servizi_deployed"])
+    folder = _publish(spark, "delete_deployments_detach", changes.delete_deployments_detach(cat))
+    return read_snapshot_table(spark, folder, "report")
+
+
+def decommission_nodes(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["nodi", "containers", "volumi_locali", "montaggi", "allocazioni_distribuite"])
+    folder = _publish(spark, "decommission_nodes", changes.decommission_nodes(cat))
+    return read_snapshot_table(spark, folder, "report")
+
+
+def apply_container_changes(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["containers", "container_changes", "servizi"])
+    folder = _publish(spark, "apply_container_changes", changes.apply_container_changes(cat))
+    return read_snapshot_table(spark, folder, "containers")
+
+
+def register_deployments(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["deployments", "servizi_deployed", "servizi"])
+    folder = _publish(spark, "register_deployments", changes.register_deployments(cat))
+    return read_snapshot_table(spark, folder, "report")
+
+
+def repair_stored_counters(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["servizi", "containers", "deployments", "servizi_deployed"])
+    servizi, deployments = reconcile.repaired_tables(cat)
+    change = changes.Change(
+        reconcile.counter_repairs(cat),
+        {"servizi": servizi, "deployments": deployments, "report": reconcile.counter_repairs(cat)},
+    )
+    folder = _publish(spark, "repair_stored_counters", change)
+    return read_snapshot_table(spark, folder, "report")
