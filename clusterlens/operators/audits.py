@@ -100,7 +100,7 @@ def audit_checks(cat: Catalog) -> DataFrame:
     return union_all(parts)
 
 
-def _declared_length(c) -> Column:
+def declared_length(c) -> Column:
     """Length in characters; trailing blanks of fixed-width columns do not count."""
     return F.length(F.rtrim(F.col(c.name)) if c.fixed_width else F.col(c.name))
 
@@ -115,7 +115,7 @@ def audit_types(cat: Catalog, tables: Sequence[str] = INVENTORY) -> DataFrame:
             continue
         aggs = []
         for c in limited:
-            n = _declared_length(c)
+            n = declared_length(c)
             aggs += [F.count_if(n > c.limit).alias(f"{c.name}__n"), F.max(n).alias(f"{c.name}__max")]
         wide = cat[t].agg(*aggs)
         pairs = [(c.name, [F.col(f"{c.name}__n"), F.col(f"{c.name}__max")]) for c in limited]

@@ -444,3 +444,29 @@ SELECT DISTINCT * FROM (
   SELECT c.* FROM cur c WHERE NOT EXISTS (SELECT 1 FROM app WHERE app.nome = c.nome AND app.nome_servizio = c.nome_servizio)
   UNION ALL SELECT nome, d[2], d[3], nome_servizio FROM app WHERE d[1] <> 'remove')
 """
+
+REGISTER_DEPLOYMENTS_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM deployments),
+     m AS (SELECT nome_deployment AS nome, ambiente_deployment AS ambiente, COUNT(DISTINCT nome_servizio) AS k
+           FROM servizi_deployed WHERE nome_servizio IN (SELECT nome FROM servizi) GROUP BY 1, 2),
+     n AS (SELECT d.nome, d.ambiente, m.k,
+                  m.k IS NULL AS empty,
+                  (d.nome_versione_precedente IS NOT NULL AND d.ambiente_versione_precedente IS NOT NULL
+                   AND p.nome IS NULL) AS unknown,
+                  CASE WHEN p.nome IS NOT NULL THEN d.nome_versione_precedente END AS pn,
+                  CASE WHEN p.nome IS NOT NULL THEN d.ambiente_versione_precedente END AS pa
+           FROM d LEFT JOIN m USING (nome, ambiente)
+           LEFT JOIN (SELECT DISTINCT nome, ambiente FROM d) p
+             ON p.nome = d.nome_versione_precedente AND p.ambiente = d.ambiente_versione_precedente),
+     rej(nome, ambiente) AS (
+       SELECT nome, ambiente FROM n WHERE empty OR unknown
+       UNION
+       SELECT n.nome, n.ambiente FROM n JOIN rej r ON n.pn = r.nome AND n.pa = r.ambiente)
+SELECT n.nome, n.ambiente,
+       CASE WHEN n.empty THEN 'empty' WHEN n.unknown THEN 'unknown_previous'
+            WHEN r.nome IS NOT NULL THEN 'previous_rejected' END IS NULL AS accepted,
+       CASE WHEN n.empty THEN 'empty' WHEN n.unknown THEN 'unknown_previous'
+            WHEN r.nome IS NOT NULL THEN 'previous_rejected' END AS reason,
+       CASE WHEN r.nome IS NULL THEN n.k END AS num_servizi
+FROM n LEFT JOIN (SELECT DISTINCT * FROM rej) r USING (nome, ambiente)
+"""

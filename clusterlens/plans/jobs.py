@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from clusterlens.operators import approx, audits, changes, inventory, lineage, mounts, reconcile, reports
 from clusterlens.schema import INVENTORY
-from clusterlens.session import new_output_dir
+from clusterlens.plans import audit_inventory as audit_plan
+from clusterlens.plans import publish
+from clusterlens.session import new_output_dir, work_root
+from clusterlens.sources import csv, parquet, snapshot
 from clusterlens.sources.parquet import load_catalog
 from clusterlens.sources.snapshot import read_snapshot, read_snapshot_table, write_snapshot
 
@@ -225,3 +228,84 @@ def repair_stored_counters(spark: SparkSession, root: str) -> DataFrame:
     )
     folder = _publish(spark, "repair_stored_counters", change)
     return read_snapshot_table(spark, folder, "report")
+
+
+def inventory_root(spark: SparkSession) -> str:
+    """Where published inventory snapshots live: `clusterlens.inventory.dir`, else the work folder."""
+    return spark.conf.get("clusterlens.inventory.dir", None) or f"{work_root(spark)}/clusterlens/inventory"
+
+
+def load_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return parquet.load_inventory(spark, root)
+
+
+def save_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, INVENTORY)
+    _, counts = snapshot.save_inventory_snapshot(spark, cat, inventory_root(spark), INVENTORY)
+    return counts
+
+
+def publish_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, INVENTORY)
+    return publish.publish_inventory_snapshot(spark, cat, inventory_root(spark))
+
+
+def audit_inventory(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, INVENTORY)
+    return audit_plan.audit_inventory(spark, cat, new_output_dir(spark, "audit_inventory"))
+
+
+REPORTS = {
+    "developer_environment_spread": (reports.developer_environment_spread, {"min_replicas": int, "min_environments": int}),
+    "developer_deployment_outcomes": (
+        reports.developer_deployment_outcomes,
+        {"seniority": str, "outcome": str, "min_avg_services": int},
+    ),
+    "container_storage": (reports.container_storage, {}),
+    "read_only_containers": (reports.read_only_containers, {}),
+    "critical_nodes": (reports.critical_nodes, {}),
+}
+
+
+def export_reports(spark: SparkSession, cat, folder: str, params: dict | None = None) -> DataFrame:
+    """Run the five reports with typed parameters and write each as CSV named after it.
+
+    Parameters are given per report as {report: {name: value}} and are cast to the declared
+    type before binding, as a prepared statement would. Returns (report, row_count), counted
+    from the files written.
+    """
+    counts = []
+    for name, (fn, types) in REPORTS.items():
+        given = (params or {}).get(name, {})
+        unknown = set(given) - set(types)
+        if unknown:
+            raise TypeError(f"{name} takes no parameter {sorted(unknown)}")
+        bound = {k: types[k](v) for k, v in given.items()}
+        df = fn(cat, **bound)
+        path = csv.export_csv(df, folder, name)
+        written = csv.read_csv(spark, path, df.schema)
+        counts.append(written.groupBy().count().select(F.lit(name).alias("report"), F.col("count").alias("row_count")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def export_reports_csv(spark: SparkSession, root: str) -> DataFrame:
+    tables = [
+        "servizi",
+        "servizi_deployed",
+        "deployments",
+        "developers",
+        "montaggi",
+        *VOLUMES,
+        "containers",
+        "nodi",
+    ]
+    return export_reports(spark, load_catalog(spark, root, tables), new_output_dir(spark, "export_reports_csv"))
+
+
+EXPORT_REPORTS_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')}) q"
+    for name in REPORTS
+)

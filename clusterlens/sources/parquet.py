@@ -71,3 +71,6 @@ def table_row_counts(cat: Catalog, tables: Iterable[str] | None = None) -> DataF
 def load_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Read all twelve tables under their declared schemas and report how many rows each holds."""
     return table_row_counts(load_catalog(spark, root))
+
+
+LOAD_INVENTORY_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in TABLES)

@@ -119,3 +119,8 @@ def save_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str, tables
     for c in counts[1:]:
         out = out.unionByName(c)
     return folder, out
+
+
+SAVE_INVENTORY_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in TABLES if t != "container_changes"
+)
