@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.operators import approx, audits, changes, inventory, lineage, mounts, reconcile, reports
+from clusterlens.operators import approx, audits, changes, generate, inventory, lineage, mounts, reconcile, reports
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
 from clusterlens.plans import publish
@@ -309,3 +309,62 @@ EXPORT_REPORTS_CSV_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')}) q"
     for name in REPORTS
 )
+
+
+def _generated(spark: SparkSession, root: str, fn, tables: list[str], target: str) -> DataFrame:
+    """Run one generator with as many attempts as the target table has rows, so the work
+    grows with the inventory, and return the new rows."""
+    cat = load_catalog(spark, root, tables)
+    n = cat[target].count()
+    return fn(cat, n=n, seed=1)
+
+
+def generate_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_nodes, ["nodi"], "nodi")
+
+
+def generate_containers(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_containers, ["nodi", "servizi", "containers"], "containers")
+
+
+def generate_local_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_local_volumes, ["nodi", "volumi_locali"], "volumi_locali")
+
+
+def generate_global_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_global_volumes, ["volumi_globali"], "volumi_globali")
+
+
+def generate_distributed_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_distributed_volumes, ["volumi_distribuiti"], "volumi_distribuiti")
+
+
+def generate_allocations(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["nodi", "volumi_distribuiti", "allocazioni_distribuite"]
+    return _generated(spark, root, generate.generate_allocations, tables, "allocazioni_distribuite")
+
+
+def generate_global_mounts(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_global_mounts, ["containers", "volumi_globali", "montaggi"], "montaggi")
+
+
+def generate_local_mounts(spark: SparkSession, root: str) -> DataFrame:
+    return _generated(spark, root, generate.generate_local_mounts, ["volumi_locali", "containers", "montaggi"], "montaggi")
+
+
+def generate_distributed_mounts(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["volumi_distribuiti", "allocazioni_distribuite", "containers", "montaggi"]
+    return _generated(spark, root, generate.generate_distributed_mounts, tables, "montaggi")
+
+
+def generate_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Grow the whole inventory by about its own size and publish the generated rows as a snapshot."""
+    tables = ["nodi", "servizi", "containers", *VOLUMES, "allocazioni_distribuite", "montaggi"]
+    cat = load_catalog(spark, root, tables)
+    counts = parquet.table_row_counts(cat).collect()
+    per_table = {r["table_name"]: r["row_count"] for r in counts}
+    sizes = {step: per_table["montaggi" if step.startswith("montaggi") else step] for step, _ in generate.INVENTORY_ORDER}
+    generated = generate.generate_inventory(cat, sizes, seed=1)
+    folder = write_snapshot(spark, new_output_dir(spark, "generate_inventory"), generated)
+    written = read_snapshot(spark, folder, list(generated))
+    return parquet.table_row_counts(written)
