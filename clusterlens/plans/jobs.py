@@ -17,6 +17,8 @@ from clusterlens.session import new_output_dir, work_root
 from clusterlens.sources import csv, parquet, snapshot
 from clusterlens.sources.parquet import load_catalog
 from clusterlens.sources.snapshot import read_snapshot, read_snapshot_table, write_snapshot
+from clusterlens.streaming import jobs as streaming
+from clusterlens.streaming.feed import table_file_stream
 
 VOLUMES = ["volumi_locali", "volumi_globali", "volumi_distribuiti"]
 MOUNT_TABLES = ["montaggi", *VOLUMES]
@@ -368,3 +370,46 @@ def generate_inventory(spark: SparkSession, root: str) -> DataFrame:
     folder = write_snapshot(spark, new_output_dir(spark, "generate_inventory"), generated)
     written = read_snapshot(spark, folder, list(generated))
     return parquet.table_row_counts(written)
+
+
+def _stream_paths(spark: SparkSession, job: str) -> streaming.StreamPaths:
+    return streaming.StreamPaths.under(new_output_dir(spark, job))
+
+
+def stream_change_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.run_change_dedup(table_file_stream(spark, root), _stream_paths(spark, "stream_change_dedup"))
+
+
+def stream_late_changes(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.run_late_changes(table_file_stream(spark, root), _stream_paths(spark, "stream_late_changes"))
+
+
+def stream_changes_hourly(spark: SparkSession, root: str) -> DataFrame:
+    base = new_output_dir(spark, "stream_changes_hourly")
+    closed, watermark = streaming.run_changes_hourly(
+        table_file_stream(spark, root),
+        streaming.StreamPaths.under(f"{base}/hourly"),
+        streaming.StreamPaths.under(f"{base}/late"),
+    )
+    feed = parquet.read_table(spark, root, "container_changes")
+    return closed.unionByName(streaming.open_windows(feed, watermark))
+
+
+def stream_container_state(spark: SparkSession, root: str) -> DataFrame:
+    return streaming.run_container_state(table_file_stream(spark, root), _stream_paths(spark, "stream_container_state"))
+
+
+def stream_replica_drift(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["containers", "servizi"])
+    per_service, _ = streaming.run_live_counts(
+        table_file_stream(spark, root), cat["containers"], _stream_paths(spark, "stream_replica_drift")
+    )
+    return streaming.replica_drift(cat["servizi"], per_service)
+
+
+def stream_node_load(spark: SparkSession, root: str) -> DataFrame:
+    cat = load_catalog(spark, root, ["containers"])
+    _, per_node = streaming.run_live_counts(
+        table_file_stream(spark, root), cat["containers"], _stream_paths(spark, "stream_node_load")
+    )
+    return streaming.node_load(per_node)
