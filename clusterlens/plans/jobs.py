@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.operators import approx, audits, changes, generate, inventory, lineage, mounts, reconcile, reports
+from clusterlens.operators import approx, audits, changes, generate, inventory, lineage, model, mounts, reconcile, reports
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
 from clusterlens.plans import publish
@@ -413,3 +413,7 @@ def stream_node_load(spark: SparkSession, root: str) -> DataFrame:
         table_file_stream(spark, root), cat["containers"], _stream_paths(spark, "stream_node_load")
     )
     return streaming.node_load(per_node)
+
+
+def deployment_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    return model.deployment_failure_model(load_catalog(spark, root, ["deployments", "developers", "servizi_deployed"]))

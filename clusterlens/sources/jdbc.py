@@ -23,7 +23,13 @@ def _quote(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
+def _ident(column: str) -> str:
+    """Quoted identifier: Spark creates JDBC columns under quoted, case-preserved names."""
+    return '"' + column.replace('"', '""') + '"'
+
+
 def tail_histogram(spark: SparkSession, url: str, table: str, column: str, props: Mapping[str, str]) -> list[tuple[str, int]]:
+    column = _ident(column)
     query = (
         f"(SELECT SUBSTR({column}, LENGTH({column}), 1) AS tail, COUNT(*) AS n FROM {table} "
         f"WHERE {column} IS NOT NULL AND LENGTH({column}) > 0 GROUP BY SUBSTR({column}, LENGTH({column}), 1)) h"
@@ -44,6 +50,7 @@ def balanced_predicates(column: str, histogram: list[tuple[str, int]], partition
             filled = 0
         buckets[-1].append(tail)
         filled += n
+    column = _ident(column)
     tail_expr = f"SUBSTR({column}, LENGTH({column}), 1)"
     preds = [f"{tail_expr} IN ({', '.join(_quote(t) for t in b)})" for b in buckets if b]
     preds.append(f"{column} IS NULL OR LENGTH({column}) = 0")
@@ -74,6 +81,6 @@ def load_jdbc(
 
 
 def derby_column_types(table: str, width: int = 1024) -> str:
-    """Column types for creating a table in Derby: strings as VARCHAR so predicates can compare them."""
-    spec = TABLES[table]
-    return ", ".join(f"{c.name} VARCHAR({width})" for c in spec.columns if c.dtype.simpleString() == "string")
+    """Column types for creating a table in Derby: the leading key column as VARCHAR, so the split
+    predicates can compare it. Derby stores other strings as CLOB, which also accepts NULLs."""
+    return f"{TABLES[table].key[0]} VARCHAR({width})"
