@@ -50,13 +50,18 @@ def exact_round_mean(total: str, count: str, digits: int = 2) -> Column:
     return F.expr(f"CAST(CAST({signed} AS DECIMAL(20,0)) / {scale} AS DECIMAL(12,{digits}))")
 
 
-def first_by_order(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """For each key, the payload of the row that is greatest by `order` (compared left to right).
-
-    Implemented as a max over a struct, which aggregates partially on the map side, so a key that
-    holds a large share of the rows never has to be sorted inside one task as a window would.
+def first_by_order(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Sequence[str], earliest: bool = False
+) -> DataFrame:
+    """For each key, the payload of the row that is greatest (or, with `earliest`, smallest) by
+    `order`, compared left to right.
+
+    Implemented as a max or min over a struct, which aggregates partially on the map side, so a
+    key that holds a large share of the rows never has to be sorted inside one task as a window
+    would.
     """
-    best = F.max(F.struct(*[F.col(c) for c in [*order, *payload]])).alias("_best")
+    pick = F.min if earliest else F.max
+    best = pick(F.struct(*[F.col(c) for c in [*order, *payload]])).alias("_best")
     out = df.groupBy(*key).agg(best)
     return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *payload]])
 

@@ -71,7 +71,7 @@ def append_containers(cat: Catalog, max_length: int = 64) -> Change:
     )
     checked = checked.withColumn("_pre", pre)
     valid = checked.where(F.col("_pre").isNull())
-    first = first_by_order(valid, CKEY, ["seq", "changed_at", "change_id"], []).select(
+    first = first_by_order(valid, CKEY, ["seq", "changed_at", "change_id"], [], earliest=True).select(
         *CKEY, F.col("change_id").alias("_first")
     )
     existing = _marked(cat["containers"], CKEY, "_exists")

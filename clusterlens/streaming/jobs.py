@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,27 +245,31 @@ def _transition(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["seq", "changed_us", "change_id"]).iloc[-1]
-        present = top["op"] != "remove"
-        cand = (int(top["seq"]), int(top["changed_us"]), int(top["change_id"]), bool(present),
-                top["hostname_nodo"] if present else None)
+        order = np.lexsort((pdf["change_id"].to_numpy(), pdf["changed_us"].to_numpy(), pdf["seq"].to_numpy()))
+        i = int(order[-1])
+        present = pdf["op"].iat[i] != "remove"
+        cand = (
+            int(pdf["seq"].iat[i]),
+            int(pdf["changed_us"].iat[i]),
+            int(pdf["change_id"].iat[i]),
+            bool(present),
+            pdf["hostname_nodo"].iat[i] if present else None,
+        )
         if best is None or cand[:3] > tuple(best[:3]):
             best = cand
     if best is None or (old is not None and tuple(best[:3]) == tuple(old[:3])):
         return
     state.update(best)
     yield pd.DataFrame(
-        [
-            {
-                "nome": key[0],
-                "nome_servizio": key[1],
-                "first": old is None,
-                "old_present": None if old is None else bool(old[3]),
-                "old_host": None if old is None else old[4],
-                "new_present": best[3],
-                "new_host": best[4],
-            }
-        ]
+        {
+            "nome": [key[0]],
+            "nome_servizio": [key[1]],
+            "first": [old is None],
+            "old_present": [None if old is None else bool(old[3])],
+            "old_host": [None if old is None else old[4]],
+            "new_present": [best[3]],
+            "new_host": [best[4]],
+        }
     )
 
 
@@ -339,7 +344,9 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
     spark = feed.sparkSession
     out = paths.output
 
-    def fold(tr: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several branches; keeping it avoids re-running the stateful step.
+        tr = batch.persist()
         prev = _latest_version(spark, out, batch_id)
         if prev is None:
             svc0, node0 = initial_counts(containers)
@@ -365,6 +372,7 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
         spark.createDataFrame([(batch_id, version)], "batch_id long, path string").coalesce(1).write.mode(
             "append"
         ).json(f"{out}/_versions")
+        tr.unpersist()
 
     run_until_caught_up(_available_now(transitions(feed).writeStream.foreachBatch(fold), paths).start())
     latest = _latest_version(spark, out, 1 << 62)

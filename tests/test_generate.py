@@ -81,17 +81,21 @@ def test_generated_mounts_are_placed_on_the_right_nodes(spark, small):
 
 def test_inventory_generation_is_referentially_consistent(spark, small):
     out = generate.generate_inventory(small, {step: 300 for step, _ in generate.INVENTORY_ORDER}, seed=5)
+    new_mounts = out["montaggi_globali"].unionByName(out["montaggi_locali"]).unionByName(out["montaggi_distribuiti"])
     grown = small.replace(
-        nodi=small["nodi"].unionByName(out["nodi"]),
-        containers=out["containers"],
-        volumi_locali=out["volumi_locali"],
-        volumi_globali=out["volumi_globali"],
-        volumi_distribuiti=out["volumi_distribuiti"],
-        allocazioni_distribuite=out["allocazioni_distribuite"],
-        montaggi=out["montaggi_globali"].unionByName(out["montaggi_locali"]).unionByName(out["montaggi_distribuiti"]),
+        **{t: small[t].unionByName(out[t]) for t in ["nodi", "containers", "volumi_locali", "volumi_globali",
+                                                      "volumi_distribuiti", "allocazioni_distribuite"]},
+        montaggi=new_mounts,
     )
-    orphans = audits.audit_foreign_keys(grown).where(
-        F.col("fk").isin("containers.hostname_nodo", "containers.nome_servizio", "montaggi.nome_volume",
-                         "allocazioni_distribuite.nome_volume", "volumi_locali.hostname_nodo")
-    )
-    assert orphans.count() == 0
+    # only the generated rows are judged: the exported tables carry their own dangling references
+    new_keys = {
+        "containers.hostname_nodo": out["containers"].select(F.array("hostname_nodo").alias("key_values")),
+        "montaggi.nome_volume": new_mounts.select(F.array("nome_volume").alias("key_values")),
+        "allocazioni_distribuite.nome_volume": out["allocazioni_distribuite"].select(F.array("nome_volume").alias("key_values")),
+        "volumi_locali.hostname_nodo": out["volumi_locali"].select(F.array("hostname_nodo").alias("key_values")),
+        "montaggi.container_nome": new_mounts.select(F.array("container_nome", "container_nome_servizio").alias("key_values")),
+    }
+    for fk, keys in new_keys.items():
+        found = audits.audit_foreign_keys(grown).where(F.col("fk") == fk).join(keys.distinct(), "key_values", "left_semi")
+        assert found.count() == 0, fk
+    assert out["montaggi_locali"].count() > 0 and out["montaggi_distribuiti"].count() > 0

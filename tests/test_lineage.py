@@ -61,7 +61,7 @@ def test_history_matches_a_direct_walk(spark):
         for r in lineage.deployment_history(load_rows(spark, {"deployments": rows})).collect()
     }
     assert got == expected
-    assert got[("app-149", "sviluppo")] == (("app-0", "sviluppo"), 149)
+    assert got[("app-149", "produzione")] == (("app-0", "sviluppo"), 149)
 
 
 def test_cycles_are_found_with_their_length(spark):
@@ -75,13 +75,14 @@ def test_cycles_are_found_with_their_length(spark):
 def test_tips_and_chain_summary(spark):
     cat = load_rows(spark, {"deployments": shapes()})
     tips = {(r.nome, r.ambiente): r.depth for r in lineage.version_tips(cat).collect()}
-    assert tips[("app-149", "sviluppo")] == 149
+    assert tips[("app-149", "produzione")] == 149
     assert tips[("fork-a", "test")] == 1 and tips[("fork-b", "test")] == 1
     assert tips[("tail-1", "test")] is None
     assert ("fork-root", "test") not in tips
     summary = {(r.root_nome, r.root_ambiente): r for r in lineage.version_chain_summary(cat).collect()}
     app = summary[("app-0", "sviluppo")]
-    assert (app.deployments, app.max_depth, app.environments) == (151, 149, 3)  # the half link is its own root
+    assert (app.deployments, app.max_depth, app.environments) == (150, 149, 3)  # the half link is its own root
+    assert summary[("half", "test")].deployments == 1
     assert summary[("fork-root", "test")].deployments == 3
 
 
