@@ -8,7 +8,9 @@ returns a `Change`, the report the job answers with plus the tables to be writte
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,22 @@ from clusterlens.schema import PREVIOUS_VERSION, SHORT_MAX, TABLES
 
 @dataclass
 class Change:
+    """What a change answers with, the tables it writes, and intermediates it keeps in memory
+    because several outputs read them (released once the outputs are written)."""
+
     report: DataFrame
     tables: dict[str, DataFrame]
+    kept: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.kept:
+            df.unpersist()
+
+
+def _keep(df: DataFrame, kept: list[DataFrame]) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(df)
+    return df
 
 
 def _marked(df: DataFrame, cols: list[str], flag: str) -> DataFrame:
@@ -80,13 +96,15 @@ def append_containers(cat: Catalog, max_length: int = 64) -> Change:
         F.col("_pre"),
         F.when(F.col("_exists").isNotNull() | (F.col("change_id") != F.col("_first")), "duplicate_key"),
     )
-    decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    kept: list[DataFrame] = []
+    decided = _keep(decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()), kept)
     report = decided.select("change_id", "nome", "nome_servizio", "accepted", "reason")
     accepted = decided.where("accepted").select(*CONTAINER_COLUMNS)
     rejected = decided.where(~F.col("accepted")).select(*batch.columns, "reason")
     return Change(
         report,
         {"containers": cat["containers"].unionByName(accepted), "rejected": rejected, "report": report},
+        kept,
     )
 
 
@@ -253,9 +271,12 @@ def apply_container_changes(cat: Catalog) -> Change:
     has all its events rejected. Touched services get num_repliche set to their distinct
     container count where the counter can hold it.
     """
-    events = container_events(cat)
-    deciding = first_by_order(events, CKEY, ["seq", "changed_at", "change_id"], ["op", "stato", "hostname_nodo"])
-    current = cat["containers"].select(*CONTAINER_COLUMNS).distinct()
+    kept: list[DataFrame] = []
+    events = _keep(container_events(cat), kept)
+    deciding = _keep(
+        first_by_order(events, CKEY, ["seq", "changed_at", "change_id"], ["op", "stato", "hostname_nodo"]), kept
+    )
+    current = _keep(cat["containers"].select(*CONTAINER_COLUMNS).distinct(), kept)
     tentative = _present_after(current, deciding)
 
     def names_per_service(df: DataFrame, alias: str) -> DataFrame:
@@ -268,8 +289,9 @@ def apply_container_changes(cat: Catalog) -> Change:
         .where((F.col("_before") > 0) & F.col("_after").isNull())
         .select("nome_servizio")
     )
+    emptied = _keep(emptied, kept)
     applied = deciding.join(emptied, "nome_servizio", "left_anti")
-    result = _present_after(current, applied).distinct()
+    result = _keep(_present_after(current, applied).distinct(), kept)
     rejected = events.join(emptied, "nome_servizio", "left_semi")
     touched = applied.select(F.col("nome_servizio").alias("nome")).distinct().withColumn("_touched", F.lit(True))
     live = (
@@ -286,7 +308,7 @@ def apply_container_changes(cat: Catalog) -> Change:
             for c in cat["servizi"].columns
         ]
     )
-    return Change(result, {"containers": result, "servizi": servizi, "rejected": rejected})
+    return Change(result, {"containers": result, "servizi": servizi, "rejected": rejected}, kept)
 
 
 def register_deployments(cat: Catalog) -> Change:
@@ -338,7 +360,8 @@ def register_deployments(cat: Catalog) -> Change:
         .when(F.col("_unknown"), "unknown_previous")
         .when(F.col("bad_path"), "previous_rejected"),
     )
-    decided = decided.withColumn("accepted", F.col("reason").isNull())
+    kept: list[DataFrame] = []
+    decided = _keep(decided.withColumn("accepted", F.col("reason").isNull()), kept)
     report = decided.select(
         "nome",
         "ambiente",
@@ -362,6 +385,7 @@ def register_deployments(cat: Catalog) -> Change:
     return Change(
         report,
         {"deployments": accepted, "servizi_deployed": kept_members, "rejected": rejected, "report": report},
+        kept,
     )
 
 

@@ -168,7 +168,10 @@ def version_tips(spark: SparkSession, root: str) -> DataFrame:
 
 def _publish(spark: SparkSession, job: str, change: changes.Change) -> str:
     """Write a change's tables as one published snapshot in a fresh folder for this run."""
-    return write_snapshot(spark, new_output_dir(spark, job), change.tables)
+    try:
+        return write_snapshot(spark, new_output_dir(spark, job), change.tables)
+    finally:
+        change.release()
 
 
 def append_containers(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,12 @@ def work_root(spark: SparkSession) -> str:
         if conf_dir:
             spark.sparkContext.setCheckpointDir(conf_dir)
             ckpt = spark.sparkContext.getCheckpointDir()
+    if not ckpt and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own scratch folder serves.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clusterlens-"))
+        ckpt = spark.sparkContext.getCheckpointDir()
     if not ckpt:
         raise RuntimeError("set spark.checkpoint.dir (or clusterlens.work.dir) to a shared folder")
     return ckpt.rstrip("/")
