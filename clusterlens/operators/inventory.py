@@ -244,3 +244,82 @@ SELECT v.tipo_volume, v.nome, v.dimensione, COALESCE(u.containers, 0) AS contain
        COALESCE(u.services, 0) AS services, COALESCE(u.writable, false) AS writable
 FROM v LEFT JOIN u USING (tipo_volume, nome)
 """
+
+
+def node_storage_pressure(cat: Catalog) -> DataFrame:
+    """Per node: local storage held, and storage its containers mount from each kind of volume.
+
+    local_kb is the size of the local volumes on the node. The mounted sizes count each distinct
+    volume once per node, however many of the node's containers mount it: mounted_local_kb,
+    mounted_global_kb and mounted_distributed_kb. foreign_local_kb is the part of mounted local
+    storage whose volume sits on another node, which the placement rule forbids. Nodes are those
+    of nodi; a container row counts on its own host.
+    """
+    from clusterlens.operators.mounts import mounts_with_size
+
+    hosts = (
+        cat["containers"]
+        .where(F.col("hostname_nodo").isNotNull())
+        .select(
+            F.col("nome").alias("container_nome"),
+            F.col("nome_servizio").alias("container_nome_servizio"),
+            F.col("hostname_nodo").alias("hostname"),
+        )
+        .distinct()
+    )
+    volume_host = cat["volumi_locali"].select(
+        F.lit("locale").alias("tipo_volume"), F.col("nome").alias("nome_volume"), F.col("hostname_nodo").alias("_vhost")
+    ).distinct()
+    used = (
+        mounts_with_size(cat)
+        .join(hosts, list(CONTAINER_KEY))
+        .select("hostname", "tipo_volume", "nome_volume", "dimensione")
+        .distinct()
+        .join(volume_host, ["tipo_volume", "nome_volume"], "left")
+    )
+    kb = F.col("dimensione").cast("long")
+    mounted = used.groupBy("hostname").agg(
+        F.sum(F.when(F.col("tipo_volume") == "locale", kb)).alias("mounted_local_kb"),
+        F.sum(F.when(F.col("tipo_volume") == "globale", kb)).alias("mounted_global_kb"),
+        F.sum(F.when(F.col("tipo_volume") == "distribuito", kb)).alias("mounted_distributed_kb"),
+        F.sum(F.when((F.col("tipo_volume") == "locale") & (F.col("_vhost") != F.col("hostname")), kb)).alias(
+            "foreign_local_kb"
+        ),
+    )
+    local = cat["volumi_locali"].groupBy(F.col("hostname_nodo").alias("hostname")).agg(
+        F.sum(F.col("dimensione").cast("long")).alias("local_kb")
+    )
+    zero = F.lit(0).cast("long")
+    cols = ["local_kb", "mounted_local_kb", "mounted_global_kb", "mounted_distributed_kb", "foreign_local_kb"]
+    return (
+        cat["nodi"]
+        .select("hostname")
+        .distinct()
+        .join(local, "hostname", "left")
+        .join(mounted, "hostname", "left")
+        .select("hostname", *[F.coalesce(c, zero).alias(c) for c in cols])
+    )
+
+
+NODE_STORAGE_PRESSURE_SQL = """
+WITH v AS (SELECT 'locale' AS tipo_volume, nome, dimensione FROM volumi_locali
+           UNION ALL SELECT 'globale', nome, dimensione FROM volumi_globali
+           UNION ALL SELECT 'distribuito', nome, dimensione FROM volumi_distribuiti),
+     h AS (SELECT DISTINCT nome, nome_servizio, hostname_nodo AS hostname FROM containers WHERE hostname_nodo IS NOT NULL),
+     u AS (SELECT DISTINCT h.hostname, m.tipo_volume, m.nome_volume, v.dimensione
+           FROM montaggi m JOIN v ON v.tipo_volume = m.tipo_volume AND v.nome = m.nome_volume
+           JOIN h ON h.nome = m.container_nome AND h.nome_servizio = m.container_nome_servizio),
+     uv AS (SELECT u.*, l.hostname_nodo AS vhost FROM u LEFT JOIN (SELECT DISTINCT nome, hostname_nodo FROM volumi_locali) l
+            ON u.tipo_volume = 'locale' AND l.nome = u.nome_volume),
+     mt AS (SELECT hostname,
+                   SUM(CASE WHEN tipo_volume = 'locale' THEN dimensione END)::BIGINT AS ml,
+                   SUM(CASE WHEN tipo_volume = 'globale' THEN dimensione END)::BIGINT AS mg,
+                   SUM(CASE WHEN tipo_volume = 'distribuito' THEN dimensione END)::BIGINT AS md,
+                   SUM(CASE WHEN tipo_volume = 'locale' AND vhost <> hostname THEN dimensione END)::BIGINT AS fl
+            FROM uv GROUP BY 1),
+     lv AS (SELECT hostname_nodo AS hostname, SUM(dimensione)::BIGINT AS local_kb FROM volumi_locali GROUP BY 1)
+SELECT n.hostname, COALESCE(lv.local_kb, 0) AS local_kb, COALESCE(mt.ml, 0) AS mounted_local_kb,
+       COALESCE(mt.mg, 0) AS mounted_global_kb, COALESCE(mt.md, 0) AS mounted_distributed_kb,
+       COALESCE(mt.fl, 0) AS foreign_local_kb
+FROM (SELECT DISTINCT hostname FROM nodi) n LEFT JOIN lv USING (hostname) LEFT JOIN mt USING (hostname)
+"""

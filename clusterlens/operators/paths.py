@@ -82,3 +82,57 @@ def resolve_paths(cat: Catalog, accesses: DataFrame) -> DataFrame:
         F.when(point.isNotNull(), physical).alias("physical_path"),
         F.coalesce(point.isNotNull() & granted, F.lit(False)).alias("allowed"),
     )
+
+
+def mount_path_conflicts(cat: Catalog) -> DataFrame:
+    """Mount points of one container that make path resolution ambiguous or surprising.
+
+    'repeat': one normalised mount point carries two or more different volumes, so which one an
+    access reaches is arbitrary. 'nested': a mount point lies strictly inside another mount of
+    the same container, so the inner mount shadows part of the outer volume. One row per
+    container, point, problem and other point (the outer point for 'nested', the point itself
+    for 'repeat'), with the number of distinct volumes at the point.
+
+    Nesting is found by exploding each point into its own proper prefixes and equi-joining them
+    with the container's points, so the work grows with path depth, never with the square of a
+    container's mounts.
+    """
+    points = mount_points(cat).select(*CONTAINER_KEY, "_point", "tipo_volume", "nome_volume").distinct()
+    per_point = points.groupBy(*CONTAINER_KEY, "_point").agg(F.count(F.lit(1)).alias("volumes"))
+    repeats = per_point.where(F.col("volumes") > 1).select(
+        *CONTAINER_KEY,
+        F.col("_point").alias("mount_point"),
+        F.lit("repeat").alias("problem"),
+        F.col("_point").alias("other_point"),
+        "volumes",
+    )
+    prefixes = per_point.select(
+        *CONTAINER_KEY, "_point", "volumes", F.explode(_prefixes(F.col("_point"))).alias("other_point")
+    ).where(F.col("other_point") != F.col("_point"))
+    outer = per_point.select(*CONTAINER_KEY, F.col("_point").alias("other_point"))
+    nested = prefixes.join(outer, [*CONTAINER_KEY, "other_point"]).select(
+        *CONTAINER_KEY,
+        F.col("_point").alias("mount_point"),
+        F.lit("nested").alias("problem"),
+        "other_point",
+        "volumes",
+    )
+    return repeats.unionByName(nested)
+
+
+MOUNT_PATH_CONFLICTS_SQL = """
+WITH v AS (SELECT 'locale' AS tipo_volume, nome FROM volumi_locali UNION ALL SELECT 'globale', nome FROM volumi_globali
+           UNION ALL SELECT 'distribuito', nome FROM volumi_distribuiti),
+     m AS (SELECT DISTINCT m.container_nome, m.container_nome_servizio,
+                  CASE WHEN regexp_replace(m.path_montaggio, '/+$', '') = '' THEN '/'
+                       ELSE regexp_replace(m.path_montaggio, '/+$', '') END AS point,
+                  m.tipo_volume, m.nome_volume
+           FROM montaggi m JOIN v ON v.tipo_volume = m.tipo_volume AND v.nome = m.nome_volume),
+     p AS (SELECT container_nome, container_nome_servizio, point, COUNT(*) AS volumes FROM m GROUP BY 1, 2, 3)
+SELECT container_nome, container_nome_servizio, point AS mount_point, 'repeat' AS problem, point AS other_point, volumes
+FROM p WHERE volumes > 1
+UNION ALL
+SELECT a.container_nome, a.container_nome_servizio, a.point, 'nested', b.point, a.volumes
+FROM p a JOIN p b ON a.container_nome = b.container_nome AND a.container_nome_servizio = b.container_nome_servizio
+ AND a.point <> b.point AND (b.point = '/' OR starts_with(a.point, b.point || '/'))
+"""

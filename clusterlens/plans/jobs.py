@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.operators import approx, audits, changes, generate, inventory, lineage, model, mounts, reconcile, reports
+from clusterlens.operators import (
+    approx,
+    audits,
+    changes,
+    generate,
+    inventory,
+    lineage,
+    model,
+    mounts,
+    paths,
+    reconcile,
+    reports,
+)
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
 from clusterlens.plans import publish
@@ -420,3 +432,11 @@ def stream_node_load(spark: SparkSession, root: str) -> DataFrame:
 
 def deployment_failure_model(spark: SparkSession, root: str) -> DataFrame:
     return model.deployment_failure_model(load_catalog(spark, root, ["deployments", "developers", "servizi_deployed"]))
+
+
+def mount_path_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return paths.mount_path_conflicts(load_catalog(spark, root, MOUNT_TABLES))
+
+
+def node_storage_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.node_storage_pressure(load_catalog(spark, root, ["nodi", "containers", *MOUNT_TABLES]))
