@@ -86,3 +86,28 @@ def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) ->
     kept = union_all([count(written[t], t, "rows_kept") for t in INVENTORY])
     quarantined = union_all([count(written[f"quarantine_{t}"], t, "rows_quarantined") for t in INVENTORY])
     return read.join(kept, "table_name").join(quarantined, "table_name")
+
+
+def _publish_sql() -> str:
+    ops = {"num_repliche": "< 1", "num_servizi": "< 1", "dimensione": "<= 0"}
+    parts = []
+    for t in INVENTORY:
+        spec = TABLES[t]
+        cols = ", ".join(spec.column_names)
+        bad = [f"{c} IS NULL" for c in spec.required]
+        bad += [f"COALESCE({c} {ops[c]}, false)" for tt, c, _ in CHECK_RULES if tt == t]
+        for c in spec.columns:
+            if c.limit is not None:
+                n = f"length(rtrim({c.name}))" if c.fixed_width else f"length({c.name})"
+                bad.append(f"COALESCE({n} > {c.limit}, false)")
+        key = ", ".join(spec.key)
+        parts.append(
+            f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows_read, "
+            f"(SELECT COUNT(*) FROM (SELECT {key} FROM (SELECT DISTINCT {cols} FROM {t} WHERE NOT ({' OR '.join(bad)})) "
+            f"GROUP BY {key} HAVING COUNT(*) = 1)) AS rows_kept"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, rows_read, rows_kept, rows_read - rows_kept AS rows_quarantined FROM ({body}) q"
+
+
+PUBLISH_INVENTORY_SNAPSHOT_SQL = _publish_sql()

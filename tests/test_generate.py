@@ -87,7 +87,7 @@ def test_inventory_generation_is_referentially_consistent(spark, small):
                                                       "volumi_distribuiti", "allocazioni_distribuite"]},
         montaggi=new_mounts,
     )
-    # only the generated rows are judged: the exported tables carry their own dangling references
+    # only the generated rows are checked: the exported tables carry their own dangling references
     new_keys = {
         "containers.hostname_nodo": out["containers"].select(F.array("hostname_nodo").alias("key_values")),
         "montaggi.nome_volume": new_mounts.select(F.array("nome_volume").alias("key_values")),
