@@ -4,8 +4,8 @@ Each deployment may name its previous version. Chains cross environments, can be
 links deep and, in dirty data, fork or loop. Following links one join per hop would take as
 many rounds as the deepest chain, so every walk here uses pointer doubling: in round r each
 deployment jumps to the ancestor its current ancestor had reached, so a chain of depth d is
-resolved in about log2(d) joins. Each round is checkpointed to the shared checkpoint folder,
-which keeps plans short and lets a lost executor recompute only the last round.
+resolved in about log2(d) joins. Each round is written to the shared checkpoint folder, which
+keeps plans short and lets a lost executor recompute only the last round.
 
 Once a round finishes no further walk, the walks still open lie on a cycle or lead into one.
 Walks that need the whole reachable set (cycle detection, rejection) then keep doubling, over
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
 from clusterlens.schema import DEPLOYMENT_KEY, PREVIOUS_VERSION
-from clusterlens.session import ensure_checkpoint_dir
+from clusterlens.session import materialize
 
 KEY = ["kn", "ka"]
 PTR = ["an", "aa"]
@@ -68,9 +68,7 @@ def _walk(
     `whole_reachable_set` is set, the cycle-bound rows after at least as many steps as there
     are such rows (otherwise None).
     """
-    spark = start.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = start.checkpoint()
+    state = materialize(start, "walk")
     active = state.where(F.col("an").isNotNull()).count()
     steps = 1
     finished: DataFrame | None = None
@@ -91,16 +89,16 @@ def _walk(
         )
         if stalled_at is None:
             stepped = state.where(F.col("an").isNull()).unionByName(stepped)
-        state = stepped.checkpoint()
+        state = materialize(stepped, "walk")
         steps *= 2
         now_active = state.where(F.col("an").isNotNull()).count()
         if stalled_at is None and now_active == active:
             # No walk ended in this round, so none ever will: the open ones are cycle-bound.
-            finished = state.where(F.col("an").isNull()).checkpoint()
+            finished = materialize(state.where(F.col("an").isNull()), "walk-done")
             if not whole_reachable_set:
                 return finished, None
             stalled_at = now_active
-            state = state.where(F.col("an").isNotNull()).checkpoint()
+            state = materialize(state.where(F.col("an").isNotNull()), "walk")
         active = now_active
     if finished is None:
         finished = state.where(F.col("an").isNull())

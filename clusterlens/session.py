@@ -53,3 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job; runs never overwrite each other."""
     return f"{work_root(spark)}/clusterlens/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Cut a DataFrame's lineage by writing it once as Parquet under the shared work folder.
+
+    Unlike DataFrame.checkpoint(), which computes its input once to count it and again to
+    save it, this computes the input once; later reads are plain columnar scans, and a lost
+    executor never has to recompute anything upstream of the written table.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/clusterlens/tmp/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
