@@ -64,50 +64,92 @@ CONTAINER_COLUMNS = TABLES["containers"].column_names
 CKEY = ["nome", "nome_servizio"]
 
 
-def append_containers(cat: Catalog, max_length: int = 64) -> Change:
-    """Insert the containers announced by add events, rejecting invalid or clashing rows with a reason.
-
-    Reasons, first failing wins: null, too_long, unknown_service, unknown_node, duplicate_key.
-    Validity is settled before keys are compared, so an invalid event never hides a later valid
-    one; among valid events of one key the earliest (seq, changed_at, change_id) wins.
+# Reason given when a row names a parent that does not exist, per parent table.
+UNKNOWN_PARENT = {
+    "developers": "unknown_developer",
+    "servizi": "unknown_service",
+    "deployments": "unknown_deployment",
+    "nodi": "unknown_node",
+    "containers": "unknown_container",
+    "volumi_distribuiti": "unknown_volume",
+}
+
+
+def append_rows(cat: Catalog, table: str, batch: DataFrame, order_by: list[str], ids: list[str] | None = None) -> Change:
+    """Insert a batch into one table, skipping invalid or clashing rows and saying why.
+
+    Reasons, first that applies: 'null' (a required column is NULL), 'check' (a CHECK fails),
+    'too_long' (a string over its declared length), 'unknown_<parent>' for each declared
+    reference, in declaration order, whose parent row is missing, and 'duplicate_key' (the key
+    is already stored, or an earlier valid row of the batch has it; earlier by `order_by`).
+    Validity is settled before keys are compared, so an invalid row never hides a valid one.
+    Self-references (version links) are left to `register_deployments`, which resolves them
+    transitively. `ids` are extra batch columns carried into the report (default `order_by`).
     """
-    batch = _dedupe_events(cat["container_changes"].where(normalized_op() == "add"))
-    values = ["nome", "nome_servizio", "stato", "hostname_nodo"]
-    services = _marked(cat["servizi"].select(F.col("nome").alias("nome_servizio")), ["nome_servizio"], "_svc")
-    nodes = _marked(cat["nodi"].select(F.col("hostname").alias("hostname_nodo")), ["hostname_nodo"], "_node")
-    checked = batch.join(services, "nome_servizio", "left").join(nodes, "hostname_nodo", "left")
+    from clusterlens.operators.audits import CHECK_RULES, declared_length
+    from clusterlens.schema import REFERENCES
+
+    spec = TABLES[table]
+    key = list(spec.key)
+    carry = list(ids if ids is not None else order_by)
+    rows = batch
+    reasons = [(any_null(spec.required), "null")]
+    check = F.lit(False)
+    for t, column, fails in CHECK_RULES:
+        if t == table:
+            check = check | F.coalesce(fails(F.col(column)), F.lit(False))
+    reasons.append((check, "check"))
     too_long = F.lit(False)
-    for c in values:
-        too_long = too_long | (F.length(c) > max_length)
-    pre = (
-        F.when(any_null(values), "null")
-        .when(too_long, "too_long")
-        .when(F.col("_svc").isNull(), "unknown_service")
-        .when(F.col("_node").isNull(), "unknown_node")
-    )
-    checked = checked.withColumn("_pre", pre)
-    valid = checked.where(F.col("_pre").isNull())
-    first = first_by_order(valid, CKEY, ["seq", "changed_at", "change_id"], [], earliest=True).select(
-        *CKEY, F.col("change_id").alias("_first")
-    )
-    existing = _marked(cat["containers"], CKEY, "_exists")
-    decided = checked.join(first, CKEY, "left").join(existing, CKEY, "left")
-    reason = F.coalesce(
-        F.col("_pre"),
-        F.when(F.col("_exists").isNotNull() | (F.col("change_id") != F.col("_first")), "duplicate_key"),
-    )
+    for c in spec.columns:
+        if c.limit is not None:
+            too_long = too_long | F.coalesce(declared_length(c) > c.limit, F.lit(False))
+    reasons.append((too_long, "too_long"))
+    for i, ref in enumerate(r for r in REFERENCES if r.child == table and r.parent != table):
+        flag = f"_parent{i}"
+        parent = cat[ref.parent].select(
+            *[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols, strict=True)]
+        )
+        rows = rows.join(_marked(parent, list(ref.child_cols), flag), list(ref.child_cols), "left")
+        missing = F.col(flag).isNull()
+        for c in ref.child_cols:
+            missing = missing & F.col(c).isNotNull()
+        reasons.append((missing, UNKNOWN_PARENT.get(ref.parent, f"unknown_{ref.parent}")))
+    pre = None
+    for cond, why in reasons:
+        pre = F.when(cond, why) if pre is None else pre.when(cond, why)
+    rows = rows.withColumn("_pre", pre)
     kept: list[DataFrame] = []
+    first = first_by_order(rows.where(F.col("_pre").isNull()), key, order_by, [], earliest=True).select(
+        *key, F.struct(*[F.col(c) for c in order_by]).alias("_first")
+    )
+    existing = _marked(cat[table], key, "_exists")
+    decided = rows.join(first, key, "left").join(existing, key, "left")
+    later = F.struct(*[F.col(c) for c in order_by]) != F.col("_first")
+    reason = F.coalesce(F.col("_pre"), F.when(F.col("_exists").isNotNull() | later, "duplicate_key"))
     decided = _keep(decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()), kept)
-    report = decided.select("change_id", "nome", "nome_servizio", "accepted", "reason")
-    accepted = decided.where("accepted").select(*CONTAINER_COLUMNS)
+    report = decided.select(*[c for c in carry if c not in key], *key, "accepted", "reason")
+    accepted = decided.where("accepted").select(*spec.column_names)
     rejected = decided.where(~F.col("accepted")).select(*batch.columns, "reason")
     return Change(
-        report,
-        {"containers": cat["containers"].unionByName(accepted), "rejected": rejected, "report": report},
-        kept,
+        report, {table: cat[table].unionByName(accepted), "rejected": rejected, "report": report}, kept
     )
 
 
+def append_containers(cat: Catalog) -> Change:
+    """Insert the containers announced by add events, rejecting invalid or clashing rows with a reason.
+
+    The batch is the feed's add events, once per change_id; rows are validated and de-duplicated
+    by `append_rows`, earliest (seq, changed_at, change_id) first. Reasons: null, too_long,
+    unknown_service, unknown_node, duplicate_key.
+    """
+    batch = _dedupe_events(cat["container_changes"].where(normalized_op() == "add"))
+    change = append_rows(cat, "containers", batch, ["seq", "changed_at", "change_id"], ids=["change_id"])
+    report = change.report.select("change_id", "nome", "nome_servizio", "accepted", "reason")
+    change.report = report
+    change.tables["report"] = report
+    return change
+
+
 def delete_blockers(cat: Catalog, parent: str = "nodi", keys: DataFrame | None = None) -> DataFrame:
     """Rows that forbid deleting the chosen parents (RESTRICT): containers on a node, or a
     developer's services and deployments. `keys` has one column, `key`; by default the nodes
@@ -135,6 +177,89 @@ def delete_blockers(cat: Catalog, parent: str = "nodi", keys: DataFrame | None =
     return out.distinct()
 
 
+class DeleteBlocked(RuntimeError):
+    """A RESTRICT reference forbids a delete; `blockers` lists the child rows in the way."""
+
+    def __init__(self, blockers: DataFrame, count: int):
+        super().__init__(f"{count} row(s) forbid the delete")
+        self.blockers = blockers
+
+
+def detach_versions(cat: Catalog, keys: DataFrame) -> Catalog:
+    """SET NULL: clear both previous-version columns of deployments naming a deleted deployment.
+
+    `keys` has columns nome, ambiente. Chains split and are not re-linked; half-NULL links name
+    nothing and stay as they are.
+    """
+    pn, pa = PREVIOUS_VERSION
+    d = cat["deployments"]
+    hit = keys.select(F.col("nome").alias(pn), F.col("ambiente").alias(pa)).distinct().withColumn("_hit", F.lit(True))
+    marked = d.join(hit, [pn, pa], "left")
+    cleared = marked.select(
+        *[F.when(F.col("_hit").isNull(), F.col(c)).alias(c) if c in (pn, pa) else F.col(c) for c in d.columns]
+    )
+    return cat.replace(deployments=cleared)
+
+
+def _dependants(table: str):
+    """(child table, child columns, parent columns, kind filter, rule) of every reference to `table`."""
+    from clusterlens.schema import REFERENCES, VOLUME_KINDS
+
+    out = [
+        (r.child, list(r.child_cols), list(r.parent_cols), None, r.on_delete)
+        for r in REFERENCES
+        if r.parent == table and r.child != table
+    ]
+    for kind, volumes in VOLUME_KINDS.items():
+        if volumes == table:
+            out.append(("montaggi", ["nome_volume"], ["nome"], kind, "CASCADE"))
+    return out
+
+
+def delete_cascade(cat: Catalog, table: str, keys: DataFrame) -> Catalog:
+    """Delete rows by key together with every row that depends on them (CASCADE).
+
+    The deletion is followed through the declared references, parents first: each table's
+    doomed rows are found with a semi-join on the keys deleted from its parent, and removed with
+    an anti-join. Version links naming a deleted deployment are cleared (SET NULL). If any row
+    under a RESTRICT reference names a doomed row, nothing is deleted and DeleteBlocked is
+    raised with those rows. Stored counters are left as they are.
+    """
+    doomed: dict[str, DataFrame] = {}
+    frontier = [(table, keys.select(*TABLES[table].key).distinct())]
+    blockers = []
+    while frontier:
+        t, gone = frontier.pop(0)
+        doomed[t] = gone if t not in doomed else doomed[t].unionByName(gone).distinct()
+        for child, child_cols, parent_cols, kind, rule in _dependants(t):
+            rows = cat[child] if kind is None else cat[child].where(F.col("tipo_volume") == kind)
+            named = gone.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols, strict=True)])
+            hit = rows.join(named, child_cols, "left_semi")
+            if rule == "RESTRICT":
+                blockers.append(
+                    hit.select(
+                        F.lit(t).alias("parent_table"),
+                        F.lit(child).alias("child_table"),
+                        key_array(*TABLES[child].key).alias("child_key"),
+                    )
+                )
+            elif rule == "CASCADE":
+                frontier.append((child, hit.select(*TABLES[child].key).distinct()))
+    if blockers:
+        found = blockers[0]
+        for b in blockers[1:]:
+            found = found.unionByName(b)
+        n = found.count()
+        if n:
+            raise DeleteBlocked(found, n)
+    out = cat
+    for t, gone in doomed.items():
+        out = out.replace(**{t: out[t].join(gone, list(TABLES[t].key), "left_anti")})
+    if "deployments" in doomed:
+        out = detach_versions(out, doomed["deployments"])
+    return out
+
+
 def delete_services_cascade(cat: Catalog, services: DataFrame | None = None) -> Change:
     """Delete services with their containers, those containers' mounts and their memberships.
 

@@ -107,3 +107,43 @@ def test_feed_application_keeps_the_newest_event_and_protects_services(spark):
     assert got == {("c1", "web"): ("paused", "n2"), ("c1", "db"): ("running", "n2"), ("c2", "web"): ("created", "n1")}
     assert [r.change_id for r in change.tables["rejected"].collect()] == [3]
     assert {r.nome: r.num_repliche for r in change.tables["servizi"].collect()} == {"web": 2, "db": 1}
+
+
+def test_generic_cascade_follows_the_references(spark):
+    import pytest
+
+    cat = load_rows(spark, clean_rows())
+    after = changes.delete_cascade(cat, "servizi", spark.createDataFrame([("web",)], "nome string"))
+    assert after["servizi"].count() == 1
+    assert after["containers"].where("nome_servizio = 'web'").count() == 0
+    assert after["montaggi"].where("container_nome_servizio = 'web'").count() == 0
+    assert after["servizi_deployed"].where("nome_servizio = 'web'").count() == 0
+    assert after["volumi_locali"].count() == 1  # volumes outlive their mounts
+
+    with pytest.raises(changes.DeleteBlocked) as blocked:
+        changes.delete_cascade(cat, "nodi", spark.createDataFrame([("n1",)], "hostname string"))
+    assert [tuple(r) for r in blocked.value.blockers.collect()] == [("nodi", "containers", ["c1", "web"])]
+
+    gone = changes.delete_cascade(cat, "volumi_distribuiti", spark.createDataFrame([("d1",)], "nome string"))
+    assert gone["allocazioni_distribuite"].count() == 0
+    assert gone["montaggi"].where("tipo_volume = 'distribuito'").count() == 0
+    assert gone["montaggi"].count() == 2
+
+
+def test_generic_append_and_detach(spark):
+    cat = load_rows(spark, clean_rows())
+    batch = spark.createDataFrame(
+        [("s1", "img", 0, "ann", 1), ("s2", None, 2, "zed", 2), ("s2", "img", 2, "ann", 3), ("web", "i", 1, "ann", 4)],
+        "nome string, immagine string, num_repliche short, username_developer string, n long",
+    )
+    change = changes.append_rows(cat, "servizi", batch, ["n"])
+    got = {r.n: (r.accepted, r.reason) for r in change.report.collect()}
+    assert got == {1: (False, "check"), 2: (False, "null"), 3: (True, None), 4: (False, "duplicate_key")}
+    rows = clean_rows()
+    rows["deployments"].append({"nome": "next", "esito": "success", "ambiente": "test", "num_servizi": 1,
+                                "username_developer": "ann", "nome_versione_precedente": "rel",
+                                "ambiente_versione_precedente": "test"})
+    after = changes.delete_cascade(load_rows(spark, rows), "deployments",
+                                   spark.createDataFrame([("rel", "test")], "nome string, ambiente string"))
+    assert [tuple(r)[5:] for r in after["deployments"].collect()] == [(None, None)]
+    assert after["servizi_deployed"].count() == 0
