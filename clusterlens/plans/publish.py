@@ -73,7 +73,7 @@ def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) ->
         d = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
         decided.append(d)
         tables[t] = d.where(F.col("reason").isNull()).drop("reason")
-        tables[f"quarantine_{t}"] = d.where(F.col("reason").isNotNull())
+        tables[f"quarantine_{t}"] = d.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
     folder = write_snapshot(spark, root, tables)
     for d in decided:
         d.unpersist()
