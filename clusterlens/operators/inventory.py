@@ -323,3 +323,43 @@ SELECT n.hostname, COALESCE(lv.local_kb, 0) AS local_kb, COALESCE(mt.ml, 0) AS m
        COALESCE(mt.fl, 0) AS foreign_local_kb
 FROM (SELECT DISTINCT hostname FROM nodi) n LEFT JOIN lv USING (hostname) LEFT JOIN mt USING (hostname)
 """
+
+
+def unmounted_local_volumes(cat: Catalog) -> DataFrame:
+    """Local volumes that no container on their own node mounts: storage that could be reclaimed.
+
+    One row per volumi_locali row for which no 'locale' mount comes from a container row placed
+    on the volume's node. mounts_elsewhere counts the 'locale' mount rows naming the volume from
+    anywhere else (containers on other nodes, without a host, or not exported), which the
+    placement rule forbids. Mounts are reduced to distinct (volume, host) pairs before they meet
+    the volumes, so a volume mounted by many containers costs one row per node.
+    """
+    mounts = cat["montaggi"].where(F.col("tipo_volume") == "locale").select(*CONTAINER_KEY, "nome_volume")
+    hosts = (
+        cat["containers"]
+        .where(F.col("hostname_nodo").isNotNull())
+        .select(
+            F.col("nome").alias("container_nome"),
+            F.col("nome_servizio").alias("container_nome_servizio"),
+            "hostname_nodo",
+        )
+    )
+    used_on = mounts.join(hosts, list(CONTAINER_KEY)).select(F.col("nome_volume").alias("nome"), "hostname_nodo").distinct()
+    volumes = cat["volumi_locali"].select("hostname_nodo", "nome", "dimensione")
+    unmounted = volumes.join(used_on, ["nome", "hostname_nodo"], "left_anti")
+    anywhere = mounts.groupBy(F.col("nome_volume").alias("nome")).agg(F.count(F.lit(1)).alias("mounts_elsewhere"))
+    return unmounted.join(anywhere, "nome", "left").select(
+        "hostname_nodo", "nome", "dimensione", F.coalesce("mounts_elsewhere", F.lit(0).cast("long")).alias("mounts_elsewhere")
+    )
+
+
+UNMOUNTED_LOCAL_VOLUMES_SQL = """
+WITH h AS (SELECT DISTINCT nome, nome_servizio, hostname_nodo FROM containers WHERE hostname_nodo IS NOT NULL),
+     u AS (SELECT DISTINCT m.nome_volume, h.hostname_nodo FROM montaggi m
+           JOIN h ON h.nome = m.container_nome AND h.nome_servizio = m.container_nome_servizio
+           WHERE m.tipo_volume = 'locale')
+SELECT v.hostname_nodo, v.nome, v.dimensione,
+       (SELECT COUNT(*) FROM montaggi m WHERE m.tipo_volume = 'locale' AND m.nome_volume = v.nome) AS mounts_elsewhere
+FROM volumi_locali v
+WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.nome_volume = v.nome AND u.hostname_nodo = v.hostname_nodo)
+"""

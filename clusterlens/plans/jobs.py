@@ -440,3 +440,7 @@ def mount_path_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def node_storage_pressure(spark: SparkSession, root: str) -> DataFrame:
     return inventory.node_storage_pressure(load_catalog(spark, root, ["nodi", "containers", *MOUNT_TABLES]))
+
+
+def unmounted_local_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.unmounted_local_volumes(load_catalog(spark, root, ["montaggi", "containers", "volumi_locali"]))
