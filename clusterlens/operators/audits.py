@@ -318,6 +318,57 @@ def audit_domains(cat: Catalog, domains: Mapping[tuple[str, str], Sequence[str]]
     return union_all(parts)
 
 
+# An image pinned by content: the reference ends in '@algorithm:encoded', as in '@sha256:<64 hex>'.
+DIGEST_PATTERN = "@[a-z0-9]+([+._-][a-z0-9]+)*:[a-zA-Z0-9=_-]+$"
+
+
+def service_image_audit(cat: Catalog) -> DataFrame:
+    """Services that cannot be pulled as declared: image missing or longer than its column allows.
+
+    One row per distinct (service, image) pair with a problem: 'missing' when the image is NULL or
+    blank, 'over_long' when it exceeds the declared length (digest-pinned references usually do).
+    Each row carries the image length, whether it is in digest form, and the containers of the
+    service: rows, rows in state 'running', and distinct hosts. Containers are cut to the flagged
+    services by a semi-join and reduced per service with partial aggregation before the small
+    result meets the flagged rows, so a service holding most containers costs one row per host.
+    """
+    spec = TABLES["servizi"].column("immagine")
+    image = F.col("immagine")
+    length = declared_length(spec)
+    problem = (
+        F.when(image.isNull() | (F.trim(image) == ""), F.lit("missing"))
+        .when(length > spec.limit, F.lit("over_long"))
+    )
+    flagged = (
+        cat["servizi"]
+        .select("nome", "immagine")
+        .distinct()
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+    )
+    names = flagged.select(F.col("nome").alias("nome_servizio")).distinct()
+    running = (
+        cat["containers"]
+        .select("nome_servizio", "stato", "hostname_nodo")
+        .join(names, "nome_servizio", "left_semi")
+        .groupBy(F.col("nome_servizio").alias("nome"))
+        .agg(
+            F.count(F.lit(1)).alias("containers"),
+            F.count_if(F.col("stato") == "running").alias("running"),
+            F.countDistinct("hostname_nodo").alias("nodes"),
+        )
+    )
+    zero = F.lit(0).cast("long")
+    return flagged.join(running, "nome", "left").select(
+        "nome",
+        "immagine",
+        "problem",
+        length.cast("int").alias("image_length"),
+        F.coalesce(image.rlike(DIGEST_PATTERN), F.lit(False)).alias("digest"),
+        *[F.coalesce(c, zero).alias(c) for c in ("containers", "running", "nodes")],
+    )
+
+
 def _pk_sql() -> str:
     parts = []
     for t in INVENTORY:
@@ -468,3 +519,20 @@ WHERE NOT (regexp_full_match(indirizzo_ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}
            AND list_bool_and(list_transform(string_split(indirizzo_ip, '.'), lambda x: TRY_CAST(x AS INTEGER) <= 255)))
 GROUP BY indirizzo_ip
 """
+
+SERVICE_IMAGE_AUDIT_SQL = """
+WITH s AS (SELECT DISTINCT nome, immagine FROM servizi),
+     f AS (SELECT nome, immagine,
+                  CASE WHEN immagine IS NULL OR trim(immagine) = '' THEN 'missing'
+                       WHEN length(immagine) > 64 THEN 'over_long' END AS problem
+           FROM s),
+     c AS (SELECT nome_servizio AS nome, COUNT(*) AS containers,
+                  COUNT(*) FILTER (WHERE stato = 'running') AS running,
+                  COUNT(DISTINCT hostname_nodo) AS nodes
+           FROM containers GROUP BY 1)
+SELECT f.nome, f.immagine, f.problem, length(f.immagine)::INTEGER AS image_length,
+       COALESCE(regexp_matches(f.immagine, '@[a-z0-9]+([+._-][a-z0-9]+)*:[a-zA-Z0-9=_-]+$'), false) AS digest,
+       COALESCE(c.containers, 0) AS containers, COALESCE(c.running, 0) AS running, COALESCE(c.nodes, 0) AS nodes
+FROM f LEFT JOIN c USING (nome)
+WHERE f.problem IS NOT NULL
+"""

@@ -444,3 +444,7 @@ def node_storage_pressure(spark: SparkSession, root: str) -> DataFrame:
 
 def unmounted_local_volumes(spark: SparkSession, root: str) -> DataFrame:
     return inventory.unmounted_local_volumes(load_catalog(spark, root, ["montaggi", "containers", "volumi_locali"]))
+
+
+def service_image_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.service_image_audit(load_catalog(spark, root, ["servizi", "containers"]))

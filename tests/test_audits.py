@@ -144,3 +144,34 @@ def test_reconcile_counts_distinct_names_in_any_state(spark):
     assert rep == {"web": (1, 2, 1), "db": (1, 1, 0)}
     dep = [tuple(x) for x in reconcile.reconcile_service_counts(cat).collect()]
     assert dep == [("rel", "test", 2, 2, 0)]
+
+
+def test_service_image_audit_flags_missing_and_over_long_images(spark):
+    digest = "registry.local/team/web@sha256:" + "a" * 64  # made-up image references
+    tag = "r/" + "x" * 63  # 65 characters, no digest
+    rows = _with(
+        servizi=lambda r: r
+        + [
+            {"nome": "pinned", "immagine": digest, "num_repliche": 1, "username_developer": "ann"},
+            {"nome": "pinned", "immagine": digest, "num_repliche": 1, "username_developer": "ann"},
+            {"nome": "blank", "immagine": "   ", "num_repliche": 1, "username_developer": "ann"},
+            {"nome": "none", "immagine": None, "num_repliche": 1, "username_developer": "ann"},
+            {"nome": "long", "immagine": tag, "num_repliche": 1, "username_developer": "ann"},
+            {"nome": "edge", "immagine": "e" * 64, "num_repliche": 1, "username_developer": "ann"},
+        ],
+        containers=lambda r: r
+        + [
+            {"nome": "p1", "stato": "running", "hostname_nodo": "n1", "nome_servizio": "pinned"},
+            {"nome": "p2", "stato": "Running", "hostname_nodo": "n1", "nome_servizio": "pinned"},
+            {"nome": "p3", "stato": "dead", "hostname_nodo": "n2", "nome_servizio": "pinned"},
+            {"nome": "p4", "stato": "running", "hostname_nodo": None, "nome_servizio": "pinned"},
+            {"nome": "b1", "stato": None, "hostname_nodo": "n2", "nome_servizio": "blank"},
+        ],
+    )
+    out = {tuple(x) for x in audits.service_image_audit(load_rows(spark, rows)).collect()}
+    assert out == {
+        ("pinned", digest, "over_long", len(digest), True, 4, 2, 2),
+        ("blank", "   ", "missing", 3, False, 1, 0, 1),
+        ("none", None, "missing", None, False, 0, 0, 0),
+        ("long", tag, "over_long", 65, False, 0, 0, 0),
+    }
