@@ -363,3 +363,38 @@ SELECT v.hostname_nodo, v.nome, v.dimensione,
 FROM volumi_locali v
 WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.nome_volume = v.nome AND u.hostname_nodo = v.hostname_nodo)
 """
+
+
+def single_node_services(cat: Catalog, min_replicas: int = 2) -> DataFrame:
+    """Replicated services whose placed containers all sit on one node: losing it stops them all.
+
+    One row per distinct (service, declared replicas) with at least `min_replicas` replicas whose
+    containers with a known host name exactly one node, with that node and the number of those
+    containers. Containers without a host do not count as spread. Containers are first counted
+    per (service, host) pair, so a service holding most of the containers costs one row per host;
+    the pairs of services with a single host are then found by counting pairs per service. Only
+    counters are aggregated, which keeps both steps in hash aggregation.
+    """
+    pairs = (
+        cat["containers"]
+        .where(F.col("hostname_nodo").isNotNull())
+        .groupBy(F.col("nome_servizio").alias("nome"), "hostname_nodo")
+        .agg(F.count(F.lit(1)).alias("containers"))
+    )
+    alone = pairs.groupBy("nome").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") == 1).select("nome")
+    services = cat["servizi"].where(F.col("num_repliche") >= min_replicas).select("nome", "num_repliche").distinct()
+    return (
+        services.join(alone, "nome", "left_semi")
+        .join(pairs, "nome")
+        .select("nome", "num_repliche", "hostname_nodo", "containers")
+    )
+
+
+SINGLE_NODE_SERVICES_SQL = """
+WITH h AS (SELECT nome_servizio AS nome, COUNT(DISTINCT hostname_nodo) AS nodes, MIN(hostname_nodo) AS hostname_nodo,
+                  COUNT(*) AS containers
+           FROM containers WHERE hostname_nodo IS NOT NULL GROUP BY 1)
+SELECT s.nome, s.num_repliche, h.hostname_nodo, h.containers
+FROM (SELECT DISTINCT nome, num_repliche FROM servizi WHERE num_repliche >= 2) s JOIN h USING (nome)
+WHERE h.nodes = 1
+"""

@@ -448,3 +448,7 @@ def unmounted_local_volumes(spark: SparkSession, root: str) -> DataFrame:
 
 def service_image_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.service_image_audit(load_catalog(spark, root, ["servizi", "containers"]))
+
+
+def single_node_services(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.single_node_services(load_catalog(spark, root, ["servizi", "containers"]))

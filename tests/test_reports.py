@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from clusterlens.operators import mounts, reports
+from clusterlens.operators import inventory, mounts, reports
 from clusterlens.sources.rows import load_rows
 
 
@@ -145,3 +145,23 @@ def test_environment_spread_pools_services_and_uses_the_author(spark):
     assert [tuple(r) for r in reports.developer_environment_spread(cat).collect()] == [("ann", 2)]
     assert reports.developer_environment_spread(cat, min_environments=3).count() == 0
     assert {r[0] for r in reports.developer_environment_spread(cat, min_replicas=1).collect()} == {"ann", "bob"}
+
+
+def test_single_node_services_needs_replicas_and_one_known_host(spark):
+    # A made-up placement: each service tests one way of being, or not being, on one node.
+    services = [("solo", 3), ("solo", 3), ("spread", 2), ("single", 1), ("drifting", 2), ("empty", 4)]
+    containers = [
+        ("a", "solo", "n1"), ("b", "solo", "n1"), ("c", "solo", None),
+        ("a", "spread", "n1"), ("b", "spread", "n2"),
+        ("a", "single", "n1"),
+        ("a", "drifting", None), ("b", "drifting", "n2"),
+    ]
+    cat = load_rows(
+        spark,
+        {
+            "servizi": [{"nome": n, "immagine": "img", "num_repliche": r, "username_developer": "ann"} for n, r in services],
+            "containers": [{"nome": c, "stato": "running", "hostname_nodo": h, "nome_servizio": s} for c, s, h in containers],
+        },
+    )
+    out = {tuple(x) for x in inventory.single_node_services(cat).collect()}
+    assert out == {("solo", 3, "n1", 2), ("drifting", 2, "n2", 1)}
