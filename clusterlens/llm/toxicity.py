@@ -1,8 +1,8 @@
 """Toxicity scoring with a gapped subsequence kernel.
 
 Two words are alike when they share ordered letter triples, also with other characters in between;
-each skipped character lowers a triple's weight. `id.iot` and `i-d-i-o-t` thus stay close to the plain
-word. A support vector machine on Nyström features of landmark words tells insults from other words.
+each skipped character lowers a triple's weight, so `idxiot` stays close to the plain word. Signs other
+than letters and digits, as in `i-d-i-o-t`, are left out beforehand. A support vector machine on Nyström features of landmark words tells insults from other words.
 
 Only documents carry labels, and an insult takes one word of many, so examples are drawn from the
 sentences of labelled documents: words that recur in toxic ones and hardly elsewhere against words of
@@ -36,6 +36,7 @@ DECAY = 0.6
 #: Places of the second and third letter after the first, with the characters they skip.
 STEPS = [(j, k, DECAY ** (k - 2)) for j in range(1, 4) for k in range(j + 1, 5)]
 LONGEST = 24
+SIGNS = re.compile(r"[\W_]+")
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 
 
@@ -59,8 +60,9 @@ def units(text: str | None) -> set[str]:
     Longer words are cut into overlapping pieces, so that none of their triples is lost.
     """
     lower = (text or "").lower()
-    out = set(lower.split())
-    out.update("".join(m.split()) for m in SPACED.findall(lower))
+    out = {w if w.isalnum() else SIGNS.sub("", w) for w in set(lower.split())}
+    out.update(SIGNS.sub("", m) for m in SPACED.findall(lower))
+    out.discard("")
     for word in [w for w in out if len(w) > LONGEST]:
         out.discard(word)
         out.update(word[at : at + LONGEST] for at in range(0, len(word) - 4, LONGEST - 10))
@@ -119,8 +121,7 @@ def _examples(labelled: DataFrame, positives: int, negatives: int) -> tuple[list
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                # Punctuation at the ends would split the counts of one word.
-                words = sorted({w.strip(".,;:!?\"'()") for w in units(text.as_py())} - {""})
+                words = sorted(units(text.as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([toxic] * len(words), pa.int32())], names=["word", "toxic"])
 
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
@@ -146,7 +147,7 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
     model = Model(np.zeros(1 << BITS, dtype=np.float32))
     if bad:
         # The kernel sees inserted characters as gaps; a few such spellings set the weight of gaps.
-        spread = [w[: len(w) // 2] + mark + w[len(w) // 2 :] for w in bad for mark in (".", "*")] + ["-".join(w) for w in bad if len(w) < 10]
+        spread = [w[: len(w) // 2] + mark + w[len(w) // 2 :] for w in bad for mark in ("x", "1")]
         half = min(landmarks // 2, len(bad))
         chosen = bad[:half] + plain[: landmarks - half]
         dense = np.zeros((1 << BITS, len(chosen)), dtype=np.float32)
