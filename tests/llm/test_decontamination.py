@@ -48,8 +48,9 @@ def test_contamination_matches_a_direct_search(spark, monkeypatch):
     assert sum(1 for _, n, _ in expected.values() if n) >= 15
     assert decon.contamination(docs.limit(0), bench).count() == 0
     assert decon.contamination(docs, bench.limit(0)).filter("n_hit > 0").count() == 0
-    # a test set too large to send to every executor is joined instead
-    monkeypatch.setattr(decon, "MAX_SENT_TERMS", 5)
+    # the same in small shards, with a test set that has to be sent in blocks
+    monkeypatch.setattr(decon, "BLOCK_WORDS", 60)
+    monkeypatch.setattr(decon, "SHARD_WORDS", 100)
     rows = decon.contamination(docs, bench).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected
 
