@@ -21,7 +21,7 @@ def normalized_op(col: str = "op") -> Column:
 def is_ipv4(col: str | Column) -> Column:
     """Four dot-separated decimal numbers of one to three digits, each at most 255."""
     c = F.col(col) if isinstance(col, str) else col
-    shape = c.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$")
+    shape = c.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z")
     parts = F.split(c, r"\.")
     in_range = F.forall(parts, lambda p: p.cast("int") <= 255)
     return shape & F.coalesce(in_range, F.lit(False))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clusterlens.catalog import Catalog
 from clusterlens.functions.columns import any_null, first_by_order, key_array, normalized_op
 from clusterlens.operators.lineage import rejected_with_ancestors
-from clusterlens.schema import PREVIOUS_VERSION, SHORT_MAX, TABLES
+from clusterlens.schema import PREVIOUS_VERSION, TABLES
 
 
 @dataclass
@@ -426,10 +426,11 @@ def apply_container_changes(cat: Catalog) -> Change:
         .agg(F.count(F.lit(1)).alias("_live"))
     )
     servizi = cat["servizi"].join(touched, "nome", "left").join(live, "nome", "left")
-    settable = F.col("_touched").isNotNull() & F.col("_live").between(1, SHORT_MAX)
+    # The export keeps counters in 16 bits; a busy service outgrows them, so they are written wider.
+    stored = F.when(F.col("_touched"), F.coalesce("_live", F.lit(0))).otherwise(F.col("num_repliche")).cast("int")
     servizi = servizi.select(
         *[
-            F.when(settable, F.col("_live").cast("short")).otherwise(F.col(c)).alias(c) if c == "num_repliche" else F.col(c)
+            stored.alias(c) if c == "num_repliche" else F.col(c)
             for c in cat["servizi"].columns
         ]
     )
@@ -496,7 +497,7 @@ def register_deployments(cat: Catalog) -> Change:
     )
     accepted = decided.where("accepted").select(
         *[
-            F.when(F.col("_members") <= SHORT_MAX, F.col("_members").cast("short")).alias(c)
+            F.col("_members").cast("int").alias(c)
             if c == "num_servizi"
             else F.col(c)
             for c in batch.columns

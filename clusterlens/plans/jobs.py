@@ -258,13 +258,13 @@ def load_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def save_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root, INVENTORY)
-    _, counts = snapshot.save_inventory_snapshot(spark, cat, inventory_root(spark), INVENTORY)
+    _, counts = snapshot.save_inventory_snapshot(spark, cat, f"{inventory_root(spark)}/raw", INVENTORY)
     return counts
 
 
 def publish_inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root, INVENTORY)
-    return publish.publish_inventory_snapshot(spark, cat, inventory_root(spark))
+    return publish.publish_inventory_snapshot(spark, cat, f"{inventory_root(spark)}/clean")
 
 
 def audit_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -322,56 +322,47 @@ def export_reports_csv(spark: SparkSession, root: str) -> DataFrame:
     return export_reports(spark, load_catalog(spark, root, tables), new_output_dir(spark, "export_reports_csv"))
 
 
-EXPORT_REPORTS_CSV_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report, COUNT(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')}) q"
-    for name in REPORTS
-)
-
-
-def _generated(spark: SparkSession, root: str, fn, tables: list[str], target: str) -> DataFrame:
-    """Run one generator with as many attempts as the target table has rows, so the work
-    grows with the inventory, and return the new rows."""
-    cat = load_catalog(spark, root, tables)
-    n = cat[target].count()
-    return fn(cat, n=n, seed=1)
+def _generated(spark: SparkSession, root: str, fn, tables: list[str], n: int | None) -> DataFrame:
+    """The new rows of one generator after `n` attempts, by default as many as it states."""
+    return fn(load_catalog(spark, root, tables), seed=1, **({} if n is None else {"n": n}))
 
 
-def generate_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_nodes, ["nodi"], "nodi")
+def generate_nodes(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_nodes, ["nodi"], n)
 
 
-def generate_containers(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_containers, ["nodi", "servizi", "containers"], "containers")
+def generate_containers(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_containers, ["nodi", "servizi", "containers"], n)
 
 
-def generate_local_volumes(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_local_volumes, ["nodi", "volumi_locali"], "volumi_locali")
+def generate_local_volumes(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_local_volumes, ["nodi", "volumi_locali"], n)
 
 
-def generate_global_volumes(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_global_volumes, ["volumi_globali"], "volumi_globali")
+def generate_global_volumes(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_global_volumes, ["volumi_globali"], n)
 
 
-def generate_distributed_volumes(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_distributed_volumes, ["volumi_distribuiti"], "volumi_distribuiti")
+def generate_distributed_volumes(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_distributed_volumes, ["volumi_distribuiti"], n)
 
 
-def generate_allocations(spark: SparkSession, root: str) -> DataFrame:
+def generate_allocations(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     tables = ["nodi", "volumi_distribuiti", "allocazioni_distribuite"]
-    return _generated(spark, root, generate.generate_allocations, tables, "allocazioni_distribuite")
+    return _generated(spark, root, generate.generate_allocations, tables, n)
 
 
-def generate_global_mounts(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_global_mounts, ["containers", "volumi_globali", "montaggi"], "montaggi")
+def generate_global_mounts(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_global_mounts, ["containers", "volumi_globali", "montaggi"], n)
 
 
-def generate_local_mounts(spark: SparkSession, root: str) -> DataFrame:
-    return _generated(spark, root, generate.generate_local_mounts, ["volumi_locali", "containers", "montaggi"], "montaggi")
+def generate_local_mounts(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return _generated(spark, root, generate.generate_local_mounts, ["volumi_locali", "containers", "montaggi"], n)
 
 
-def generate_distributed_mounts(spark: SparkSession, root: str) -> DataFrame:
+def generate_distributed_mounts(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
     tables = ["volumi_distribuiti", "allocazioni_distribuite", "containers", "montaggi"]
-    return _generated(spark, root, generate.generate_distributed_mounts, tables, "montaggi")
+    return _generated(spark, root, generate.generate_distributed_mounts, tables, n)
 
 
 def generate_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -227,7 +227,7 @@ NODE_STATES = ["Ready", "Down", "Drain"]
 CONTAINER_STATES = ["running", "created", "paused", "dead"]
 ENVIRONMENTS = ["sviluppo", "test", "produzione"]
 OUTCOMES = ["success", "running", "failed"]
-PERMISSION_PATTERN = "^[r-][w-][x-]$"
+PERMISSION_PATTERN = r"^[r-][w-][x-]\z"
 
 # The six permission strings the generators draw from, equally likely.
 GENERATED_PERMISSIONS = ["r--", "rwx", "-w-", "--x", "rw-", "-wx"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Values with a comma, quote or line break are quoted and quotes doubled; blanks are kept as
 # they are (Spark's writer trims them by default); NULL is written as an empty field.
@@ -16,7 +17,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+# Quoted empty text is read as this character first, since Spark would take it for NULL.
+EMPTY = "\0"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY, "multiLine": "true"}
 
 
 def export_csv(df: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
@@ -33,4 +36,6 @@ def export_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    text = {c for c, kind in df.dtypes if kind == "string"}
+    return df.select(*[F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])

@@ -32,12 +32,12 @@ def _check_schema(table: str, found: T.StructType) -> None:
             )
 
 
-def read_table(spark: SparkSession, root: str, table: str, trim_fixed_width: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, table: str, trim_fixed_width: bool = False) -> DataFrame:
     """One table under its declared schema, columns in declared order, extra columns dropped.
 
     The stored footer schema is compared with the declaration first, so a missing or retyped
-    column fails loudly instead of reading back as NULLs. Only the fixed-width columns lose
-    their trailing blanks, as CHAR(n) semantics demand.
+    column fails loudly instead of reading back as NULLs. Values are read as stored; with
+    `trim_fixed_width`, CHAR(n) columns lose their trailing blanks, as the store compares them.
     """
     spec = TABLES[table]
     path = table_path(root, table)
@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, root: str, table: str, trim_fixed_width: boo
 
 
 def load_catalog(
-    spark: SparkSession, root: str, tables: Iterable[str] | None = None, trim_fixed_width: bool = True
+    spark: SparkSession, root: str, tables: Iterable[str] | None = None, trim_fixed_width: bool = False
 ) -> Catalog:
     """Lazy Catalog over the inventory folder; nothing is scanned until a job runs."""
     names = list(tables) if tables is not None else list(TABLES)
@@ -70,7 +70,7 @@ def table_row_counts(cat: Catalog, tables: Iterable[str] | None = None) -> DataF
 
 def load_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Read all twelve tables under their declared schemas and report how many rows each holds."""
-    return table_row_counts(load_catalog(spark, root))
+    return table_row_counts(load_catalog(spark, root, trim_fixed_width=True))
 
 
 LOAD_INVENTORY_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in TABLES)

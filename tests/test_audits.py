@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from clusterlens.functions.columns import is_ipv4
 from clusterlens.operators import audits, reconcile
 from clusterlens.operators.lineage import audit_version_cycles
+from clusterlens.schema import PERMISSION_PATTERN
 from clusterlens.sources.rows import load_rows
 
 
@@ -175,3 +178,10 @@ def test_service_image_audit_flags_missing_and_over_long_images(spark):
         ("none", None, "missing", None, False, 0, 0, 0),
         ("long", tag, "over_long", 65, False, 0, 0, 0),
     }
+
+
+def test_trailing_blanks_and_line_breaks_are_not_exact_values(spark):
+    values = spark.createDataFrame([("r--",), ("r-- ",), ("r--\n",)], "permessi string")
+    assert values.where(F.col("permessi").rlike(PERMISSION_PATTERN)).count() == 1
+    hosts = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1\n",), ("10.0.0.1 ",)], "ip string")
+    assert hosts.where(is_ipv4("ip")).count() == 1

@@ -147,3 +147,16 @@ def test_generic_append_and_detach(spark):
                                    spark.createDataFrame([("rel", "test")], "nome string, ambiente string"))
     assert [tuple(r)[5:] for r in after["deployments"].collect()] == [(None, None)]
     assert after["servizi_deployed"].count() == 0
+
+
+def test_counters_may_outgrow_sixteen_bits(spark):
+    cat = load_rows(spark, {**clean_rows(), "container_changes": [_event(1, "update", "c1", "web", seq=1)]})
+    many = spark.range(33_000).select(
+        F.concat(F.lit("many"), "id").alias("nome"), F.lit("web").alias("nome_servizio"),
+        F.lit("running").alias("stato"), F.lit("n1").alias("hostname_nodo"),
+    )
+    had = cat["containers"].where("nome_servizio = 'web'").select("nome").distinct().count()
+    change = changes.apply_container_changes(cat.replace(containers=cat["containers"].unionByName(many)))
+    counters = {r.nome: r.num_repliche for r in change.tables["servizi"].collect()}
+    assert counters["web"] == 33_000 + had
+    change.release()

@@ -70,11 +70,7 @@ def test_sizes_and_shapes(spark, small):
 def test_generated_mounts_are_placed_on_the_right_nodes(spark, small):
     local = generate.generate_local_mounts(small, n=3000, seed=2)
     dist = generate.generate_distributed_mounts(small, n=3000, seed=2)
-    # a container key exported on two hosts may be drawn through either, so check the clean rows
-    hosts = small["containers"].groupBy("nome", "nome_servizio").agg(F.countDistinct("hostname_nodo").alias("h"))
-    single = hosts.where("h = 1").select(F.col("nome").alias("container_nome"),
-                                         F.col("nome_servizio").alias("container_nome_servizio"))
-    cat = small.replace(montaggi=local.unionByName(dist).join(single, ["container_nome", "container_nome_servizio"], "left_semi"))
+    cat = small.replace(montaggi=local.unionByName(dist))
     assert audits.audit_local_mounts(cat).count() == 0
     assert audits.audit_distributed_mounts(cat).count() == 0
 

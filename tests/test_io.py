@@ -75,7 +75,7 @@ def test_csv_quotes_what_needs_quoting_and_reads_back(spark):
     assert '"a,b","say ""hi""", lead,' in text
     back = csv.read_csv(spark, path, df.schema).collect()
     assert back[0] == ("a,b", 'say "hi"', " lead", None)
-    assert back[1][2] == "line\nbreak"
+    assert back[1] == ("plain", "", "line\nbreak", "x")
     csv.export_csv(df.limit(1), folder, "report", single_file=True)
     assert csv.read_csv(spark, path, df.schema).count() == 1
 
