@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.session import materialize
+from clusterlens.llm.storage import settle
 
 LENGTH = 100
 ANCHOR = 40
@@ -153,26 +153,26 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("segment").alias("low"), F.max("segment").alias("high"))
         .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("edge"))
     )
-    found = materialize(rows.join(shared, "anchor"), "segments")
+    found = settle(rows.join(shared, "anchor"), "segments")
     place = F.struct("doc", "start")
     first = found.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("ahead").alias("ahead"), F.first("edge").alias("edge"))
-    first = materialize(first, "first-segments")
+    first = settle(first, "first-segments")
     later = (
         found.join(first.filter("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
         .filter(place != F.col("first")).select("doc", "start", "size")
     )
     run = F.struct("first.start", "size", (F.col("first.start") + F.col("ahead")).alias("at"))
     runs = first.filter("edge").groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(run).alias("runs"))
-    edges = materialize(_edge_rows(docs.join(runs.hint("shuffle_hash"), "doc").select("doc", "text", "runs")), "edges")
+    edges = settle(_edge_rows(docs.join(runs.hint("shuffle_hash"), "doc").select("doc", "text", "runs")), "edges")
     sides = edges.select(F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("context")), F.struct(F.lit(1).alias("side"), F.col("behind").alias("context")))).alias("c")).select("c.*")
     known = sides.groupBy("side", "context").agg(F.count("*").alias("n")).filter("n > 1")
     alike = lambda side, name: known.filter(F.col("side") == side).select(F.col("context").alias(name))
     left, right = edges.join(alike(0, "before"), "before", "left_semi"), edges.join(alike(1, "behind"), "behind", "left_semi")
     either = left.select("doc", "start", "size", "data").union(right.select("doc", "start", "size", "data")).dropDuplicates(["doc", "start"])
-    windows = materialize(_window_rows(either), "windows")
+    windows = _window_rows(settle(either, "edges-alike"))
     earliest = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     single = windows.join(earliest, ["a", "b"]).filter(place != F.col("first")).select("doc", "start", F.lit(1).alias("size"))
-    return later.union(single)
+    return settle(later, "later-segments").union(settle(single, "later-windows"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
