@@ -443,3 +443,9 @@ def service_image_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def single_node_services(spark: SparkSession, root: str) -> DataFrame:
     return inventory.single_node_services(load_catalog(spark, root, ["servizi", "containers"]))
+
+
+def resolve_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged file access with its volume, physical path and whether the mount allows it."""
+    accesses = spark.read.parquet(parquet.table_path(root, "accesses"))
+    return paths.resolve_paths(load_catalog(spark, root, MOUNT_TABLES), accesses)
