@@ -150,18 +150,23 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
         spread = [w[: len(w) // 2] + mark + w[len(w) // 2 :] for w in bad for mark in ("x", "1")]
         half = min(landmarks // 2, len(bad))
         chosen = bad[:half] + plain[: landmarks - half]
-        dense = np.zeros((1 << BITS, len(chosen)), dtype=np.float32)
         found, weight = triples(chosen)
+        # One row per triple that a landmark has, and an empty one for all others.
+        used = np.unique(found)
+        place = np.full(1 << BITS, len(used))
+        place[used] = np.arange(len(used))
+        dense = np.zeros((len(used) + 1, len(chosen)), dtype=np.float32)
         for i in range(len(chosen)):
-            np.add.at(dense[:, i], found[i], weight[i])
+            np.add.at(dense[:, i], place[found[i]], weight[i])
         project = projection(dense.T @ dense)
         near: list[str] = []
         for last in (False, True):
             clean = plain + near
-            features = _kernel(bad + spread + clean, dense) @ project
+            features = _kernel(bad + spread + clean, place, dense) @ project
             sign = np.repeat([1.0, -1.0], [len(bad) + len(spread), len(clean)])
             balance = np.where(sign > 0, 1 / (sign > 0).sum(), 1 / max(1, (sign < 0).sum())) * 2000
-            model.weights = (dense @ (project @ support_vector_machine(features, sign, balance))).astype(np.float32)
+            model.weights[used] = dense[:-1] @ (project @ support_vector_machine(features, sign, balance))
+            del features
             # Once more with the words of clean texts that look most like insults.
             near = near if last else _lookalikes(sample.filter((part != 0) & (F.col("toxic") == 0)), model, negatives)
         rows = measure(sample.filter(part == 0), model).join(sample.select("id", "toxic").distinct(), "id").collect()
@@ -171,12 +176,12 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
     return model
 
 
-def _kernel(words: list[str], dense: np.ndarray) -> np.ndarray:
-    """Kernel values of words against the landmarks, whose triples are the columns of `dense`."""
+def _kernel(words: list[str], place: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Kernel values of words against the landmarks, the columns of `dense`; `place` gives each triple's row."""
     out = np.empty((len(words), dense.shape[1]), dtype=np.float32)
     for at in range(0, len(words), 200):
         found, weight = triples(words[at : at + 200])
-        out[at : at + 200] = np.einsum("ijk,ij->ik", dense[found], weight)
+        out[at : at + 200] = np.einsum("ijk,ij->ik", dense[place[found]], weight)
     return out
 
 
