@@ -378,8 +378,18 @@ def generate_inventory(spark: SparkSession, root: str) -> DataFrame:
     return parquet.table_row_counts(written)
 
 
+def _stream_folder(spark: SparkSession, job: str) -> str:
+    """Where a streaming job keeps its progress and output.
+
+    With `clusterlens.stream.dir` set, a job resumes where its last run over that folder ended;
+    use one such folder per feed. Without it every call reads the feed from its start.
+    """
+    kept = spark.conf.get("clusterlens.stream.dir", None)
+    return f"{kept.rstrip('/')}/{job}" if kept else new_output_dir(spark, job)
+
+
 def _stream_paths(spark: SparkSession, job: str) -> streaming.StreamPaths:
-    return streaming.StreamPaths.under(new_output_dir(spark, job))
+    return streaming.StreamPaths.under(_stream_folder(spark, job))
 
 
 def stream_change_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -391,14 +401,16 @@ def stream_late_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_changes_hourly(spark: SparkSession, root: str) -> DataFrame:
-    base = new_output_dir(spark, "stream_changes_hourly")
+    base = _stream_folder(spark, "stream_changes_hourly")
     closed, watermark = streaming.run_changes_hourly(
         table_file_stream(spark, root),
         streaming.StreamPaths.under(f"{base}/hourly"),
         streaming.StreamPaths.under(f"{base}/late"),
     )
     feed = parquet.read_table(spark, root, "container_changes")
-    return closed.unionByName(streaming.open_windows(feed, watermark))
+    # A resumed run without new events knows no watermark: what was written as final tells.
+    still_open = streaming.open_windows(feed, watermark).join(closed, ["nome_servizio", "window_start"], "left_anti")
+    return closed.unionByName(still_open)
 
 
 def stream_container_state(spark: SparkSession, root: str) -> DataFrame:

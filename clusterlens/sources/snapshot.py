@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ class Layout:
     sort_within: tuple[str, ...] = field(default=())
 
 
-# Layout for the reports' filters: seniority and outcome prune whole folders, and servizi sorted
-# on its replica count lets row-group statistics skip data for replica thresholds.
+# Layout for the reports' filters: every file holds one seniority or outcome and servizi is sorted
+# on its replica count, so that file statistics skip what a filter excludes.
 REPORT_LAYOUT = {
     "developers": Layout(partition_by=("anzianita",)),
     "deployments": Layout(partition_by=("esito",)),
@@ -54,12 +55,15 @@ def new_snapshot_id() -> str:
 
 
 def write_table(df: DataFrame, path: str, layout: Layout | None = None) -> None:
-    writer_df = df
+    """Write a table in its layout. Folders are named after copies of the partition columns, since a
+    folder name cannot tell an empty text from NULL; the values themselves stay in the files."""
+    folders = {f"by_{c}": F.col(c) for c in (layout.partition_by if layout else ())}
+    writer_df = df.withColumns(folders) if folders else df
     if layout and layout.sort_within:
         writer_df = writer_df.sortWithinPartitions(*layout.sort_within)
     writer = writer_df.write.mode("errorifexists")
-    if layout and layout.partition_by:
-        writer = writer.partitionBy(*layout.partition_by)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
 
 
@@ -81,11 +85,20 @@ def write_snapshot(
     return folder
 
 
+def read_marks(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The marker lines under `path`, or None where none were written yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def published_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published snapshot under `root`, or None if none was published."""
-    try:
-        marks = spark.read.schema(PUBLISHED_SCHEMA).json(f"{root.rstrip('/')}/_published")
-    except Exception:
+    marks = read_marks(spark, f"{root.rstrip('/')}/_published", PUBLISHED_SCHEMA)
+    if marks is None:
         return None
     latest = marks.orderBy(F.col("snapshot_id").desc()).select("path").limit(1).collect()
     return latest[0]["path"] if latest else None

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clusterlens.sources.snapshot import read_marks
 from clusterlens.streaming.feed import (
     FEED_SCHEMA,
     ON_TIME,
@@ -326,9 +327,8 @@ def _deltas(tr: DataFrame, containers: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    try:
-        marks = spark.read.schema("batch_id long, path string").json(f"{folder}/_versions")
-    except Exception:
+    marks = read_marks(spark, f"{folder}/_versions", "batch_id long, path string")
+    if marks is None:
         return None
     rows = marks.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc()).limit(1).collect()
     return rows[0]["path"] if rows else None

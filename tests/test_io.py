@@ -39,13 +39,20 @@ def test_snapshot_round_trip_keeps_every_row(spark, odd):
     back = snapshot.read_snapshot(spark, folder, INVENTORY)
     for t in ["developers", "deployments", "servizi", "containers"]:
         assert _multiset(back[t]) == _multiset(cat[t]), t
-    assert os.path.isdir(f"{folder}/deployments") and glob.glob(f"{folder}/deployments/esito=*")
+    assert os.path.isdir(f"{folder}/deployments") and glob.glob(f"{folder}/deployments/by_esito=*")
     assert {r.table_name: r.row_count for r in counts.collect()} == {t: cat[t].count() for t in INVENTORY}
     # a second snapshot supersedes the first, which stays readable
     folder2, _ = snapshot.save_inventory_snapshot(spark, cat, root, ["developers"])
     assert snapshot.published_snapshot(spark, root) == folder2 and os.path.isdir(folder)
 
 
+def test_partitioned_tables_keep_empty_text_apart_from_null(spark):
+    df = spark.createDataFrame([("a", ""), ("b", None), ("c", "lead")], "username string, anzianita string")
+    path = f"{tempfile.mkdtemp(prefix='run-')}/people"
+    snapshot.write_table(df, path, snapshot.Layout(partition_by=("anzianita",)))
+    assert _multiset(spark.read.parquet(path).select(*df.columns)) == _multiset(df)
+
+
 def test_unpublished_snapshot_is_never_seen(spark):
     root = tempfile.mkdtemp(prefix="run-")
     assert snapshot.published_snapshot(spark, root) is None

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clusterlens.plans import jobs
 from clusterlens.sources.parquet import load_catalog, read_table
 from clusterlens.streaming import jobs as streaming
 from clusterlens.streaming.feed import feed_stream
@@ -42,11 +43,11 @@ def _run_twice(spark, folder, job, **kw):
     return job(feed_stream(spark, f"{run_dir}/landing", max_files_per_trigger=1), paths, **kw)
 
 
-def _copy(spark, folder, run_dir, upto):
+def _copy(spark, folder, run_dir, upto, name="landing"):
     """Land parts 0..upto-1 as single files in the folder the stream reads."""
-    os.makedirs(f"{run_dir}/landing", exist_ok=True)
+    os.makedirs(f"{run_dir}/{name}", exist_ok=True)
     for i in range(upto):
-        out = f"{run_dir}/landing/batch-{i}.parquet"
+        out = f"{run_dir}/{name}/batch-{i}.parquet"
         if not os.path.exists(out):
             stage = f"{run_dir}/stage-{i}"
             spark.read.parquet(f"{folder}/feed/part={i}").coalesce(1).write.parquet(stage)
@@ -95,3 +96,26 @@ def test_hourly_windows_close_and_late_events_go_aside(spark, landing):
     assert_same(full, root, streaming.STREAM_CHANGES_HOURLY_SQL)
     late = spark.read.schema(streaming.LATE_SCHEMA).parquet(f"{base}/l/output")
     assert_same(late, root, streaming.STREAM_LATE_CHANGES_SQL)
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (jobs.stream_change_dedup, streaming.STREAM_CHANGE_DEDUP_SQL),
+        (jobs.stream_changes_hourly, streaming.STREAM_CHANGES_HOURLY_SQL),
+        (jobs.stream_container_state, streaming.STREAM_CONTAINER_STATE_SQL),
+    ],
+)
+def test_jobs_resume_in_their_configured_folder(spark, landing, job, expected):
+    root, folder = landing
+    run_dir = tempfile.mkdtemp(prefix="run-")
+    spark.conf.set("clusterlens.stream.dir", f"{run_dir}/streams")
+    try:
+        _copy(spark, folder, run_dir, 2, "container_changes.parquet")
+        job(spark, run_dir)
+        _copy(spark, folder, run_dir, 4, "container_changes.parquet")
+        assert_same(job(spark, run_dir), root, expected)
+        # once more without new events
+        assert_same(job(spark, run_dir), root, expected)
+    finally:
+        spark.conf.unset("clusterlens.stream.dir")
