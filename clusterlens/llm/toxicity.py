@@ -115,8 +115,8 @@ def logistic(features: np.ndarray, label: np.ndarray, penalty: float = 0.05) ->
     return w
 
 
-def _examples(labelled: DataFrame, positives: int, negatives: int) -> tuple[list[str], list[str]]:
-    """Telling words of toxic texts, and words of clean texts drawn by their hash."""
+def _examples(labelled: DataFrame, positives: int, negatives: int) -> tuple[dict[str, int], list[str]]:
+    """Telling words of toxic texts with the number of texts that have them, and words of clean texts drawn by their hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +126,14 @@ def _examples(labelled: DataFrame, positives: int, negatives: int) -> tuple[list
 
     totals = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
     if not totals.toxic or not totals.clean:
-        return [], []
+        return {}, []
     seen = labelled.select("toxic", "text").mapInArrow(run, "word string, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     rate = (F.col("bad") / totals.toxic) / ((F.col("good") + 0.5) / totals.clean)
     telling = seen.filter((F.col("bad") >= 3) & (rate > 20)).orderBy(F.desc("bad"), "word").limit(positives)
     plain = seen.filter("good > 0 and bad <= good").orderBy(F.xxhash64("word"), "word").limit(negatives)
-    return [r.word for r in telling.collect()], [r.word for r in plain.collect()]
+    return {r.word: r.bad for r in telling.collect()}, [r.word for r in plain.collect()]
 
 
 def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, negatives: int = 6000, landmarks: int = 600) -> Model:
@@ -143,8 +143,8 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
     sample = drawn.join(ids, "id", "left_semi").persist()
     # Three quarters give the words, the others set the scale.
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))
-    bad, plain = _examples(sample.filter(part != 0), positives, negatives)
-    model = Model(np.zeros(1 << BITS, dtype=np.float32))
+    seen, plain = _examples(sample.filter(part != 0), positives, negatives)
+    model, bad = Model(np.zeros(1 << BITS, dtype=np.float32)), list(seen)
     if bad:
         # The kernel sees inserted characters as gaps; a few such spellings set the weight of gaps.
         spread = [w[: len(w) // 2] + mark + w[len(w) // 2 :] for w in bad for mark in ("x", "1")]
@@ -164,7 +164,10 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
             clean = plain + near
             features = _kernel(bad + spread + clean, place, dense) @ project
             sign = np.repeat([1.0, -1.0], [len(bad) + len(spread), len(clean)])
-            balance = np.where(sign > 0, 1 / (sign > 0).sum(), 1 / max(1, (sign < 0).sum())) * 2000
+            # Insults recur; a word of few toxic texts may be there by chance and weighs little.
+            balance = np.full(len(sign), 2000 / max(1, len(clean)))
+            often = np.array([seen[w] for w in bad] + [seen[w] for w in bad for _ in range(2)], dtype=float)
+            balance[: len(often)] = 2000 * often / often.sum()
             model.weights[used] = dense[:-1] @ (project @ support_vector_machine(features, sign, balance))
             del features
             # Once more with the words of clean texts that look most like insults.
