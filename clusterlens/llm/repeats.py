@@ -1,13 +1,17 @@
 """Exact substring deduplication: every byte inside a string of `LENGTH` bytes that also starts earlier.
 
-Windows of that length are far too many to compare one by one. Each window is therefore assigned to
-its anchor, the string of ANCHOR bytes in it with the smallest hash. Neighbouring windows share an
-anchor and form a segment of some 30 starts, and equal windows always have equal anchors. So:
+Windows of that length are far too many to compare one by one. They are compared in runs of neighbours,
+in three steps from coarse to fine:
 
-1. anchors that occur once in the corpus rule out all of their windows;
-2. a segment equal to an earlier one is repeated as a whole;
-3. only where one anchor stands in different segments, at the edges of repeated passages, are windows
-   compared one by one, and of equal segments only the first takes part.
+1. Each window is assigned to its anchor, the string of ANCHOR bytes in it with the smallest hash.
+   Neighbours share an anchor and form a segment of some 30 windows; equal windows have equal anchors.
+2. Segments are cut into cells of up to CELL windows at fixed distances to the anchor. What all windows
+   of a cell have in common tells it from most others.
+3. Cells are cut into single windows.
+
+In each step, a run whose common part occurs nowhere else is done with, and one equal to an earlier run
+is repeated as a whole. Only where one common part stands in different runs, at the edges of repeated
+passages, does the first of each go on to the next step.
 
 All comparisons group by hashes, with partial aggregation, so a passage found in a third of all
 documents is no heavier than any other. Strings are told apart by hashes of 128 bits.
@@ -18,19 +22,18 @@ the order; extra columns are ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm.storage import settle
+from clusterlens.llm.storage import discard, settle
 
 LENGTH = 100
 ANCHOR = 40
-HALF = (LENGTH - ANCHOR) // 2
+CELL = 8
 _BYTES = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -58,11 +61,22 @@ def _mixed(*parts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _whole(longer: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of all that the windows of each run cover, and of where their anchor is."""
+    last = start + size - 1 + LENGTH - 64
+    return _mixed(longer[start], longer[(start + last) // 2], longer[last], at - start, size)
+
+
+def _spread(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these sizes, the run of each member and its place there."""
+    run = np.repeat(np.arange(len(size)), size)
+    return run, np.arange(len(run)) - (np.cumsum(size) - size)[run]
+
+
 def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(anchor, segment, start, size, ahead): runs of window starts with one anchor `ahead` of them."""
+    """(part, whole, start, size, at): runs of windows that have the anchor at `at` in common."""
     if len(data) < LENGTH:
-        none = np.zeros(0, np.uint64)
-        return none, none, *[none.astype(np.int32)] * 3
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
     anchors, longer = _hashes(data)
     # The upper half of a mixed hash, then the place: the minimum is the leftmost smallest hash.
     least = (_mixed(anchors) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
@@ -75,104 +89,79 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     start = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
     count = np.diff(start, append=len(place))
-    last = start + count - 1 + LENGTH - 64
     at = place[start]
-    whole = _mixed(longer[start], longer[(start + last) // 2], longer[last], at - start, count)
-    return anchors[at], whole, start.astype(np.int32), count.astype(np.int32), (at - start).astype(np.int32)
-
-
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
-
-
-def _segment_rows(docs: DataFrame) -> DataFrame:
-    names = ["anchor", "segment", "doc", "start", "size", "ahead"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                found = [segments(_bytes(t.as_py())) for t in part.column(1)]
-                anchor, segment, start, size, ahead = (np.concatenate(x) for x in zip(*found))
-                doc = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(x[0]) for x in found])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor.view(np.int64), segment.view(np.int64), doc, start, size, ahead)], names=names)
+    return anchors[at], _whole(longer, start, count, at), start, count, at
 
-    return docs.mapInArrow(run, "anchor long, segment long, doc long, start int, size int, ahead int")
 
+def cells(data: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The given segments, cut at multiples of CELL bytes before their anchors."""
+    _, longer = _hashes(data)
+    nearest = (at - start - size + 1) // CELL
+    run, place = _spread((at - start) // CELL - nearest + 1)
+    cell = nearest[run] + place
+    common = at[run] - cell * CELL
+    first = np.maximum(start[run], common - CELL + 1)
+    count = np.minimum((start + size)[run], common + 1) - first
+    part = _mixed(longer[common], longer[common + LENGTH - CELL + 1 - 64], cell)
+    return part, _whole(longer, first, count, at[run]), first, count, at[run]
 
-def _edge_rows(texts: DataFrame) -> DataFrame:
-    """The segments listed in `runs`, each with its bytes and two contexts.
 
-    Of the bytes around its anchor, a window holds at least half the spare ones on one side. So a
-    repeated window has a repeated context: the anchor with that half before it, or behind it.
-    """
-    names = ["doc", "start", "size", "before", "behind", "data"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+def windows(data: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The given cells, cut into single windows."""
+    _, longer = _hashes(data)
+    run, place = _spread(size)
+    first = start[run] + place
+    return _mixed(longer[first], longer[first + LENGTH - 64]), longer[first], first, np.ones_like(first), at[run]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data = _bytes(text.as_py()).tobytes()
-                rows = []
-                for r in runs:
-                    start, at = r["start"], r["at"]
-                    before = data[at - HALF : at + ANCHOR] if at >= HALF else b""
-                    rows.append((doc, start, r["size"], _digest(before), _digest(data[at : at + ANCHOR + HALF]), data[start : start + r["size"] - 1 + LENGTH]))
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
 
-    return texts.mapInArrow(run, "doc long, start int, size int, before long, behind long, data binary")
-
-
-def _digest(data: bytes) -> int:
-    return xxhash.xxh64_intdigest(data) - (1 << 63)
+def _bytes(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
-def _window_rows(edges: DataFrame) -> DataFrame:
-    """(a, b, doc, start) of every window in `data`, its content told by two hashes."""
+def _runs(texts: DataFrame, cut: Callable[..., tuple[np.ndarray, ...]]) -> DataFrame:
+    """What `cut` makes of each text and, where `texts` lists some, of its runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 2000) for at in range(0, len(batch), 2000)):
-                data = np.frombuffer(b"".join(part.column(3).to_pylist()), dtype=np.uint8)
-                size = part.column(2).to_numpy()
-                first = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
-                within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                _, longer = _hashes(data)
-                at = np.repeat(first, size) + within
-                doc, start = (np.repeat(part.column(i).to_numpy(), size) for i in (0, 1))
-                columns = longer[at].view(np.int64), longer[at + LENGTH - 64].view(np.int64), doc, (start + within).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "b", "doc", "start"])
-
-    return edges.select("doc", "start", "size", "data").mapInArrow(run, "a long, b long, doc long, start int")
+            for at in range(0, len(batch), 500):
+                rows = batch.slice(at, 500)
+                given = [[]] * len(rows)
+                if rows.num_columns > 2:
+                    given = [[r.values.field(i).to_numpy().astype(np.int64) for i in range(3)] for r in rows.column(2)]
+                found = [cut(_bytes(text.as_py()), *runs) for text, runs in zip(rows.column(1), given)]
+                part, whole, start, size, anchor = (np.concatenate(x) for x in zip(*found))
+                doc = np.repeat(rows.column(0).to_numpy(), [len(x[0]) for x in found])
+                columns = [part.view(np.int64), whole.view(np.int64), doc, *(x.astype(np.int32) for x in (start, size, anchor))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["part", "whole", "doc", "start", "size", "at"])
+
+    return texts.mapInArrow(run, "part long, whole long, doc long, start int, size int, at int")
+
+
+def _compare(runs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The runs equal to an earlier one, and the first of those that differ but have a part in common."""
+    shared = runs.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1").select("part")
+    found = settle(runs.join(shared, "part"), f"{label}-shared")
+    first = settle(
+        found.groupBy("part", "whole").agg(F.min(F.struct("doc", "start", "size", "at")).alias("first"), F.count("*").alias("n")),
+        f"{label}-first",
+    )
+    again = first.filter("n > 1").select("part", "whole", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
+    later = found.join(again, ["part", "whole"]).filter("doc != first_doc or start != first_start").select("doc", "start", "size")
+    later = settle(later, f"{label}-later")
+    discard(found)
+    differing = first.groupBy("part").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("part")
+    return later, first.join(differing, "part").select("first.*")
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """(doc, start, size): runs of window starts whose windows all occur earlier; docs is (doc, text)."""
-    rows = _segment_rows(docs)
-    shared = (
-        rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("segment").alias("low"), F.max("segment").alias("high"))
-        .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("edge"))
-    )
-    found = settle(rows.join(shared, "anchor"), "segments")
-    place = F.struct("doc", "start")
-    first = found.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("ahead").alias("ahead"), F.first("edge").alias("edge"))
-    first = settle(first, "first-segments")
-    later = (
-        found.join(first.filter("n > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
-        .filter(place != F.col("first")).select("doc", "start", "size")
-    )
-    run = F.struct("first.start", "size", (F.col("first.start") + F.col("ahead")).alias("at"))
-    runs = first.filter("edge").groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(run).alias("runs"))
-    edges = settle(_edge_rows(docs.join(runs.hint("shuffle_hash"), "doc").select("doc", "text", "runs")), "edges")
-    sides = edges.select(F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("context")), F.struct(F.lit(1).alias("side"), F.col("behind").alias("context")))).alias("c")).select("c.*")
-    known = sides.groupBy("side", "context").agg(F.count("*").alias("n")).filter("n > 1")
-    alike = lambda side, name: known.filter(F.col("side") == side).select(F.col("context").alias(name))
-    left, right = edges.join(alike(0, "before"), "before", "left_semi"), edges.join(alike(1, "behind"), "behind", "left_semi")
-    either = left.select("doc", "start", "size", "data").union(right.select("doc", "start", "size", "data")).dropDuplicates(["doc", "start"])
-    windows = _window_rows(settle(either, "edges-alike"))
-    earliest = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    single = windows.join(earliest, ["a", "b"]).filter(place != F.col("first")).select("doc", "start", F.lit(1).alias("size"))
-    return settle(later, "later-segments").union(settle(single, "later-windows"))
+    repeated, differing = _compare(_runs(docs, segments), "segments")
+    for cut in (cells, windows):
+        listed = differing.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "at")).alias("runs"))
+        texts = docs.join(listed.hint("shuffle_hash"), "doc").select("doc", "text", "runs")
+        later, differing = _compare(_runs(texts, cut), cut.__name__)
+        repeated = repeated.union(later)
+    return repeated
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
