@@ -66,6 +66,15 @@ def first_by_order(
     return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *payload]])
 
 
+def left_join(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left equi-join that keeps rows with a NULL in `on` out of the shuffle.
+
+    They match nothing, but would all land in one partition.
+    """
+    matched = df.where(all_not_null(on)).join(other, list(on), "left")
+    return matched.unionByName(df.where(any_null(on)), allowMissingColumns=True)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -40,22 +40,25 @@ def _unpivot(df: DataFrame, pairs: Sequence[tuple[str, Column]], name_col: str,
     return df.select(F.explode(F.array(*structs)).alias("_r")).select(f"_r.{name_col}", *[f"_r.{f}" for f in fields])
 
 
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key values that two or more rows hold."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+
+
 def audit_primary_keys(cat: Catalog, tables: Sequence[str] = INVENTORY) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many distinct rows.
 
-    Rows are first reduced to distinct whole rows with their multiplicity (map-side combined),
-    then grouped by key; a key repeated millions of times costs one partial count per task.
+    Repeated keys are found on the key columns alone; only their rows are read in full and reduced
+    to distinct ones with their multiplicity (map-side combined) before they are grouped by key.
     """
     parts = []
     for t in tables:
         spec = TABLES[t]
-        rows = cat[t].where(all_not_null(spec.key)).groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_c"))
-        dup = rows.groupBy(*spec.key).agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("variants"))
-        parts.append(
-            dup.where(F.col("copies") > 1).select(
-                F.lit(t).alias("table_name"), key_array(*spec.key).alias("key_values"), "copies", "variants"
-            )
-        )
+        keyed = cat[t].where(all_not_null(spec.key))
+        rows = keyed.join(repeated_keys(keyed, spec.key), list(spec.key), "left_semi")
+        distinct = rows.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_c"))
+        dup = distinct.groupBy(*spec.key).agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        parts.append(dup.select(F.lit(t).alias("table_name"), key_array(*spec.key).alias("key_values"), "copies", "variants"))
     return union_all(parts)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
-from clusterlens.functions.columns import any_null, first_by_order, key_array, normalized_op
+from clusterlens.functions.columns import any_null, first_by_order, key_array, left_join, normalized_op
 from clusterlens.operators.lineage import rejected_with_ancestors
 from clusterlens.schema import PREVIOUS_VERSION, TABLES
 
@@ -194,7 +194,7 @@ def detach_versions(cat: Catalog, keys: DataFrame) -> Catalog:
     pn, pa = PREVIOUS_VERSION
     d = cat["deployments"]
     hit = keys.select(F.col("nome").alias(pn), F.col("ambiente").alias(pa)).distinct().withColumn("_hit", F.lit(True))
-    marked = d.join(hit, [pn, pa], "left")
+    marked = left_join(d, hit, [pn, pa])
     cleared = marked.select(
         *[F.when(F.col("_hit").isNull(), F.col(c)).alias(c) if c in (pn, pa) else F.col(c) for c in d.columns]
     )
@@ -302,7 +302,7 @@ def delete_deployments_detach(cat: Catalog, keys: DataFrame | None = None) -> Ch
     gone = keys.where(F.col("nome").isNotNull() & F.col("ambiente").isNotNull()).distinct()
     kept = d.join(gone, ["nome", "ambiente"], "left_anti")
     hit = gone.select(F.col("nome").alias(pn), F.col("ambiente").alias(pa), F.lit(True).alias("_hit"))
-    marked = kept.join(hit, [pn, pa], "left")
+    marked = left_join(kept, hit, [pn, pa])
     cleared = marked.select(
         *[F.when(F.col("_hit").isNull(), F.col(c)).alias(c) if c in (pn, pa) else F.col(c) for c in d.columns]
     )
@@ -333,7 +333,8 @@ def decommission_nodes(cat: Catalog, hosts: DataFrame | None = None) -> Change:
         .groupBy("hostname")
         .agg(F.count(F.lit(1)).alias("blocking_containers"))
     )
-    free = chosen.join(blocking, "hostname", "left_anti")
+    kept: list[DataFrame] = []
+    free = _keep(chosen.join(blocking, "hostname", "left_anti"), kept)
     volumes = (
         cat["volumi_locali"]
         .join(free.select(F.col("hostname").alias("hostname_nodo")), "hostname_nodo", "left_semi")
@@ -377,7 +378,7 @@ def decommission_nodes(cat: Catalog, hosts: DataFrame | None = None) -> Change:
         "allocazioni_distribuite": cat["allocazioni_distribuite"].join(free_host, "hostname_nodo", "left_anti"),
         "report": report,
     }
-    return Change(report, tables)
+    return Change(report, tables, kept)
 
 
 def _present_after(current: DataFrame, deciding: DataFrame) -> DataFrame:
@@ -463,7 +464,7 @@ def register_deployments(cat: Catalog) -> Change:
         F.col("nome_deployment").alias("nome"), F.col("ambiente_deployment").alias("ambiente")
     ).agg(F.count(F.lit(1)).alias("_members"))
     keys = deps.select(F.col("nome").alias(pn), F.col("ambiente").alias(pa), F.lit(True).alias("_prev_exists"))
-    linked = deps.join(counts, ["nome", "ambiente"], "left").join(keys, [pn, pa], "left")
+    linked = left_join(deps.join(counts, ["nome", "ambiente"], "left"), keys, [pn, pa])
     both = F.col(pn).isNotNull() & F.col(pa).isNotNull()
     linked = linked.select(
         "*",

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
+from clusterlens.functions.columns import left_join
 from clusterlens.schema import DEPLOYMENT_KEY, PREVIOUS_VERSION
 from clusterlens.session import materialize
 
@@ -43,7 +44,7 @@ def version_nodes(cat: Catalog) -> DataFrame:
     nodes = rows.where(F.col("kn").isNotNull() & F.col("ka").isNotNull()).groupBy(*KEY).agg(F.max("_r").alias("_r"))
     nodes = nodes.select(*KEY, "_r.pn", "_r.pa", "_r.esito")
     parents = nodes.select(F.col("kn").alias("pn"), F.col("ka").alias("pa"), F.lit(True).alias("_exists"))
-    linked = nodes.join(parents, ["pn", "pa"], "left")
+    linked = left_join(nodes, parents, ["pn", "pa"])
     usable = F.col("_exists").isNotNull()
     return linked.select(
         *KEY,

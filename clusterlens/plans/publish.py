@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
 from clusterlens.functions.columns import any_null, union_all
-from clusterlens.operators.audits import CHECK_RULES, declared_length
+from clusterlens.operators.audits import CHECK_RULES, declared_length, repeated_keys
 from clusterlens.schema import INVENTORY, TABLES
-from clusterlens.sources.snapshot import read_snapshot, write_snapshot
+from clusterlens.sources.snapshot import mark_published, new_snapshot, read_snapshot, write_table
 
 
 def _violation(table: str) -> Column:
@@ -36,21 +36,23 @@ def _violation(table: str) -> Column:
 def decide_rows(df: DataFrame, table: str) -> DataFrame:
     """Every row of one table with `reason`: NULL for a kept row, else why it is quarantined.
 
-    Each row gets an id at the scan (partition index and position, stable across retries since
-    file splits are). Exact repeats keep the row with the smallest id, found by a min per
-    distinct row and matched back on the unique id, so a row repeated millions of times never
-    lands in one task. Key conflicts are then found on the remaining distinct rows.
+    Rows whose key no other valid row holds are kept without further comparison. Each other row
+    has an id from the scan (partition index and position, stable across retries since file splits
+    are). Exact repeats keep the row with the smallest id, found by a min per distinct row and
+    matched back on the unique id, so a row repeated millions of times never lands in one task.
+    Key conflicts are then found on the remaining distinct rows.
     """
     spec = TABLES[table]
     cols = spec.column_names
     rows = df.select(*cols, F.monotonically_increasing_id().alias("_rid")).withColumn("_why", _violation(table))
     valid = rows.where(F.col("_why").isNull())
-    keepers = valid.groupBy(*cols).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_first"))
-    marked = valid.join(keepers, "_rid", "left")
+    repeated = repeated_keys(valid, spec.key)
+    single = valid.join(repeated, list(spec.key), "left_anti")
+    several = valid.join(repeated, list(spec.key), "left_semi")
+    keepers = several.groupBy(*cols).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_first"))
+    marked = several.join(keepers, "_rid", "left")
     unique = marked.where(F.col("_first").isNotNull())
-    clashing = (
-        unique.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*spec.key)
-    ).withColumn("_clash", F.lit(True))
+    clashing = repeated_keys(unique, spec.key).withColumn("_clash", F.lit(True))
     decided = unique.join(clashing, list(spec.key), "left").select(
         *cols, F.when(F.col("_clash").isNotNull(), "key_conflict").alias("reason")
     )
@@ -58,6 +60,7 @@ def decide_rows(df: DataFrame, table: str) -> DataFrame:
         [
             rows.where(F.col("_why").isNotNull()).select(*cols, F.col("_why").alias("reason")),
             marked.where(F.col("_first").isNull()).select(*cols, F.lit("repeat").alias("reason")),
+            single.select(*cols, F.lit(None).cast("string").alias("reason")),
             decided,
         ]
     )
@@ -66,18 +69,18 @@ def decide_rows(df: DataFrame, table: str) -> DataFrame:
 def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) -> DataFrame:
     """Quarantine, write kept and quarantined rows as one new snapshot, publish it, and report
     (table_name, rows_read, rows_kept, rows_quarantined) from what was written."""
-    tables: dict[str, DataFrame] = {}
-    decided = []
+    sid, folder = new_snapshot(root)
+    names = []
     for t in INVENTORY:
         # Both outputs come from one decision; keeping it saves computing it twice.
-        d = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
-        decided.append(d)
-        tables[t] = d.where(F.col("reason").isNull()).drop("reason")
-        tables[f"quarantine_{t}"] = d.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
-    folder = write_snapshot(spark, root, tables)
-    for d in decided:
-        d.unpersist()
-    written = read_snapshot(spark, folder, list(tables))
+        decided = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
+        write_table(decided.where(F.col("reason").isNull()).drop("reason"), f"{folder}/{t}")
+        quarantined = decided.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
+        write_table(quarantined, f"{folder}/quarantine_{t}")
+        decided.unpersist()
+        names += [t, f"quarantine_{t}"]
+    mark_published(spark, root, sid, folder, names)
+    written = read_snapshot(spark, folder, names)
 
     def count(df: DataFrame, table: str, alias: str) -> DataFrame:
         return df.groupBy().count().select(F.lit(table).alias("table_name"), F.col("count").alias(alias))

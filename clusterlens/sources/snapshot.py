@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -67,6 +67,18 @@ def write_table(df: DataFrame, path: str, layout: Layout | None = None) -> None:
     writer.parquet(path)
 
 
+def new_snapshot(root: str) -> tuple[str, str]:
+    """The id and folder of a snapshot to be written under `root`."""
+    sid = new_snapshot_id()
+    return sid, f"{root.rstrip('/')}/snapshots/{sid}"
+
+
+def mark_published(spark: SparkSession, root: str, sid: str, folder: str, names: Iterable[str]) -> None:
+    """Let readers find a snapshot whose tables have all been written."""
+    marker = spark.createDataFrame([(sid, folder, sorted(names), dt.datetime.now(dt.timezone.utc))], PUBLISHED_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_published")
+
+
 def write_snapshot(
     spark: SparkSession,
     root: str,
@@ -74,14 +86,10 @@ def write_snapshot(
     layouts: Mapping[str, Layout] | None = None,
 ) -> str:
     """Write every table into a fresh snapshot folder, then publish it; returns the folder."""
-    sid = new_snapshot_id()
-    folder = f"{root.rstrip('/')}/snapshots/{sid}"
+    sid, folder = new_snapshot(root)
     for name, df in tables.items():
         write_table(df, f"{folder}/{name}", (layouts or {}).get(name))
-    marker = spark.createDataFrame(
-        [(sid, folder, sorted(tables), dt.datetime.now(dt.timezone.utc))], PUBLISHED_SCHEMA
-    )
-    marker.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_published")
+    mark_published(spark, root, sid, folder, tables)
     return folder
 
 
