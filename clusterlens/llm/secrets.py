@@ -5,7 +5,7 @@ records which rules in which version have read which blob and what they found. A
 reads only blobs that some current rule has not seen, once each, however many paths or versions
 carry them, and findings are joined back to all of those.
 
-Defined cases: a null text counts as an empty one; copies are scanned once and reported for every
+Defined cases: a null text counts as an empty one; a null key is a key like any other; copies are scanned once and reported for every
 row; repeated rows are repeated in the result; extra columns are kept, clashing ones replaced; an
 empty table gives an empty result and adds nothing to the ledger.
 """
@@ -105,7 +105,12 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.struct([("rule", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+        read: set[str] = set()
         for batch in batches:
+            # Copies under one key, as those without a key are, come to the same task, which reads the first.
+            blobs = batch.column("blob").to_pylist()
+            first = [i for i, blob in enumerate(blobs) if not (blob in read or read.add(blob))]
+            batch = batch.take(pa.array(first, pa.int64()))
             missing = batch.column("missing").to_pylist()
             found = [find(t.as_py(), tuple(by_tag[tag] for tag in todo)) for t, todo in zip(batch.column("body"), missing)]
             yield pa.RecordBatch.from_arrays(
@@ -114,7 +119,9 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str
 
     texts = docs.select(F.col(key).alias("key"), F.sha2(body, 256).alias("blob"), body.alias("body"))
     # The blob is part of the join, so that a key on two different texts still scans the right one.
-    todo = texts.join(unseen.hint("shuffle_hash"), ["key", "blob"]).select("blob", "body", "missing")
+    unseen = unseen.select(F.col("key").alias("_key"), F.col("blob").alias("_blob"), "missing")
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("blob") == F.col("_blob"))
+    todo = texts.join(unseen.hint("shuffle_hash"), same).select("blob", "body", "missing")
     todo.mapInArrow(run, f"blob string, rules array<string>, findings {FINDINGS}").write.mode("append").parquet(ledger)
 
     names = [rule.name for rule in rules]
@@ -137,11 +144,11 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str
 def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with every finding replaced by [SECRET]; overlapping findings become one mark.
 
-    The key must be unique among different texts. Rows without findings keep their text as it is.
+    Rows without findings keep their text as it is.
     """
     found = scan(docs, ledger, rules, key, text).filter(F.size("findings") > 0)
     spans = found.select(F.col(key).alias("_key"), F.col("blob").alias("_blob"), F.col("findings").alias("_found")).distinct()
-    same = (docs[key] == spans["_key"]) & (F.sha2(F.coalesce(docs[text], F.lit("")), 256) == spans["_blob"])
+    same = docs[key].eqNullSafe(spans["_key"]) & (F.sha2(F.coalesce(docs[text], F.lit("")), 256) == spans["_blob"])
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def cut(state: Column, f: Column) -> Column:

@@ -63,3 +63,15 @@ def test_redaction_leaves_other_texts_alone(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, blob string")
     got = {r.doc_id: (r.text, r.blob) for r in secrets.redact(docs, str(tmp_path / "ledger")).collect()}
     assert got == {1: ("a [SECRET] b [SECRET]", "x"), 2: ("clean", "y"), 3: (None, "z")}
+
+
+def test_rows_without_a_key_are_scanned_and_redacted(spark, tmp_path):
+    rows = [(None, "token=abcdef"), (None, "token=abcdef"), (None, f"only here {KEY}"), (1, f"twice {KEY}"), (None, f"twice {KEY}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ledger = str(tmp_path / "ledger")
+    found = secrets.scan(docs, ledger).collect()
+    assert len(found) == 6 and sum(len(r.findings) for r in found) == 5
+    assert secrets.read_ledger(spark, ledger).count() == 4
+    got = [(r.doc_id, r.text) for r in secrets.redact(docs, ledger).collect()]
+    clean = [(None, "[SECRET]"), (None, "[SECRET]"), (None, "only here [SECRET]"), (1, "twice [SECRET]"), (None, "twice [SECRET]"), (None, None)]
+    assert sorted(got, key=str) == sorted(clean, key=str)
