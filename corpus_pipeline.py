@@ -14,22 +14,34 @@ from clusterlens.llm import decontamination, mixing, quality, secrets, simhash
 from clusterlens.session import materialize, new_output_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own in `_row`, as ids may be missing or repeated.
+
+    They are written with it, so that each time they are read a row has the same key.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that break no quality rule."""
     return quality.judge(docs).filter("kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs, shingle=3, distance=2).filter("doc_id = component_id")
-    return docs.join(first.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id, if any has one."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, distance=2, key="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first.select("_row").hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark passage of ten words or more, nor a whole shorter item."""
+    rows = numbered(docs)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.contamination(docs, items).filter("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    found = decontamination.contamination(rows, items, key="_row").filter("n_hit > 0").select("_row")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
