@@ -5,6 +5,9 @@ without a shuffle and without user functions, so the cost is one pass over the t
 
 Defined cases: a null text counts as an empty one, which has no words and is rejected; any extra
 columns are kept, and a clashing measure column is replaced; an empty table gives an empty result.
+
+Stop words are known for LANGUAGES only. A text labelled with another language has no stop word ratio
+and breaks no rule about it; one without a label is judged as if it were in one of these languages.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 
 # The most frequent function words of English, German, French and Spanish.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to a in is that for it as was with be by on not he his but at are this have from or "
     "der die das und in zu den von ist mit nicht ein eine auf für im dem des sich als auch es an "
@@ -62,8 +66,8 @@ def _ratio(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
 
-def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts and ratios that rules refer to.
+def measures(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Add the counts and ratios that rules refer to; `lang` holds language codes, where there is such a column.
 
     Repeated words are those inside a three-word window that the text holds twice or more: hashes
     of the windows are sorted with their positions, those whose words equal a neighbour's are kept,
@@ -126,7 +130,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
             F.lit(0).cast("long"),
         ),
     )
-    stop = sorted({form for w in STOP_WORDS for form in (w, w.capitalize())})
+    stop = sorted(set(STOP_WORDS))
     counts = {
         "n_words": F.col("n_words"),
         "n_repeat_words": F.col("n_repeat_words"),
@@ -134,15 +138,17 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")),
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(stop))),
+        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(stop))),
     }
     # The counts leave through a generator: filters on them then stay above it, where the optimiser
     # would otherwise copy the whole computation into each filter.
     row = F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])
     kept = [c for c in docs.columns if c not in {*counts, *RATIOS}]
-    return step.select(*kept, F.inline_outer(F.array(row))).withColumns(
-        {name: _ratio(part, whole) for name, (part, whole) in RATIOS.items()}
-    )
+    ratios = {name: _ratio(part, whole) for name, (part, whole) in RATIOS.items()}
+    if lang in kept:
+        code = F.lower(F.substring_index(F.translate(F.col(lang), "_", "-"), "-", 1))
+        ratios["stop_word_ratio"] = F.when(code.isNull() | code.isin(*LANGUAGES), ratios["stop_word_ratio"])
+    return step.select(*kept, F.inline_outer(F.array(row))).withColumns(ratios)
 
 
 def broken(rules: tuple[Rule, ...]) -> Column:
@@ -175,7 +181,7 @@ def judge(
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     return judge(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_stop_words", "broken_rules",

@@ -54,6 +54,15 @@ def test_counts_match_a_direct_count(spark):
     assert got[10].kept and not got[12].kept
 
 
+def test_stop_words_count_in_any_case_and_only_where_they_are_known(spark):
+    plain = " ".join(f"слово{i}" for i in range(60))
+    capitals = " ".join(f"THE WORD{i}" for i in range(60))
+    rows = [(1, plain, "ru"), (2, plain, "en-GB"), (3, plain, None), (4, capitals, "en"), (5, capitals, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.broken_rules for r in quality.judge(docs).collect()}
+    assert got == {1: [], 2: ["stop_words"], 3: ["stop_words"], 4: [], 5: []}
+
+
 def test_extra_and_clashing_columns_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, n_words string")
     out = quality.judge(docs)
