@@ -124,18 +124,19 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
     """Likely pairs of one bucket that lie in different groups, each from the first band they share."""
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("block", kind="stable")
+        largest = cell["grp"].mode().iloc[0]
+        cell = cell.sort_values("grp", key=lambda g: g == largest, kind="stable")
         node, group, block = (cell[c].to_numpy() for c in ("node", "grp", "block"))
-        prints = _matrix(cell["signature"])
-        split = int((block == block[0]).sum())
-        rows, columns = (range(split), slice(split, None)) if split < len(cell) else (range(len(cell)), slice(None))
-        band, out = int(cell["band"].iloc[0]), []
-        for i in rows:
-            others = np.flatnonzero((group[columns] != group[i]) & (node[columns] > node[i] if columns.start is None else True))
-            same = prints[columns][others] == prints[i]
-            earlier = same[:, : band * ROWS].reshape(len(others), band, ROWS).all(axis=2).any(axis=1)
-            near = (same.mean(axis=1) >= least) & ~earlier
-            out += [(node[i], n) for n in node[columns][others[near]]]
+        prints, band, out = _matrix(cell["signature"]), int(cell["band"].iloc[0]), []
+        for i in range(int((group != largest).sum())):
+            apart = group[i + 1 :] != group[i]
+            if cell["low"].iloc[0] != cell["high"].iloc[0]:
+                apart &= block[i + 1 :] != block[i]
+            others = i + 1 + np.flatnonzero(apart)
+            same = prints[others] == prints[i]
+            likely = np.count_nonzero(same, axis=1) >= least * BANDS * ROWS
+            others, same = others[likely], same[likely, : band * ROWS].reshape(int(likely.sum()), band, ROWS)
+            out += [(node[i], node[k]) for k in others[~same.all(axis=2).any(axis=1)]]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -143,7 +144,9 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     cells = cells.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    return cells.groupBy("bucket", "low", "high").applyInPandas(search, "a long, b long").distinct()
+    keys = ["bucket", "low", "high"]
+    dealt = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return dealt.groupBy(*keys).applyInPandas(search, "a long, b long").distinct()
 
 
 def near_duplicates(
