@@ -35,7 +35,7 @@ from clusterlens.llm.components import components
 from clusterlens.session import materialize
 
 BANDS, ROWS = 40, 6
-BLOCK = 2048
+BLOCK = 1024
 #: Pairs whose minima agree less than this below the limit are not compared in full: three standard errors.
 MARGIN = 0.078
 
@@ -120,13 +120,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return both.filter(F.col("common") * 100 >= union * round(similarity * 100)).select("a", "b")
 
 
-def _between_groups(members: DataFrame, least: float) -> DataFrame:
-    """Likely pairs of one bucket that lie in different groups, each from the first band they share."""
+def _between_groups(members: DataFrame, least: float, similarity: float) -> DataFrame:
+    """Links within buckets between different groups, each from the first band that both texts share.
+
+    Pairs are compared in full where they are found: a group of texts just below the limit would
+    otherwise send most of its pairs on.
+    """
+    percent = round(similarity * 100)
+
+    def linked(x: np.ndarray, y: np.ndarray) -> bool:
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        return common * 100 >= (len(x) + len(y) - common) * percent
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         largest = cell["grp"].mode().iloc[0]
         cell = cell.sort_values("grp", key=lambda g: g == largest, kind="stable")
         node, group, block = (cell[c].to_numpy() for c in ("node", "grp", "block"))
+        sets = cell["shingles"].to_numpy()
         prints, band, out = _matrix(cell["signature"]), int(cell["band"].iloc[0]), []
         for i in range(int((group != largest).sum())):
             apart = group[i + 1 :] != group[i]
@@ -136,7 +146,7 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
             same = prints[others] == prints[i]
             likely = np.count_nonzero(same, axis=1) >= least * BANDS * ROWS
             others, same = others[likely], same[likely, : band * ROWS].reshape(int(likely.sum()), band, ROWS)
-            out += [(node[i], node[k]) for k in others[~same.all(axis=2).any(axis=1)]]
+            out += [(node[i], node[k]) for k in others[~same.all(axis=2).any(axis=1)] if linked(sets[i], sets[k])]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -178,8 +188,8 @@ def near_duplicates(
     links = materialize(_confirmed(_likely(stars, signatures, least), sets, similarity), "star-links")
     grouped = members.join(components(links), "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("grp"))
     mixed = grouped.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("n")).filter("low < high")
-    open_members = grouped.join(mixed.select("bucket", "n"), "bucket").join(signatures, "node")
-    further = materialize(_confirmed(_between_groups(open_members, least), sets, similarity), "further-links")
+    open_members = grouped.join(mixed.select("bucket", "n"), "bucket").join(signatures, "node").join(sets, "node")
+    further = materialize(_between_groups(open_members, least, similarity), "further-links")
 
     found = components(links.union(further))
     groups = nodes.join(found, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
