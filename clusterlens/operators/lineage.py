@@ -208,6 +208,58 @@ def rejected_with_ancestors(nodes: DataFrame, bad: str) -> DataFrame:
     return out
 
 
+def rollback_targets(cat: Catalog) -> DataFrame:
+    """For every failed deployment its nearest earlier version that succeeded in the same environment.
+
+    What to look for depends on where a walk starts, so each step remembers the nearest success of every
+    environment it passed; joining two steps keeps the nearer one of each. The list stays as short as the
+    list of environments, and deployments of all environments share one walk.
+    """
+    nodes = version_nodes(cat)
+    success = F.struct(F.col("ka").alias("env"), F.lit(0).cast("long").alias("back"), F.col("kn").alias("nome"))
+    start = nodes.select(
+        *KEY,
+        F.col("pn").alias("an"),
+        F.col("pa").alias("aa"),
+        F.lit(1).cast("long").alias("hops"),
+        F.when(F.col("esito") == "success", F.array(success)).otherwise(F.array().cast("array<struct<env:string,back:bigint,nome:string>>")).alias("found"),
+    )
+
+    def combine(c: str) -> Column:
+        if c == "hops":
+            return F.col("hops") + F.col("t_hops")
+        return F.expr(
+            "concat(found, transform(filter(t_found, x -> NOT exists(found, y -> y.env = x.env)),"
+            " x -> named_struct('env', x.env, 'back', x.back + hops, 'nome', x.nome)))"
+        )
+
+    finished, cyclic = _walk(start, ["hops", "found"], combine, whole_reachable_set=True)
+    walked = finished if cyclic is None else finished.unionByName(cyclic)
+    target = F.filter("found", lambda x: x["env"] == F.col("ka"))
+    failed = nodes.where(F.col("esito") == "failed").select(*KEY)
+    return failed.join(walked.select(*KEY, F.get(target, F.lit(0)).alias("t")), KEY).select(
+        F.col("kn").alias("nome"), F.col("ka").alias("ambiente"), F.col("t.nome").alias("target_nome"), F.col("t.back").cast("int").alias("versions_back")
+    )
+
+
+def version_changes(cat: Catalog) -> DataFrame:
+    """Services that each deployment added and dropped against its previous version, and how many it kept."""
+    members = cat["servizi_deployed"].where("nome_servizio IS NOT NULL").groupBy(
+        F.col("nome_deployment").alias("kn"), F.col("ambiente_deployment").alias("ka")
+    ).agg(F.collect_set("nome_servizio").alias("now"))
+    links = version_nodes(cat).where(F.col("pn").isNotNull()).select(*KEY, "pn", "pa")
+    both = links.join(members, KEY, "left").join(members.toDF("pn", "pa", "before"), ["pn", "pa"], "left")
+    none = F.array().cast("array<string>")
+    both = both.withColumns({"now": F.coalesce("now", none), "before": F.coalesce("before", none)})
+    return both.select(
+        F.col("kn").alias("nome"),
+        F.col("ka").alias("ambiente"),
+        F.array_sort(F.array_except("now", "before")).alias("added"),
+        F.array_sort(F.array_except("before", "now")).alias("removed"),
+        F.size(F.array_intersect("now", "before")).cast("long").alias("kept"),
+    )
+
+
 DEPLOYMENT_HISTORY_SQL = """
 WITH RECURSIVE nodes AS (
   SELECT d.nome, d.ambiente,
@@ -249,3 +301,25 @@ LEFT JOIN h USING (nome, ambiente)
 WHERE NOT EXISTS (SELECT 1 FROM deployments s WHERE s.nome_versione_precedente = d.nome
                   AND s.ambiente_versione_precedente = d.ambiente)
 """
+
+ROLLBACK_TARGETS_SQL = f"""
+WITH w AS ({DEPLOYMENT_HISTORY_SQL.split("SELECT n.nome, n.ambiente, r.cn")[0]}
+  SELECT w.nome, w.ambiente, w.cn, w.depth FROM walk w
+  JOIN (SELECT DISTINCT nome, ambiente, esito FROM deployments) t ON t.nome = w.cn AND t.ambiente = w.ca
+  WHERE t.esito = 'success' AND w.ca = w.ambiente AND w.depth > 0)
+SELECT d.nome, d.ambiente, arg_min(w.cn, w.depth) AS target_nome, CAST(min(w.depth) AS INTEGER) AS versions_back
+FROM (SELECT DISTINCT nome, ambiente FROM deployments WHERE esito = 'failed') d
+LEFT JOIN w ON w.nome = d.nome AND w.ambiente = d.ambiente GROUP BY 1, 2
+"""
+
+VERSION_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT nome, ambiente, nome_versione_precedente AS pn, ambiente_versione_precedente AS pa FROM deployments),
+     m AS (SELECT DISTINCT nome_deployment AS n, ambiente_deployment AS a, nome_servizio AS s FROM servizi_deployed),
+     l AS (SELECT d.* FROM d WHERE EXISTS (SELECT 1 FROM deployments p WHERE p.nome = d.pn AND p.ambiente = d.pa)),
+     u AS (SELECT l.nome, l.ambiente, m.s, 1 AS now, 0 AS before FROM l JOIN m ON m.n = l.nome AND m.a = l.ambiente
+           UNION ALL SELECT l.nome, l.ambiente, m.s, 0, 1 FROM l JOIN m ON m.n = l.pn AND m.a = l.pa),
+     g AS (SELECT nome, ambiente, s, max(now) AS now, max(before) AS before FROM u GROUP BY 1, 2, 3)
+SELECT l.nome, l.ambiente, coalesce(list(s ORDER BY s) FILTER (WHERE before = 0), []) AS added,
+       coalesce(list(s ORDER BY s) FILTER (WHERE now = 0), []) AS removed, count(*) FILTER (WHERE now = 1 AND before = 1) AS kept
+FROM l LEFT JOIN g ON g.nome = l.nome AND g.ambiente = l.ambiente GROUP BY 1, 2
+"""

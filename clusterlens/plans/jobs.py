@@ -19,9 +19,12 @@ from clusterlens.operators import (
     model,
     mounts,
     paths,
+    placement,
     reconcile,
     reports,
+    timeline,
 )
+from clusterlens.functions.columns import key_array, union_all
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
 from clusterlens.plans import publish
@@ -284,21 +287,54 @@ REPORTS = {
 }
 
 
-def export_reports(spark: SparkSession, cat, folder: str, params: dict | None = None) -> DataFrame:
-    """Run the five reports with typed parameters and write each as CSV named after it.
+def bound_reports(cat, params: dict | None = None) -> dict[str, DataFrame]:
+    """The five reports with their parameters bound.
 
     Parameters are given per report as {report: {name: value}} and are cast to the declared
-    type before binding, as a prepared statement would. Returns (report, row_count), counted
-    from the files written.
+    type before binding, as a prepared statement would.
     """
-    counts = []
+    if unknown := set(params or {}) - set(REPORTS):
+        raise TypeError(f"no such report: {sorted(unknown)}")
+    out = {}
     for name, (fn, types) in REPORTS.items():
         given = (params or {}).get(name, {})
-        unknown = set(given) - set(types)
-        if unknown:
+        if unknown := set(given) - set(types):
             raise TypeError(f"{name} takes no parameter {sorted(unknown)}")
-        bound = {k: types[k](v) for k, v in given.items()}
-        df = fn(cat, **bound)
+        out[name] = fn(cat, **{k: types[k](v) for k, v in given.items()})
+    return out
+
+
+def answer_reports(spark: SparkSession, snapshots: str, params: dict | None = None) -> DataFrame:
+    """(report, row_values): the five reports over the newest snapshot published under `snapshots`.
+
+    Filters on seniority and outcome skip the snapshot's other folders, and those on replica counts the
+    files and row groups out of range.
+    """
+    folder = snapshot.published_snapshot(spark, snapshots)
+    if folder is None:
+        raise FileNotFoundError(f"no snapshot was published under {snapshots}")
+    reports_by_name = bound_reports(read_snapshot(spark, folder, INVENTORY, snapshot.REPORT_LAYOUT), params)
+    return union_all([df.select(F.lit(name).alias("report"), key_array(*df.columns).alias("row_values")) for name, df in reports_by_name.items()])
+
+
+def reports_over_snapshot(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Publish a clean snapshot and answer the five reports from it."""
+    snapshots = f"{inventory_root(spark)}/clean"
+    publish.publish_inventory_snapshot(spark, load_catalog(spark, root, INVENTORY), snapshots)
+    return answer_reports(spark, snapshots, params)
+
+
+def publish_consistent_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return publish.publish_consistent_inventory(spark, load_catalog(spark, root, INVENTORY), f"{inventory_root(spark)}/consistent")
+
+
+def export_reports(spark: SparkSession, cat, folder: str, params: dict | None = None) -> DataFrame:
+    """Run the five reports and write each as CSV named after it, in place of an earlier one.
+
+    Returns (report, row_count), counted from the files written.
+    """
+    counts = []
+    for name, df in bound_reports(cat, params).items():
         path = csv.export_csv(df, folder, name)
         written = csv.read_csv(spark, path, df.schema)
         counts.append(written.groupBy().count().select(F.lit(name).alias("report"), F.col("count").alias("row_count")))
@@ -461,3 +497,29 @@ def resolve_paths(spark: SparkSession, root: str) -> DataFrame:
     """Every logged file access with its volume, physical path and whether the mount allows it."""
     accesses = spark.read.parquet(parquet.table_path(root, "accesses"))
     return paths.resolve_paths(load_catalog(spark, root, MOUNT_TABLES), accesses)
+
+
+def container_history(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.container_history(load_catalog(spark, root, ["container_changes"]))
+
+
+def service_availability(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.service_availability(load_catalog(spark, root, ["servizi", "containers", "container_changes"]))
+
+
+def evacuation_plan(spark: SparkSession, root: str, hostnames: list[str] | None = None) -> DataFrame:
+    tables = ["nodi", "containers", "montaggi", "volumi_locali", "allocazioni_distribuite"]
+    return placement.evacuation_plan(load_catalog(spark, root, tables), hostnames)
+
+
+def node_loss_impact(spark: SparkSession, root: str) -> DataFrame:
+    tables = ["nodi", "containers", "montaggi", "volumi_locali", "volumi_distribuiti", "allocazioni_distribuite"]
+    return placement.node_loss_impact(load_catalog(spark, root, tables))
+
+
+def rollback_targets(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.rollback_targets(load_catalog(spark, root, ["deployments"]))
+
+
+def version_changes(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.version_changes(load_catalog(spark, root, ["deployments", "servizi_deployed"]))

@@ -3,8 +3,12 @@
 Rows breaking the store's rules are quarantined with a reason instead of being loaded:
 'null' (a required column is NULL), 'check' (a counter below one or a size not above zero),
 'too_long' (a string over its declared limit), 'repeat' (an exact copy of a row already kept)
-and 'key_conflict' (distinct rows left sharing a primary key; all of them go). References are
-not checked. Kept rows pass the key, NULL, check and length audits by construction.
+and 'key_conflict' (distinct rows left sharing a primary key; all of them go). Kept rows pass the
+key, NULL, check and length audits by construction.
+
+`publish_inventory_snapshot` stops there. `publish_consistent_inventory` also resolves references: a
+row whose parent is missing, or was itself quarantined, is an 'orphan', and links to previous versions
+that are not there are cleared.
 """
 
 from __future__ import annotations
@@ -16,8 +20,16 @@ from pyspark.sql import functions as F
 from clusterlens.catalog import Catalog
 from clusterlens.functions.columns import any_null, union_all
 from clusterlens.operators.audits import CHECK_RULES, declared_length, repeated_keys
-from clusterlens.schema import INVENTORY, TABLES
-from clusterlens.sources.snapshot import mark_published, new_snapshot, read_snapshot, write_table
+from clusterlens.operators.mounts import volumes_by_kind
+from clusterlens.schema import DEPLOYMENT_KEY, INVENTORY, PREVIOUS_VERSION, REFERENCES, TABLES
+from clusterlens.sources.snapshot import (
+    REPORT_LAYOUT,
+    mark_published,
+    new_snapshot,
+    read_snapshot,
+    read_snapshot_table,
+    write_table,
+)
 
 
 def _violation(table: str) -> Column:
@@ -74,23 +86,85 @@ def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) ->
     for t in INVENTORY:
         # Both outputs come from one decision; keeping it saves computing it twice.
         decided = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
-        write_table(decided.where(F.col("reason").isNull()).drop("reason"), f"{folder}/{t}")
+        write_table(decided.where(F.col("reason").isNull()).drop("reason"), f"{folder}/{t}", REPORT_LAYOUT.get(t))
         quarantined = decided.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
         write_table(quarantined, f"{folder}/quarantine_{t}")
         decided.unpersist()
         names += [t, f"quarantine_{t}"]
     mark_published(spark, root, sid, folder, names)
-    written = read_snapshot(spark, folder, names)
-
-    def count(df: DataFrame, table: str, alias: str) -> DataFrame:
-        return df.groupBy().count().select(F.lit(table).alias("table_name"), F.col("count").alias(alias))
-
+    written = read_snapshot(spark, folder, names, REPORT_LAYOUT)
+    count = _row_count
     read = union_all([count(cat[t], t, "rows_read") for t in INVENTORY])
     kept = union_all([count(written[t], t, "rows_kept") for t in INVENTORY])
     quarantined = union_all([count(written[f"quarantine_{t}"], t, "rows_quarantined") for t in INVENTORY])
     return read.join(kept, "table_name").join(quarantined, "table_name")
 
 
+def _row_count(df: DataFrame, table: str, alias: str) -> DataFrame:
+    return df.groupBy().count().select(F.lit(table).alias("table_name"), F.col("count").alias(alias))
+
+
+def _without_parent(rows: DataFrame, columns: tuple[str, ...], parents: DataFrame) -> DataFrame:
+    """The distinct values of `columns` in `rows` that `parents`, its columns in the same order, lacks.
+
+    Values are reduced before the join, so a parent with a large share of all children costs one row.
+    """
+    return rows.select(*columns).distinct().join(parents.toDF(*columns).distinct(), list(columns), "left_anti")
+
+
+def _resolved(rows: DataFrame, table: str, published: Catalog) -> DataFrame:
+    """The decided rows of one table, those without a parent among the published rows as orphans."""
+    kept = rows.where(F.col("reason").isNull())
+    missing = [
+        (ref.child_cols, _without_parent(kept, ref.child_cols, published[ref.parent].select(*ref.parent_cols)))
+        for ref in REFERENCES
+        if ref.child == table and ref.on_delete != "SET NULL"
+    ]
+    if table == "montaggi":
+        volumes = volumes_by_kind(published, ()).select("tipo_volume", "nome")
+        missing.append((("tipo_volume", "nome_volume"), _without_parent(kept, ("tipo_volume", "nome_volume"), volumes)))
+    for columns, values in missing:
+        marked = kept.join(values.withColumn("_orphan", F.lit("orphan")), list(columns), "left")
+        kept = marked.select(*rows.drop("reason").columns, F.coalesce("reason", "_orphan").alias("reason"))
+    return kept.unionByName(rows.where(F.col("reason").isNotNull()))
+
+
+def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -> DataFrame:
+    """Publish only clean rows whose references all resolve; returns (table_name, rows_read, rows_kept,
+    orphans, links_cleared), counted from what was written.
+
+    Tables are written parents first, each against the parents already written. Links between
+    deployments are the only references that could form a loop, and they never remove a row, so one pass
+    leaves no orphan. Deployments whose link was cleared are kept with it in `cleared_links`.
+    """
+    sid, folder = new_snapshot(root)
+    published, names = Catalog(spark, {}), []
+    for t in INVENTORY:
+        decided = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
+        resolved = _resolved(decided, t, published).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = resolved.where(F.col("reason").isNull()).drop("reason")
+        if t == "deployments":
+            dangling = _without_parent(kept.dropna(subset=list(PREVIOUS_VERSION)), PREVIOUS_VERSION, kept.select(*DEPLOYMENT_KEY))
+            linked = kept.join(dangling.withColumn("_dangling", F.lit(True)), list(PREVIOUS_VERSION), "left")
+            write_table(linked.where("_dangling").select(*DEPLOYMENT_KEY, *PREVIOUS_VERSION), f"{folder}/cleared_links")
+            link = lambda c: F.when(F.col("_dangling").isNull(), F.col(c)).alias(c) if c in PREVIOUS_VERSION else F.col(c)
+            kept = linked.select(*map(link, kept.columns))
+        write_table(kept, f"{folder}/{t}", REPORT_LAYOUT.get(t))
+        write_table(resolved.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*"), f"{folder}/quarantine_{t}")
+        resolved.unpersist()
+        decided.unpersist()
+        published = published.replace(**{t: read_snapshot_table(spark, folder, t, REPORT_LAYOUT.get(t))})
+        names += [t, f"quarantine_{t}"]
+    mark_published(spark, root, sid, folder, [*names, "cleared_links"])
+    written = read_snapshot(spark, folder, [*names, "cleared_links"], REPORT_LAYOUT)
+    orphans = [written[f"quarantine_{t}"].where("reason = 'orphan'") for t in INVENTORY]
+    read = union_all([_row_count(cat[t], t, "rows_read") for t in INVENTORY])
+    kept = union_all([_row_count(written[t], t, "rows_kept") for t in INVENTORY])
+    lost = union_all([_row_count(o, t, "orphans") for o, t in zip(orphans, INVENTORY, strict=True)])
+    cleared = _row_count(written["cleared_links"], "deployments", "links_cleared")
+    return read.join(kept, "table_name").join(lost, "table_name").join(cleared, "table_name", "left").fillna(0, ["links_cleared"])
+
+
 def _publish_sql() -> str:
     ops = {"num_repliche": "< 1", "num_servizi": "< 1", "dimensione": "<= 0"}
     parts = []

@@ -40,6 +40,9 @@ REPORT_LAYOUT = {
     "servizi": Layout(sort_within=("num_repliche",)),
 }
 
+# Stands before each value in a folder's name.
+MARK = "_"
+
 PUBLISHED_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_id", T.StringType()),
@@ -55,9 +58,10 @@ def new_snapshot_id() -> str:
 
 
 def write_table(df: DataFrame, path: str, layout: Layout | None = None) -> None:
-    """Write a table in its layout. Folders are named after copies of the partition columns, since a
-    folder name cannot tell an empty text from NULL; the values themselves stay in the files."""
-    folders = {f"by_{c}": F.col(c) for c in (layout.partition_by if layout else ())}
+    """Write a table in its layout. Folders are named after the partition columns' values behind a mark,
+    since the name of an empty text could not be told from NULL otherwise. The files hold the values too,
+    for readers that know nothing of the layout."""
+    folders = {f"by_{c}": F.concat(F.lit(MARK), c) for c in (layout.partition_by if layout else ())}
     writer_df = df.withColumns(folders) if folders else df
     if layout and layout.sort_within:
         writer_df = writer_df.sortWithinPartitions(*layout.sort_within)
@@ -112,17 +116,24 @@ def published_snapshot(spark: SparkSession, root: str) -> str | None:
     return latest[0]["path"] if latest else None
 
 
-def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a snapshot, under its declared schema when it is an inventory table."""
+def read_snapshot_table(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
+    """A table of a snapshot, under its declared schema when it is an inventory table.
+
+    Columns that name folders are read from these names, so that a filter on them skips whole folders.
+    """
     path = f"{folder.rstrip('/')}/{name}"
-    if name in TABLES:
-        spec = TABLES[name]
-        return spark.read.schema(spec.struct).parquet(path).select(*spec.column_names)
-    return spark.read.parquet(path)
+    if name not in TABLES:
+        return spark.read.parquet(path)
+    spec, folders = TABLES[name], layout.partition_by if layout else ()
+    stored = [T.StructField(f"by_{f.name}", T.StringType()) if f.name in folders else f for f in spec.struct]
+    value = lambda c: F.expr(f"substring(by_{c}, {len(MARK) + 1})").alias(c) if c in folders else F.col(c)
+    return spark.read.schema(T.StructType(stored)).parquet(path).select(*map(value, spec.column_names))
 
 
-def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> Catalog:
-    return Catalog(spark, {n: read_snapshot_table(spark, folder, n) for n in names})
+def read_snapshot(
+    spark: SparkSession, folder: str, names: list[str], layouts: Mapping[str, Layout] | None = None
+) -> Catalog:
+    return Catalog(spark, {n: read_snapshot_table(spark, folder, n, (layouts or {}).get(n)) for n in names})
 
 
 def save_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str, tables: list[str]) -> tuple[str, DataFrame]:
@@ -131,7 +142,7 @@ def save_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str, tables
     Returns the snapshot folder and (table_name, row_count) counted from what was written.
     """
     folder = write_snapshot(spark, root, {t: cat[t] for t in tables}, REPORT_LAYOUT)
-    written = read_snapshot(spark, folder, tables)
+    written = read_snapshot(spark, folder, tables, REPORT_LAYOUT)
     counts = [
         written[t].groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("row_count"))
         for t in tables
