@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
 from clusterlens.operators.mounts import volumes_by_kind
-from clusterlens.schema import CONTAINER_KEY, VOLUME_KINDS
+from clusterlens.schema import CONTAINER_KEY, PERMISSION_PATTERN, VOLUME_KINDS
 
 ACCESS_COLUMNS = ["access_id", "container_nome", "container_nome_servizio", "path", "mode"]
 
@@ -47,15 +47,11 @@ def mount_points(cat: Catalog) -> DataFrame:
     )
 
 
-def resolve_paths(cat: Catalog, accesses: DataFrame) -> DataFrame:
-    """Per access: the mount it resolves to, the physical path, and whether the mode is allowed.
-
-    `accesses` has access_id, container_nome, container_nome_servizio, path and mode.
-    """
-    acc = accesses.select(*ACCESS_COLUMNS).withColumn("_path", normalized_dir("path"))
+def _serving_mounts(cat: Catalog, acc: DataFrame) -> DataFrame:
+    """(access_id, m): the mount with the longest point above each access's `_path`, where there is one."""
     expanded = acc.select("access_id", *CONTAINER_KEY, "_path", F.explode(_prefixes(F.col("_path"))).alias("_point"))
     matched = expanded.join(mount_points(cat), [*CONTAINER_KEY, "_point"])
-    best = matched.groupBy("access_id").agg(
+    return matched.groupBy("access_id").agg(
         F.max(
             F.struct(
                 F.length("_point").alias("depth"),
@@ -68,7 +64,15 @@ def resolve_paths(cat: Catalog, accesses: DataFrame) -> DataFrame:
             )
         ).alias("m")
     )
-    joined = acc.join(best, "access_id", "left")
+
+
+def resolve_paths(cat: Catalog, accesses: DataFrame) -> DataFrame:
+    """Per access: the mount it resolves to, the physical path, and whether the mode is allowed.
+
+    `accesses` has access_id, container_nome, container_nome_servizio, path and mode.
+    """
+    acc = accesses.select(*ACCESS_COLUMNS).withColumn("_path", normalized_dir("path"))
+    joined = acc.join(_serving_mounts(cat, acc), "access_id", "left")
     point = F.col("m._point")
     rest = F.when(point == "/", F.col("_path")).otherwise(F.expr("substring(_path, length(m._point) + 1)"))
     physical = F.concat(F.regexp_replace(F.col("m.path_fisico"), "/+$", ""), rest)
@@ -84,6 +88,30 @@ def resolve_paths(cat: Catalog, accesses: DataFrame) -> DataFrame:
     )
 
 
+def excess_permissions(cat: Catalog, accesses: DataFrame) -> DataFrame:
+    """Mounts that grant a mode none of their accesses asked for, with the permissions that would do.
+
+    Accesses go to the mounts that `resolve_paths` finds for them, and count whether allowed or not. A
+    mount keeps the modes it both grants and was asked for, so refused accesses never add one.
+    """
+    mount = [*CONTAINER_KEY, "tipo_volume", "nome_volume", "_point", "permessi"]
+    acc = accesses.select(*ACCESS_COLUMNS).withColumn("_path", normalized_dir("path"))
+    served = acc.join(_serving_mounts(cat, acc), "access_id").select(*CONTAINER_KEY, *[f"m.{c}" for c in mount[2:]], "mode")
+    asked = served.groupBy(*mount).agg(
+        F.count(F.lit(1)).alias("accesses"), *[F.bool_or(F.col("mode") == mode).alias(f"_{mode}") for mode in "rwx"]
+    )
+    mounts = mount_points(cat).where(F.col("permessi").rlike(PERMISSION_PATTERN)).select(*mount).distinct()
+    kept = [F.when(F.col(f"_{mode}"), F.substring("permessi", at, 1)).otherwise("-") for at, mode in enumerate("rwx", 1)]
+    return (
+        mounts.join(asked, mount, "left")
+        .withColumn("needed", F.concat(*kept))
+        .where("needed != permessi")
+        .select(
+            *mount[:4], F.col("_point").alias("path_montaggio"), "permessi", F.coalesce("accesses", F.lit(0)).alias("accesses"), "needed"
+        )
+    )
+
+
 def mount_path_conflicts(cat: Catalog) -> DataFrame:
     """Mount points of one container that make path resolution ambiguous or surprising.
 

@@ -30,12 +30,12 @@ def actual_replicas(cat: Catalog) -> DataFrame:
     )
 
 
-def reconcile_replicas(cat: Catalog) -> DataFrame:
+def reconcile_replicas(cat: Catalog, counts: DataFrame | None = None) -> DataFrame:
     """Per service: stored replica count, actual distinct containers, and their difference."""
     return (
         cat["servizi"]
         .select("nome", F.col("num_repliche").cast("int").alias("stored"))
-        .join(actual_replicas(cat), "nome", "left")
+        .join(actual_replicas(cat) if counts is None else counts, "nome", "left")
         .select(
             "nome",
             "stored",
@@ -57,12 +57,12 @@ def actual_service_counts(cat: Catalog) -> DataFrame:
     )
 
 
-def reconcile_service_counts(cat: Catalog) -> DataFrame:
+def reconcile_service_counts(cat: Catalog, counts: DataFrame | None = None) -> DataFrame:
     """Per deployment: stored service count, actual distinct member services, and their difference."""
     return (
         cat["deployments"]
         .select("nome", "ambiente", F.col("num_servizi").cast("int").alias("stored"))
-        .join(actual_service_counts(cat), ["nome", "ambiente"], "left")
+        .join(actual_service_counts(cat) if counts is None else counts, ["nome", "ambiente"], "left")
         .select("nome", "ambiente", "stored", F.coalesce("actual", F.lit(0).cast("long")).alias("actual"))
         .withColumn("drift", F.col("actual") - F.col("stored"))
     )
@@ -72,14 +72,16 @@ def _applicable(actual) -> F.Column:
     return (actual >= 1) & (actual <= SHORT_MAX)
 
 
-def counter_repairs(cat: Catalog) -> DataFrame:
+def counter_repairs(cat: Catalog, replicas: DataFrame, members: DataFrame) -> DataFrame:
     """Every stored counter that differs from its actual count or is NULL, and whether it can be fixed.
 
+    `replicas` and `members` are the actual counts, as for `repaired_tables`.
+
     A counter that would become 0 or exceed the SMALLINT range cannot hold the actual value, so
     the stored value is kept and the row says so.
     """
-    services = reconcile_replicas(cat).where(F.col("stored").isNull() | (F.col("drift") != 0))
-    deployments = reconcile_service_counts(cat).where(F.col("stored").isNull() | (F.col("drift") != 0))
+    services = reconcile_replicas(cat, replicas).where(F.col("stored").isNull() | (F.col("drift") != 0))
+    deployments = reconcile_service_counts(cat, members).where(F.col("stored").isNull() | (F.col("drift") != 0))
     return services.select(
         F.lit("servizi").alias("table_name"),
         key_array("nome").alias("key_values"),
@@ -97,14 +99,13 @@ def counter_repairs(cat: Catalog) -> DataFrame:
     )
 
 
-def repaired_tables(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+def repaired_tables(cat: Catalog, replicas: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """servizi and deployments with every applicable counter rewritten; all else unchanged.
 
     The actual counts are joined back as aggregates (one row per service or deployment), so the
     tables keep their own rows, repeats and column order.
     """
-    rep = actual_replicas(cat)
-    servizi = cat["servizi"].join(rep, "nome", "left").withColumn("actual", F.coalesce("actual", F.lit(0).cast("long")))
+    servizi = cat["servizi"].join(replicas, "nome", "left").withColumn("actual", F.coalesce("actual", F.lit(0).cast("long")))
     servizi = servizi.select(
         *[
             F.when(_applicable(F.col("actual")), F.col("actual").cast("short")).otherwise(F.col(c)).alias(c)
@@ -113,8 +114,7 @@ def repaired_tables(cat: Catalog) -> tuple[DataFrame, DataFrame]:
             for c in cat["servizi"].columns
         ]
     )
-    cnt = actual_service_counts(cat)
-    deployments = cat["deployments"].join(cnt, ["nome", "ambiente"], "left").withColumn(
+    deployments = cat["deployments"].join(members, ["nome", "ambiente"], "left").withColumn(
         "actual", F.coalesce("actual", F.lit(0).cast("long"))
     )
     deployments = deployments.select(

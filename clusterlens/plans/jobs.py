@@ -28,7 +28,7 @@ from clusterlens.functions.columns import key_array, union_all
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
 from clusterlens.plans import publish
-from clusterlens.session import new_output_dir, work_root
+from clusterlens.session import materialize, new_output_dir, work_root
 from clusterlens.sources import csv, parquet, snapshot
 from clusterlens.sources.parquet import load_catalog
 from clusterlens.sources.snapshot import read_snapshot, read_snapshot_table, write_snapshot
@@ -241,11 +241,11 @@ def register_deployments(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_stored_counters(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root, ["servizi", "containers", "deployments", "servizi_deployed"])
-    servizi, deployments = reconcile.repaired_tables(cat)
-    change = changes.Change(
-        reconcile.counter_repairs(cat),
-        {"servizi": servizi, "deployments": deployments, "report": reconcile.counter_repairs(cat)},
-    )
+    # Counted once for the repaired tables and the report.
+    counts = materialize(reconcile.actual_replicas(cat), "replicas"), materialize(reconcile.actual_service_counts(cat), "members")
+    servizi, deployments = reconcile.repaired_tables(cat, *counts)
+    repairs = reconcile.counter_repairs(cat, *counts)
+    change = changes.Change(repairs, {"servizi": servizi, "deployments": deployments, "report": repairs})
     folder = _publish(spark, "repair_stored_counters", change)
     return read_snapshot_table(spark, folder, "report")
 
@@ -344,6 +344,11 @@ def export_reports(spark: SparkSession, cat, folder: str, params: dict | None =
     return out
 
 
+def export_root(spark: SparkSession) -> str:
+    """Where exports replace the last ones: `clusterlens.export.dir`, else the work folder."""
+    return spark.conf.get("clusterlens.export.dir", None) or f"{work_root(spark)}/clusterlens/exports"
+
+
 def export_reports_csv(spark: SparkSession, root: str) -> DataFrame:
     tables = [
         "servizi",
@@ -355,7 +360,7 @@ def export_reports_csv(spark: SparkSession, root: str) -> DataFrame:
         "containers",
         "nodi",
     ]
-    return export_reports(spark, load_catalog(spark, root, tables), new_output_dir(spark, "export_reports_csv"))
+    return export_reports(spark, load_catalog(spark, root, tables), export_root(spark))
 
 
 def _generated(spark: SparkSession, root: str, fn, tables: list[str], n: int | None) -> DataFrame:
@@ -523,3 +528,8 @@ def rollback_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def version_changes(spark: SparkSession, root: str) -> DataFrame:
     return lineage.version_changes(load_catalog(spark, root, ["deployments", "servizi_deployed"]))
+
+
+def excess_permissions(spark: SparkSession, root: str) -> DataFrame:
+    accesses = spark.read.parquet(parquet.table_path(root, "accesses"))
+    return paths.excess_permissions(load_catalog(spark, root, MOUNT_TABLES), accesses)

@@ -79,12 +79,23 @@ def test_csv_quotes_what_needs_quoting_and_reads_back(spark):
     path = csv.export_csv(df, folder, "report", single_file=True)
     text = open(glob.glob(f"{path}/*.csv")[0]).read()
     assert text.startswith("a,b,c,d\n")
-    assert '"a,b","say ""hi""", lead,' in text
+    assert '"a,b","say ""hi"""," lead",\n' in text
     back = csv.read_csv(spark, path, df.schema).collect()
     assert back[0] == ("a,b", 'say "hi"', " lead", None)
     assert back[1] == ("plain", "", "line\nbreak", "x")
     csv.export_csv(df.limit(1), folder, "report", single_file=True)
     assert csv.read_csv(spark, path, df.schema).count() == 1
+    csv.export_csv(df.limit(0), folder, "report")
+    assert [r.value for r in spark.read.text(path).collect()] == ["a,b,c,d"]
+
+
+def test_csv_in_many_files_has_a_header_in_each_and_keeps_the_order(spark):
+    df = spark.range(0, 100, 1, 5).select((100 - F.col("id")).alias("n"), F.concat(F.lit("x "), "id").alias("t")).orderBy("n")
+    path = csv.export_csv(df.repartitionByRange(4, "n").sortWithinPartitions("n"), tempfile.mkdtemp(prefix="run-"), "many")
+    parts = [open(p).read().splitlines() for p in sorted(glob.glob(f"{path}/*.csv"))]
+    assert len([p for p in parts if p]) == 4 and all(p[0] == "n,t" for p in parts if p)
+    assert [int(line.split(",")[0]) for p in parts for line in p[1:]] == list(range(1, 101))
+    assert csv.read_csv(spark, path, df.schema).count() == 100
 
 
 def test_jdbc_import_reads_every_row_in_parallel(spark, data_dir):
@@ -99,5 +110,12 @@ def test_jdbc_import_reads_every_row_in_parallel(spark, data_dir):
         assert imported[t].schema == TABLES[t].struct
         assert _multiset(imported[t]) == _multiset(cat[t])
         assert imported[t].rdd.getNumPartitions() >= 2
+    # The first key column of the mounts has three values only; reads still follow the row count.
+    cat = parquet.load_catalog(spark, root, ["montaggi"])
+    cat["montaggi"].write.option("createTableColumnTypes", jdbc.derby_column_types("montaggi")).jdbc(url, "montaggi", "overwrite", props)
+    rows = cat["montaggi"].count()
+    mounts = jdbc.load_jdbc(spark, url, ["montaggi"], properties=props, rows_per_read=rows // 20)["montaggi"]
+    sizes = mounts.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert _multiset(mounts) == _multiset(cat["montaggi"]) and 20 <= len(sizes) <= 40 and max(sizes) < rows / 8
     preds = jdbc.balanced_predicates("k", [("a", 10), ("b", 10), ("c", 10), ("d", 10)], 2)
     assert len(preds) == 3 and "IS NULL" in preds[-1]
