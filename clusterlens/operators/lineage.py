@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clusterlens.catalog import Catalog
 from clusterlens.functions.columns import left_join
@@ -242,6 +243,27 @@ def rollback_targets(cat: Catalog) -> DataFrame:
     )
 
 
+def live_releases(cat: Catalog) -> DataFrame:
+    """Per chain and environment the newest success, its services, and how many newer versions there are.
+
+    How many deployments lie deeper follows from the chain's counts per depth.
+    """
+    chain = ["root_nome", "root_ambiente"]
+    history = materialize(deployment_history(cat).where(F.col("root_nome").isNotNull()), "history")
+    outcomes = version_nodes(cat).where(F.col("esito") == "success").select(F.col("kn").alias("nome"), F.col("ka").alias("ambiente"))
+    succeeded = history.join(outcomes, list(DEPLOYMENT_KEY))
+    newest = succeeded.groupBy(*chain, "ambiente").agg(F.max("depth").alias("depth"))
+    deeper = Window.partitionBy(*chain).orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, -1)
+    depths = history.groupBy(*chain, "depth").agg(F.count("*").alias("n"))
+    depths = depths.select(*chain, "depth", F.coalesce(F.sum("n").over(deeper), F.lit(0)).alias("newer"))
+    live = succeeded.join(newest, [*chain, "ambiente", "depth"]).join(depths, [*chain, "depth"])
+    members = cat["servizi_deployed"].where("nome_servizio IS NOT NULL").groupBy(
+        F.col("nome_deployment").alias("nome"), F.col("ambiente_deployment").alias("ambiente")
+    ).agg(F.array_sort(F.collect_set("nome_servizio")).alias("services"))
+    services = F.coalesce("services", F.array().cast("array<string>")).alias("services")
+    return live.join(members, list(DEPLOYMENT_KEY), "left").select(*DEPLOYMENT_KEY, *chain, "newer", services)
+
+
 def version_changes(cat: Catalog) -> DataFrame:
     """Services that each deployment added and dropped against its previous version, and how many it kept."""
     members = cat["servizi_deployed"].where("nome_servizio IS NOT NULL").groupBy(
@@ -323,3 +345,15 @@ SELECT l.nome, l.ambiente, coalesce(list(s ORDER BY s) FILTER (WHERE before = 0)
        coalesce(list(s ORDER BY s) FILTER (WHERE now = 0), []) AS removed, count(*) FILTER (WHERE now = 1 AND before = 1) AS kept
 FROM l LEFT JOIN g ON g.nome = l.nome AND g.ambiente = l.ambiente GROUP BY 1, 2
 """
+
+LIVE_RELEASES_SQL = f"""
+WITH h AS ({DEPLOYMENT_HISTORY_SQL}),
+     s AS (SELECT h.* FROM h JOIN (SELECT DISTINCT nome, ambiente FROM deployments WHERE esito = 'success') d USING (nome, ambiente)
+           WHERE root_nome IS NOT NULL),
+     l AS (SELECT *, max(depth) OVER (PARTITION BY root_nome, root_ambiente, ambiente) AS top FROM s)
+SELECT l.nome, l.ambiente, l.root_nome, l.root_ambiente,
+       (SELECT count(*) FROM h WHERE h.root_nome = l.root_nome AND h.root_ambiente = l.root_ambiente AND h.depth > l.depth) AS newer,
+       coalesce((SELECT list(DISTINCT nome_servizio ORDER BY nome_servizio) FROM servizi_deployed
+                 WHERE nome_deployment = l.nome AND ambiente_deployment = l.ambiente), []) AS services
+FROM l WHERE depth = top
+"""

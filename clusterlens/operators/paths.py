@@ -112,6 +112,27 @@ def excess_permissions(cat: Catalog, accesses: DataFrame) -> DataFrame:
     )
 
 
+def volume_last_use(cat: Catalog, accesses: DataFrame) -> DataFrame:
+    """Every volume with the number of accesses that used it, the last of them, and the last write.
+
+    An access is served by all mounts at its container's deepest mount point above the path, and uses
+    those of their volumes whose mount grants the mode. Mounts of missing volumes still hide outer ones.
+    """
+    point = [*CONTAINER_KEY, "_point"]
+    mounts = cat["montaggi"].withColumn("_point", normalized_dir("path_montaggio"))
+    grants = mounts.groupBy(*point, "tipo_volume", "nome_volume").agg(F.array_join(F.collect_set("permessi"), "").alias("grants"))
+    acc = accesses.select("access_id", *CONTAINER_KEY, "mode", "accessed_at", F.explode(_prefixes(normalized_dir("path"))).alias("_point"))
+    covered = acc.join(mounts.select(*point).distinct(), point)
+    deepest = covered.groupBy("access_id", *CONTAINER_KEY, "mode", "accessed_at").agg(F.max(F.struct(F.length("_point"), "_point"))["_point"].alias("_point"))
+    used = deepest.where(F.col("mode").isin("r", "w", "x")).join(grants, point).where(F.contains("grants", "mode"))
+    use = used.groupBy("tipo_volume", F.col("nome_volume").alias("nome")).agg(
+        F.count("*").alias("accesses"), F.max("accessed_at").alias("last_used"), F.max(F.when(F.col("mode") == "w", F.col("accessed_at"))).alias("last_written")
+    )
+    return volumes_by_kind(cat).join(use, ["tipo_volume", "nome"], "left").select(
+        "tipo_volume", "nome", "dimensione", F.coalesce("accesses", F.lit(0)).alias("accesses"), "last_used", "last_written"
+    )
+
+
 def mount_path_conflicts(cat: Catalog) -> DataFrame:
     """Mount points of one container that make path resolution ambiguous or surprising.
 

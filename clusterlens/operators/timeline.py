@@ -95,6 +95,41 @@ def service_availability(cat: Catalog, slice_seconds: int = SLICE_SECONDS) -> Da
     return cat["servizi"].select(F.col("nome").alias("nome_servizio")).join(levels, "nome_servizio").withColumnRenamed("nome_servizio", "nome")
 
 
+def node_file_traffic(cat: Catalog, accesses: DataFrame) -> DataFrame:
+    """File accesses per host and day, each on the host where its container was at that moment.
+
+    Accesses and events are put in one order per container and day, where each access takes the event
+    before it. The last event of earlier days comes from a table with one row per container and day, so a
+    busy container is spread over its days. What remains is counted before the containers table is asked
+    for the hosts of containers without an earlier event.
+    """
+    micros_a_day = 86_400_000_000
+    day = lambda c: F.expr(f"cast(floor(unix_micros({c}) / {micros_a_day}) as int)")
+    events = ordered_events(cat["container_changes"]).select(
+        *KEY, F.col("changed_at").alias("t"), F.struct("hostname_nodo").alias("event"), F.lit(None).cast("string").alias("mode"), F.lit(0).alias("access")
+    )
+    asked = accesses.select(
+        F.col("container_nome").alias("nome"), F.col("container_nome_servizio").alias("nome_servizio"), F.col("accessed_at").alias("t"),
+        F.lit(None).cast("struct<hostname_nodo:string>").alias("event"), "mode", F.lit(1).alias("access"),
+    )
+    line = events.unionByName(asked).withColumn("day", day("t"))
+    days = line.groupBy(*KEY, "day").agg(F.max(F.when(F.col("access") == 0, F.struct("t", "event"))).alias("last"))
+    earlier = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*KEY, "day", F.last("last", ignorenulls=True).over(earlier)["event"].alias("before"))
+    within = Window.partitionBy(*KEY, "day").orderBy("t", "access").rowsBetween(Window.unboundedPreceding, 0)
+    placed = line.join(days, [*KEY, "day"]).withColumn("event", F.coalesce(F.last("event", ignorenulls=True).over(within), "before"))
+    counts = placed.where("access = 1").groupBy(*KEY, "day", "event").agg(
+        F.count("*").alias("accesses"), F.count_if(F.col("mode") == "w").alias("writes")
+    )
+    hosts = cat["containers"].groupBy(*KEY).agg(F.min("hostname_nodo").alias("host"), F.max("hostname_nodo").alias("_last")).where("host = _last")
+    host = F.when(F.col("event").isNull(), F.col("host")).otherwise(F.col("event.hostname_nodo"))
+    return (
+        counts.join(hosts.drop("_last"), KEY, "left")
+        .groupBy(host.alias("hostname_nodo"), F.date_from_unix_date("day").alias("day"))
+        .agg(F.sum("accesses").alias("accesses"), F.sum("writes").alias("writes"), F.countDistinct(*KEY).alias("containers"))
+    )
+
+
 CONTAINER_HISTORY_SQL = """
 WITH e AS (
   SELECT nome, nome_servizio, changed_at, lower(trim(op)) AS op, stato, hostname_nodo,

@@ -22,6 +22,7 @@ from clusterlens.operators import (
     placement,
     reconcile,
     reports,
+    sharing,
     timeline,
 )
 from clusterlens.functions.columns import key_array, union_all
@@ -530,6 +531,30 @@ def version_changes(spark: SparkSession, root: str) -> DataFrame:
     return lineage.version_changes(load_catalog(spark, root, ["deployments", "servizi_deployed"]))
 
 
+def _accesses(spark: SparkSession, root: str) -> DataFrame:
+    """The log of container file accesses."""
+    return spark.read.parquet(parquet.table_path(root, "accesses"))
+
+
 def excess_permissions(spark: SparkSession, root: str) -> DataFrame:
-    accesses = spark.read.parquet(parquet.table_path(root, "accesses"))
-    return paths.excess_permissions(load_catalog(spark, root, MOUNT_TABLES), accesses)
+    return paths.excess_permissions(load_catalog(spark, root, MOUNT_TABLES), _accesses(spark, root))
+
+
+def volume_last_use(spark: SparkSession, root: str) -> DataFrame:
+    return paths.volume_last_use(load_catalog(spark, root, MOUNT_TABLES), _accesses(spark, root))
+
+
+def node_file_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.node_file_traffic(load_catalog(spark, root, ["containers", "container_changes"]), _accesses(spark, root))
+
+
+def live_releases(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.live_releases(load_catalog(spark, root, ["deployments", "servizi_deployed"]))
+
+
+def backup_groups(spark: SparkSession, root: str) -> DataFrame:
+    return sharing.backup_groups(load_catalog(spark, root, MOUNT_TABLES))
+
+
+def compromise_reach(spark: SparkSession, root: str, services: list[str] | None = None) -> DataFrame:
+    return sharing.compromise_reach(load_catalog(spark, root, ["montaggi"]), services)
