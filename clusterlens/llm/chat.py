@@ -12,7 +12,7 @@ The loss mask covers the texts of assistant turns. It is a prefix sum over marks
 <|text|> of such a turn, -1 at its <|end|>.
 
 Defined cases: null roles and texts count as empty; turns of equal number are ordered by role and
-text, those without a number come first; repeated rows are repeated turns; extra columns are ignored;
+the digest of their text, those without a number come first; repeated rows are repeated turns; extra columns are ignored;
 rows without a conversation id belong together; an empty table gives an empty result.
 """
 
@@ -34,6 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MARKS = ("<|turn|>", "<|text|>", "<|end|>")
 # Strings that steer this template or other common ones.
 CONTROL = (*MARKS, "<|endoftext|>", "<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+PIECE = 50_000
 JOINER = "⁠"
 _ESCAPE = re.compile("|".join(f"{re.escape(c[0])}(?={JOINER}*{re.escape(c[1:])})" for c in CONTROL))
 _UNESCAPE = re.compile("|".join(f"{re.escape(c[0])}{JOINER}(?={JOINER}*{re.escape(c[1:])})" for c in CONTROL))
@@ -57,7 +58,9 @@ class Template:
         self.turn, self.text, self.end = range(first, first + len(MARKS))
 
     def encode(self, role: str, text: str) -> np.ndarray:
-        plain = self.encoding.encode_ordinary
+        # The tokenizer cannot take very long runs of blanks; pieces decode to the same text.
+        whole = self.encoding.encode_ordinary
+        plain = lambda text: [i for at in range(0, len(text), PIECE) for i in whole(text[at : at + PIECE])]
         return np.array([self.turn, *plain(escape(role)), self.text, *plain(escape(text)), self.end], dtype=np.int32)
 
     def loss_mask(self, ids: np.ndarray, learned: bool) -> np.ndarray:

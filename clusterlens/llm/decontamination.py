@@ -8,8 +8,8 @@ and checks the other terms only at these alignments. Texts are neither read agai
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 
 Defined cases: null and empty texts have no words; repeated test items and items without words are
-allowed, items without an id are left out; keys of documents must be unique; an empty table on
-either side gives no matches.
+allowed; items without an id count as hits but cannot be named; documents without a key or under one
+key are judged each by itself; an empty table on either side gives no matches.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SHARD_WORDS = 500_000
 #: Test items are sent to the shards in blocks of about this many words.
 BLOCK_WORDS = 2_000_000
 
-SHARD = "docs array<long>, begins array<int>, sizes array<int>, terms array<string>, counts array<int>, positions array<int>"
+SHARD = "docs array<long>, keys array<long>, begins array<int>, sizes array<int>, terms array<string>, counts array<int>, positions array<int>"
 
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -40,7 +40,7 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
-def _shard(docs: list[int], texts: list[list[bytes]], wanted: dict[bytes, int] | None) -> pa.RecordBatch:
+def _shard(docs: list[int], keys: list[int | None], texts: list[list[bytes]], wanted: dict[bytes, int] | None) -> pa.RecordBatch:
     """One index row: postings grouped by term, positions counted through all texts of the shard.
 
     One position is left free behind each text, so that no phrase runs into the next one.
@@ -59,16 +59,20 @@ def _shard(docs: list[int], texts: list[list[bytes]], wanted: dict[bytes, int] |
     kept = kept[np.argsort(ids[kept], kind="stable")]
     found, counts = np.unique(ids[kept], return_counts=True)
     names = list(known)
-    row = docs, begins, sizes, [names[i].decode("utf-8", "replace") for i in found], counts, at[kept]
-    kinds = pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32()
-    columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x).cast(kind)) for x, kind in zip(row, kinds)]
-    return pa.RecordBatch.from_arrays(columns, names=["docs", "begins", "sizes", "terms", "counts", "positions"])
+    row = docs, keys, begins, sizes, [names[i].decode("utf-8", "replace") for i in found], counts, at[kept]
+    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32()
+    columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, kind if x is keys else None).cast(kind)) for x, kind in zip(row, kinds)]
+    return pa.RecordBatch.from_arrays(columns, names=["docs", "keys", "begins", "sizes", "terms", "counts", "positions"])
 
 
-def build_index(docs: DataFrame, terms: DataFrame | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def build_index(
+    docs: DataFrame, terms: DataFrame | None = None, key: str = "doc_id", text: str = "text", numbered: bool = False
+) -> DataFrame:
     """The shards of an index over all texts, with the postings of all terms or of those in `terms`.
 
-    A vocabulary beyond BLOCK_WORDS is not sent out; the index then simply holds all terms.
+    A vocabulary beyond BLOCK_WORDS is not sent out; the index then simply holds all terms. With `numbered`,
+    texts are known by a number of their own instead of their key, which stays beside it in `keys`; write such
+    an index before searching it, so that the numbers stay.
     """
     sent = None
     if terms is not None:
@@ -78,26 +82,29 @@ def build_index(docs: DataFrame, terms: DataFrame | None = None, key: str = "doc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = sent.value if sent else None
-        keys, texts, size = [], [], 0
+        docs, keys, texts, size = [], [], [], 0
         for batch in batches:
-            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys.append(doc)
+            for doc, own, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                docs.append(doc)
+                keys.append(own)
                 texts.append(words(body.as_py()))
                 size += len(texts[-1])
                 if size >= SHARD_WORDS or len(keys) >= SHARD_WORDS:
-                    yield _shard(keys, texts, wanted)
-                    keys, texts, size = [], [], 0
+                    yield _shard(docs, keys, texts, wanted)
+                    docs, keys, texts, size = [], [], [], 0
         if keys:
-            yield _shard(keys, texts, wanted)
+            yield _shard(docs, keys, texts, wanted)
 
-    return docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(run, SHARD)
+    own = F.col(key).cast("long")
+    doc = F.monotonically_increasing_id() if numbered else own
+    return docs.select(doc.alias("doc"), own.alias("key"), F.col(text).alias("text")).mapInArrow(run, SHARD)
 
 
-def item_terms(items: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
+def item_terms(items: DataFrame, text: str = "text") -> DataFrame:
     """(item, length, place, term) for every word; items with the same words share one `item`."""
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parts = F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-    distinct = items.filter(F.col(key).isNotNull()).select(parts.alias("words")).distinct().filter(F.size("words") > 0)
+    distinct = items.select(parts.alias("words")).distinct().filter(F.size("words") > 0)
     return distinct.select(F.sha2(F.array_join("words", " "), 256).alias("item"), F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
 
 
@@ -206,7 +213,7 @@ def _search_block(index: DataFrame, items: _Items, match) -> DataFrame:
         items = sent.value
         for batch in batches if items.names else ():
             for i in range(len(batch)):
-                docs, begins, sizes, terms, counts, positions = (c[i].values for c in batch.columns)
+                docs, _, begins, sizes, terms, counts, positions = (c[i].values for c in batch.columns)
                 begins, counts, positions = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (begins, counts, positions))
                 end = int(begins[-1] + sizes[-1].as_py())
                 item, first, last = match(items, terms.to_pylist(), counts, positions, begins, end)
@@ -235,7 +242,7 @@ def proximity_matches(index: DataFrame, terms: DataFrame, reach: int = 20) -> Da
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its words, those inside matches of test items, and the sorted ids of these items."""
     terms = materialize(item_terms(items), "item-terms")
-    index = materialize(build_index(docs, terms, key, text), "index")
+    index = materialize(build_index(docs, terms, key, text, numbered=True), "index")
     found = materialize(phrase_matches(index, terms, window), "matches")
     hit = (
         found.select("doc", F.explode(F.sequence("first", "last")).alias("at")).distinct()
@@ -245,10 +252,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key:
         found.select("doc", "item").distinct().join(item_names(items), "item")
         .groupBy("doc").agg(F.sort_array(F.collect_set("name")).alias("items"))
     )
-    sizes = index.select(F.inline(F.arrays_zip("docs", "sizes"))).select(F.col("docs").alias("doc"), F.col("sizes").cast("long").alias("n_words"))
-    return sizes.join(hit.join(names, "doc"), "doc", "left").select(
-        F.col("doc").alias(key),
-        "n_words",
+    sizes = index.select(F.inline(F.arrays_zip("docs", "keys", "sizes"))).toDF("doc", "key", "n_words")
+    return sizes.join(hit.join(names, "doc", "left"), "doc", "left").select(
+        F.col("key").alias(key),
+        F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

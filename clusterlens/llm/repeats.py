@@ -16,8 +16,9 @@ passages, does the first of each go on to the next step.
 All comparisons group by hashes, with partial aggregation, so a passage found in a third of all
 documents is no heavier than any other. Strings are told apart by hashes of 128 bits.
 
-Defined cases: a null text counts as empty; matches never cross texts; keys must be unique and give
-the order; extra columns are ignored; an empty table gives an empty result.
+Defined cases: a null text counts as empty; matches never cross texts; texts are taken in the order of
+their keys, those under one key in the order of their bytes, those without a key last; extra columns are
+ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -164,10 +165,20 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     return repeated
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """(doc, key, text) with a distinct number `doc` in the order of the keys: the key itself where that will do."""
+    odd = docs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1 or key is null")
+    if odd.isEmpty():
+        return docs.withColumn("doc", F.col("key"))
+    order = [F.col("key").asc_nulls_last(), F.col("text")]
+    placed = docs.orderBy(*order).withColumn("doc", F.monotonically_increasing_id())
+    return settle(placed, "numbered-texts")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept): what is left of each text, as bytes."""
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    runs = repeated_starts(texts).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    texts = _in_order(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")))
+    runs = repeated_starts(texts.select("doc", "text")).groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,10 +197,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     spans = int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
                     out.append((len(data), int(removed.sum()), spans, data[~removed].tobytes()))
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(runs.hint("shuffle_hash"), "doc", "left").select("doc", "text", "runs")
-    return joined.mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc", key)
+    joined = texts.join(runs.hint("shuffle_hash"), "doc", "left").select("key", "text", "runs")
+    return joined.mapInArrow(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

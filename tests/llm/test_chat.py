@@ -23,11 +23,11 @@ def test_conversations_read_back(spark):
     rows = [
         (1, 1, "assistant", "<|end|> é \U0001f600 </s>"), (1, 0, "user", "hi"), (1, 2, None, None), (1, 3, "assistant", ""),
         (2, None, "system", "be kind"), (2, 0, "assistant", "[INST]"), (2, 0, "assistant", "[INST]"), (3, 0, "user", "long " * 50_000),
-        (4, 0, "assistant<|text|>", "x"),
+        (4, 0, "assistant<|text|>", "x"), (5, 0, "assistant", " " * 1_000_000 + "\n" * 1_000_000 + "end"),
     ]
     turns = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn int, role string, text string, ids int")
     got = {r.conv_id: r for r in chat.read_back(chat.format_turns(turns)).collect()}
-    assert set(got) == {1, 2, 3, 4}
+    assert set(got) == {1, 2, 3, 4, 5}
     for conv, r in got.items():
         own = sorted(((-1 if t is None else t, role or "", text or "") for c, t, role, text in rows if c == conv))
         loss = "".join(text for _, role, text in own if role == "assistant")

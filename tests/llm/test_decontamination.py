@@ -60,3 +60,11 @@ def test_terms_near_each_other(spark):
     items = decon.item_terms(spark.createDataFrame([(1, "Red blue")], "item_id long, text string"))
     found = decon.proximity_matches(decon.build_index(docs), items, reach=4)
     assert {r.doc for r in found.collect()} == {1, 2}
+
+
+def test_rows_without_an_id_or_under_one_id_are_judged_by_themselves(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(None, f"x {passage}"), (None, "clean"), (7, passage), (7, "clean"), (8, "short item")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), (None, "short item"), (3, "short item")], "item_id long, text string")
+    rows = decon.contamination(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in rows) == [(0, 1, 0, []), (0, 11, 10, []), (7, 1, 0, []), (7, 10, 10, []), (8, 2, 2, ["3"])]

@@ -37,3 +37,14 @@ def test_removed_bytes_match_a_direct_search(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(table).collect()}
     assert got == direct(docs)
     assert repeats.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_texts_without_a_key_or_under_one_key(spark):
+    a, b = "".join(chr(97 + i * i % 26) + str(i) for i in range(60)), "".join(chr(65 + i * 7 % 26) + str(i * i) for i in range(60))
+    docs = [(None, f"{a} tail"), (2, f"{b} longer"), (2, a), (1, None), (None, None), (3, b)]
+    got = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    # In order: 1, both texts under 2 by their bytes, 3, and those without a key.
+    expected = direct(dict(enumerate(["", *sorted([f"{b} longer", a]), b, "", f"{a} tail"])))
+    rows = lambda values: sorted((n, removed, spans, bytes(kept)) for n, removed, spans, kept in values)
+    assert rows((r.n_bytes, r.n_removed, r.n_spans, r.kept) for r in got) == rows(expected.values())
+    assert sorted(r.doc_id or 0 for r in got) == [0, 0, 1, 2, 2, 3]
