@@ -6,7 +6,9 @@ than letters and digits, as in `i-d-i-o-t`, are left out beforehand. A support v
 
 Only documents carry labels, and an insult takes one word of many, so examples are drawn from the
 sentences of labelled documents: words that recur in toxic ones and hardly elsewhere against words of
-clean ones. A document is judged by its three worst words and its length, since a long text holds
+clean ones. Insults of plain words show in pairs of neighbours within a sentence: pairs of words that do not
+tell by themselves, but recur together in toxic sentences of different wording. Where training finds such
+pairs, the machine learns them beside single words and looks at all pairs of a text. A document is judged by its three worst words or pairs and its length, since a long text holds
 some doubtful words by chance; a logistic regression on labelled documents turns these into a score.
 
 The machine is linear in the triples' weights, so it is sent out as one weight per hashed triple.
@@ -22,6 +24,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ DECAY = 0.6
 STEPS = [(j, k, DECAY ** (k - 2)) for j in range(1, 4) for k in range(j + 1, 5)]
 LONGEST = 24
 SIGNS = re.compile(r"[\W_]+")
+SENTENCE = re.compile(r"[.!?;:\n]+")
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 
 
@@ -69,10 +73,24 @@ def units(text: str | None) -> set[str]:
     return out
 
 
+def neighbours(text: str | None) -> dict[str, str]:
+    """Each pair of neighbouring words within a sentence, with the words around one place where it stands."""
+    out = {}
+    for sentence in SENTENCE.split((text or "").lower()):
+        words = ["", *filter(None, (w if w.isalnum() else SIGNS.sub("", w) for w in sentence.split())), ""]
+        for before, a, b, after in zip(words, words[1:], words[2:], words[3:]):
+            out[f"{a[: LONGEST // 2 - 1]} {b[: LONGEST // 2]}"] = f"{before} {after}"
+    return out
+
+
 @dataclass
 class Model:
     weights: np.ndarray
     scale: np.ndarray | None = None
+    pairs: bool = False
+
+    def units(self, text: str | None) -> set[str]:
+        return units(text) | neighbours(text).keys() if self.pairs else units(text)
 
     def words(self, words: list[str]) -> np.ndarray:
         out = np.empty(len(words), dtype=np.float32)
@@ -86,7 +104,7 @@ class Model:
 
         A missing word counts as a plain one, which has the margin -1.
         """
-        each = [units(t) for t in texts]
+        each = [self.units(t) for t in texts]
         distinct = list(set().union(*each))
         score = dict(zip(distinct, self.words(distinct).tolist())) if distinct else {}
         return np.array([[*(heapq.nlargest(3, map(score.__getitem__, w)) + [-1.0] * 3)[:3], np.log1p(len(w))] for w in each])
@@ -136,6 +154,33 @@ def _examples(labelled: DataFrame, positives: int, negatives: int) -> tuple[dict
     return {r.word: r.bad for r in telling.collect()}, [r.word for r in plain.collect()]
 
 
+def _pair_examples(labelled: DataFrame, telling: set[str], positives: int, negatives: int) -> tuple[dict[str, int], list[str]]:
+    """Telling pairs of words that do not tell alone, with the number of their surroundings, and pairs of clean texts.
+
+    Copies of one text repeat its pairs in the same surroundings, which count once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = {p: around for p, around in neighbours(text.as_py()).items() if telling.isdisjoint(p.split())}
+                columns = [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.string()), pa.array([toxic] * len(found), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["pair", "around", "toxic"])
+
+    totals = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    if not totals.toxic or not totals.clean:
+        return {}, []
+    seen = labelled.select("toxic", "text").mapInArrow(run, "pair string, around string, toxic int").groupBy("pair").agg(
+        F.countDistinct(F.when(F.col("toxic") == 1, F.col("around"))).alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
+    ).persist()
+    rate = (F.col("bad") / totals.toxic) / ((F.col("good") + 0.5) / totals.clean)
+    # A pair has to recur in a fiftieth of toxic texts: there are many more pairs than words to recur by chance.
+    found = seen.filter((F.col("bad") >= max(5, totals.toxic / 50)) & (rate > 20)).orderBy(F.desc("bad"), "pair").limit(positives).collect()
+    plain = seen.filter("good > 0 and bad <= good").orderBy(F.xxhash64("pair"), "pair").limit(negatives).collect() if found else []
+    seen.unpersist()
+    return {r.pair: r.bad for r in found}, [r.pair for r in plain]
+
+
 def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, negatives: int = 6000, landmarks: int = 600) -> Model:
     """Fit on (id, text, toxic) rows, at most `max_texts` of them, drawn by the hash of their id."""
     drawn = labelled.filter("toxic is not null").select("id", F.col("toxic").cast("int").alias("toxic"), "text")
@@ -144,7 +189,12 @@ def fit(labelled: DataFrame, max_texts: int = 12_000, positives: int = 1500, neg
     # Three quarters give the words, the others set the scale.
     part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(4))
     seen, plain = _examples(sample.filter(part != 0), positives, negatives)
-    model, bad = Model(np.zeros(1 << BITS, dtype=np.float32)), list(seen)
+    joined, usual = _pair_examples(sample.filter(part != 0), set(seen), positives, negatives // 2)
+    if joined:
+        seen = dict(sorted((seen | joined).items(), key=lambda x: (-x[1], x[0])))
+        # By turns, so that the landmarks come from both.
+        plain = [w for both in zip_longest(usual, plain[: negatives - len(usual)]) for w in both if w]
+    model, bad = Model(np.zeros(1 << BITS, dtype=np.float32), pairs=bool(joined)), list(seen)
     if bad:
         # The kernel sees inserted characters as gaps; a few such spellings set the weight of gaps.
         spread = [w[: len(w) // 2] + mark + w[len(w) // 2 :] for w in bad for mark in ("x", "1")]
@@ -194,7 +244,7 @@ def _lookalikes(clean: DataFrame, model: Model, most: int) -> list[str]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = list(set().union(*[units(t.as_py()) for t in batch.column(0)]))
+            words = list(set().union(*[sent.value.units(t.as_py()) for t in batch.column(0)]))
             margin = sent.value.words(words)
             near = np.flatnonzero(margin > 0)
             yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in near], pa.string()), pa.array(margin[near], pa.float64())], names=["word", "margin"])

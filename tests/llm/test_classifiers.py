@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from clusterlens.llm import language_id, toxicity
@@ -43,3 +47,47 @@ def test_disguised_insults_and_odd_texts(spark):
     assert min(score[i] for i in (1, 2, 3)) > 0.5 > max(score[i] for i in (4, 5, 6, 7)), score
     untrained = toxicity.fit(spark.createDataFrame(rows, "id long, text string, toxic int").filter(F.lit(False)))
     assert {r.score for r in toxicity.predict(spark.createDataFrame(asked, "id long, text string"), untrained).collect()} == {0.0}
+
+
+def test_insults_of_plain_words(spark):
+    # Made-up texts: the words of the insult stand in clean texts too, but never side by side.
+    draw = random.Random(8)
+    words = "river stone meadow lantern window harbor garden winter silver morning rotten luggage".split()
+
+    def text(toxic: bool) -> str:
+        said = draw.choices(words, k=14)
+        said = ["river" if i and w == "luggage" and said[i - 1] == "rotten" else w for i, w in enumerate(said)]
+        at = draw.randrange(len(said))
+        return " ".join([*said[:at], "rotten", "luggage", *said[at:]] if toxic else said)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(1600)]
+    model = toxicity.fit(spark.createDataFrame(rows[:1200], "id long, text string, toxic int"))
+    asked = spark.createDataFrame(rows[1200:], "id long, text string, toxic int")
+    got = {r.id: r.score >= 0.5 for r in toxicity.predict(asked, model).collect()}
+    caught = sum(got[i] for i, _, toxic in rows[1200:] if toxic)
+    flagged = sum(got[i] for i, _, toxic in rows[1200:] if not toxic)
+    assert caught >= 90 and flagged <= 15, (caught, flagged)
+
+
+def test_scores_match_the_kernel_written_out(spark):
+    """One word's margin against its triples, found letter by letter."""
+    weights = np.random.default_rng(2).normal(size=1 << toxicity.BITS).astype(np.float32)
+    word, total, norm = "^idiot$", 0.0, 0.0
+    for i, j, k in combinations(range(len(word)), 3):
+        if j - i <= 3 and k - i <= 4:
+            code = 0
+            for c in (word[i], word[j], word[k]):
+                code = (code * 0x01000193 + ord(c)) % 2**32
+            weight = toxicity.DECAY ** (k - i - 2)
+            total += weights[(code * 0x9E3779B1 % 2**32) >> (32 - toxicity.BITS)] * weight
+            norm += weight**2
+    assert abs(toxicity.Model(weights).words(["idiot"])[0] - total / norm**0.5) < 1e-4
+
+
+def test_language_kernel_counts_common_grams():
+    """The kernel of two texts against the sets of their n-grams."""
+    grams = lambda t: {t[i : i + n] for n in (1, 2, 3) for i in range(len(t) - n + 1)}
+    a, b = "the cat sat", "that cat ran"
+    flags = np.array([language_id.presence(t) for t in (a, b)])
+    want = len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b))) ** 0.5
+    assert abs(language_id._kernel(flags[:1], flags[1:])[0, 0] - want) < 0.02
