@@ -42,9 +42,11 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 els
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences and documents; an empty term stands for the group itself."""
 
-    def rows(seen: dict) -> pa.RecordBatch:
-        flat = [(*group, t.decode(), n, docs[t]) for group, (counts, docs) in seen.items() for t, n in counts.items()]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*flat)], names=[*GROUP, "term", "n", "docs"])
+    def rows(seen: dict) -> Iterator[pa.RecordBatch]:
+        for group, (counts, held) in seen.items():
+            terms = pa.array(list(counts), pa.binary()).cast(pa.string())
+            numbers = [pa.array(list(n), pa.int64()) for n in (counts.values(), map(held.__getitem__, counts))]
+            yield pa.RecordBatch.from_arrays([*(pa.array([g] * len(terms)) for g in group), terms, *numbers], names=[*GROUP, "term", "n", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, new = defaultdict(lambda: (Counter({b"": 0}), Counter({b"": 0}))), 0
@@ -57,11 +59,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 held.update(set(words))
                 new += len(counts) - before
                 if new > COUNTED:
-                    yield rows(seen)
+                    yield from rows(seen)
                     seen.clear()
                     new = 0
-        if seen:
-            yield rows(seen)
+        yield from rows(seen)
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")])
     found = texts.mapInArrow(run, "lang string, source string, term string, n long, docs long")
