@@ -28,7 +28,7 @@ from clusterlens.operators import (
 from clusterlens.functions.columns import key_array, union_all
 from clusterlens.schema import INVENTORY
 from clusterlens.plans import audit_inventory as audit_plan
-from clusterlens.plans import publish
+from clusterlens.plans import daily, publish
 from clusterlens.session import materialize, new_output_dir, work_root
 from clusterlens.sources import csv, parquet, snapshot
 from clusterlens.sources.parquet import load_catalog
@@ -558,3 +558,9 @@ def backup_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def compromise_reach(spark: SparkSession, root: str, services: list[str] | None = None) -> DataFrame:
     return sharing.compromise_reach(load_catalog(spark, root, ["montaggi"]), services)
+
+
+def daily_container_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """What each day of the change feed changed; a `store` named again goes on after its last day."""
+    cat = load_catalog(spark, root, ["containers", "container_changes"])
+    return daily.add_days(cat, store or new_output_dir(spark, "daily_container_snapshots"))
