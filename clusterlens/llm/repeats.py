@@ -13,8 +13,9 @@ In each step, a run whose common part occurs nowhere else is done with, and one
 is repeated as a whole. Only where one common part stands in different runs, at the edges of repeated
 passages, does the first of each go on to the next step.
 
-All comparisons group by hashes, with partial aggregation, so a passage found in a third of all
-documents is no heavier than any other. Strings are told apart by hashes of 128 bits.
+All comparisons group by hashes, with partial aggregation, and the runs of frequent parts are dealt over
+several tasks where they are joined, so a passage found in a third of all documents is no heavier than
+any other. Strings are told apart by hashes of 128 bits.
 
 Defined cases: a null text counts as empty; matches never cross texts; texts are taken in the order of
 their keys, those under one key in the order of their bytes, those without a key last; extra columns are
@@ -30,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterlens.llm.hot_keys import even_join, frequent_keys
 from clusterlens.llm.storage import discard, settle
 
 LENGTH = 100
@@ -140,16 +142,19 @@ def _runs(texts: DataFrame, cut: Callable[..., tuple[np.ndarray, ...]]) -> DataF
 
 def _compare(runs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """The runs equal to an earlier one, and the first of those that differ but have a part in common."""
-    shared = runs.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1").select("part")
-    found = settle(runs.join(shared, "part"), f"{label}-shared")
+    shared = settle(runs.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1"), f"{label}-parts")
+    frequent = frequent_keys(shared, ["part"])
+    found = settle(even_join(runs, shared.select("part"), ["part"], frequent), f"{label}-shared")
     first = settle(
         found.groupBy("part", "whole").agg(F.min(F.struct("doc", "start", "size", "at")).alias("first"), F.count("*").alias("n")),
         f"{label}-first",
     )
     again = first.filter("n > 1").select("part", "whole", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
-    later = found.join(again, ["part", "whole"]).filter("doc != first_doc or start != first_start").select("doc", "start", "size")
+    often = frequent_keys(first, ["part", "whole"])
+    later = even_join(found, again, ["part", "whole"], often).filter("doc != first_doc or start != first_start").select("doc", "start", "size")
     later = settle(later, f"{label}-later")
     discard(found)
+    discard(shared)
     differing = first.groupBy("part").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("part")
     return later, first.join(differing, "part").select("first.*")
 
