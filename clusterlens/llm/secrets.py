@@ -21,9 +21,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.session import new_output_dir
+from clusterlens.session import materialize, new_output_dir
 
 FINDINGS = "array<struct<rule:string,start:int,end:int>>"
+#: The list of up to this many blobs to be scanned, about 200 bytes each, is sent to the texts instead of moving these.
+SENT_BLOBS = 20_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,8 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Bring the ledger up to date with `docs` and return (key, blob, findings) for every row.
 
-    `key` identifies a version of a text. Only the texts to be scanned are moved, one row per blob.
+    `key` identifies a version of a text. Where few blobs are new, as in a repeated scan, texts are
+    scanned where they are; otherwise they are brought together with the list of new ones first.
     """
     spark = docs.sparkSession
     tags = F.array(*[F.lit(rule.tag) for rule in rules])
@@ -107,7 +110,7 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str
         schema = pa.struct([("rule", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         read: set[str] = set()
         for batch in batches:
-            # Copies under one key, as those without a key are, come to the same task, which reads the first.
+            # Of copies under one key, as those without a key are, a task reads only the first.
             blobs = batch.column("blob").to_pylist()
             first = [i for i, blob in enumerate(blobs) if not (blob in read or read.add(blob))]
             batch = batch.take(pa.array(first, pa.int64()))
@@ -119,10 +122,13 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, key: str
 
     texts = docs.select(F.col(key).alias("key"), F.sha2(body, 256).alias("blob"), body.alias("body"))
     # The blob is part of the join, so that a key on two different texts still scans the right one.
-    unseen = unseen.select(F.col("key").alias("_key"), F.col("blob").alias("_blob"), "missing")
+    unseen = materialize(unseen.select(F.col("key").alias("_key"), F.col("blob").alias("_blob"), "missing"), "unseen-blobs")
+    n_unseen = unseen.count()
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("blob") == F.col("_blob"))
-    todo = texts.join(unseen.hint("shuffle_hash"), same).select("blob", "body", "missing")
-    todo.mapInArrow(run, f"blob string, rules array<string>, findings {FINDINGS}").write.mode("append").parquet(ledger)
+    todo = texts.join(unseen.hint("broadcast" if n_unseen <= SENT_BLOBS else "shuffle_hash"), same).select("blob", "body", "missing")
+    if n_unseen:
+        done = todo.mapInArrow(run, f"blob string, rules array<string>, findings {FINDINGS}")
+        done.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
 
     names = [rule.name for rule in rules]
     current = read_ledger(spark, ledger).filter(F.size("findings") > 0).select("blob", F.explode("rules").alias("tag"), "findings")

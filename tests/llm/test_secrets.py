@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
+import pytest
+
 from clusterlens.llm import secrets
 
 KEY = "AKIA" + "A1B2C3D4E5F6G7H8"
@@ -46,7 +48,9 @@ def test_findings_match_a_direct_search_for_every_copy(spark, tmp_path):
     assert secrets.scan(docs.limit(0), ledger).count() == 0
 
 
-def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("sent", [0, 100])
+def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path, monkeypatch, sent):
+    monkeypatch.setattr(secrets, "SENT_BLOBS", sent)
     ledger = str(tmp_path / "ledger")
     docs = spark.createDataFrame([(1, "token=abcdef"), (2, "nothing")], "doc_id long, text string")
     secrets.scan(docs, ledger)
