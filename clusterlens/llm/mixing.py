@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from clusterlens.session import materialize
 
 ROWS_PER_BUCKET = 50_000
+#: Blocks hold a million characters, or more where the corpus would have more than this many.
+BLOCKS = 200_000
 #: Weights are taken as whole numbers of this many parts: after a billion slots, that is a thousandth of a block.
 PARTS = 10**12
 #: Blocks are placed in strides, so that the growing list of places is seldom copied, and written in runs of strides.
@@ -127,7 +129,7 @@ def block_slots(sources: DataFrame) -> DataFrame:
 def mix(
     docs: DataFrame,
     weights: DataFrame,
-    block_chars: int = 1_000_000,
+    block_chars: int | None = None,
     source: str = "source",
     text: str = "text",
     key: str = "doc_id",
@@ -135,16 +137,20 @@ def mix(
     """Add `block`, `block_offset` and `slot` to every row; `weights` holds (source, weight).
 
     A source is numbered through without gathering it in one place: rows are summed within hashed
-    buckets of bounded size, and the totals of the buckets before are added.
+    buckets of bounded size, and the totals of the buckets before are added. Without `block_chars`,
+    blocks grow with the corpus beyond BLOCKS million characters, so that the schedule, which is worked
+    out block by block, stays short.
     """
     rows = docs.drop("block", "block_offset", "slot").withColumn("_chars", F.length(F.coalesce(F.col(text), F.lit(""))).cast("long"))
     rows = rows.withColumn("_source", F.struct(F.col(source).alias("name")))
     sizes = materialize(rows.groupBy("_source").agg(F.sum("_chars").alias("chars"), F.count("*").alias("n_rows")), "source-sizes")
-    n_rows, n_blocks = sizes.agg(F.sum("n_rows"), F.sum(F.floor(F.col("chars") / block_chars) + 1)).first()
+    n_rows, n_chars, n_sources = sizes.agg(F.sum("n_rows"), F.sum("chars"), F.count("*")).first()
+    block_chars = block_chars or max(1_000_000, -(-(n_chars or 0) // BLOCKS))
     buckets = (n_rows or 0) // ROWS_PER_BUCKET + 1
-    order = F.xxhash64(F.col(key), F.lit("order"))
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(key, F.lit("bucket")), F.lit(buckets)))
-    within = Window.partitionBy("_source", "_bucket").orderBy(order, key).rowsBetween(Window.unboundedPreceding, -1)
+    # The text takes part, as rows without a key, or under one, would all share a bucket otherwise.
+    rows = rows.withColumn("_order", F.xxhash64(key, text))
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_order"), F.lit(buckets)))
+    within = Window.partitionBy("_source", "_bucket").orderBy("_order", key, text).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         rows.groupBy("_source", "_bucket").agg(F.sum("_chars").alias("_total"))
@@ -165,7 +171,7 @@ def mix(
         F.coalesce(F.floor(F.col("chars") / block_chars) + 1, F.lit(0)).alias("blocks"),
     )
     slots = block_slots(sources).select(F.struct(F.col("source").alias("name")).alias("_source"), "block", "slot")
-    if (n_blocks or 0) <= SENT_BLOCKS:
+    if (n_chars or 0) // block_chars + n_sources <= SENT_BLOCKS:
         slots = F.broadcast(slots)
     return placed.join(slots, ["_source", "block"], "left").select(
         *[c for c in docs.columns if c not in ("block", "block_offset", "slot")], "block", "block_offset", "slot"

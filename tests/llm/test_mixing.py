@@ -54,6 +54,15 @@ def test_rows_are_kept_once_in_blocks_of_equal_length(spark):
     assert len({(r.source, r.block) for r in out}) == len({r.slot for r in out})
 
 
+def test_blocks_grow_with_the_corpus_and_rows_without_ids_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 4)
+    monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 10)
+    docs = spark.createDataFrame([(None, "a", chr(97 + i) * 500_000) for i in range(20)], "doc_id long, source string, text string")
+    out = sorted(mixing.mix(docs, mixing.size_weights(docs)).collect(), key=lambda r: (r.block, r.block_offset))
+    assert [(r.block, r.block_offset) for r in out] == [(i // 5, i % 5 * 500_000) for i in range(20)]
+    assert sorted(r.text[0] for r in out) == [chr(97 + i) for i in range(20)]
+
+
 def test_empty_table_and_missing_weight(spark):
     docs = spark.createDataFrame([(1, "a", "t", 5)], "doc_id long, source string, text string, slot long")
     assert mixing.mix(docs.limit(0), mixing.size_weights(docs.limit(0))).count() == 0
