@@ -33,6 +33,8 @@ from clusterlens.llm.components import components
 from clusterlens.session import materialize
 
 LEAF = 4096
+#: Shards of more fingerprints than this, visitors included, are split again where they are searched.
+LARGE = 16 * LEAF
 SAMPLE = 1_000_000
 
 
@@ -139,11 +141,27 @@ def _spanning_links(points: np.ndarray, n_home: int, nodes: np.ndarray, distance
     return least[label]
 
 
+def _search(tree: Tree | None, prints: np.ndarray, home: np.ndarray, ids: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) within a shard, which a tree may split further."""
+    if tree is None:
+        order = np.argsort(~home, kind="stable")
+        prints, ids = prints[order], ids[order]
+        found = _spanning_links(prints, int(home.sum()), ids, distance)
+        linked = found != ids
+        return ids[linked], found[linked]
+    index, leaf, at_home = tree.route(prints)
+    order = np.argsort(leaf, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1)
+    links = [_search(None, prints[index[p]], at_home[p], ids[index[p]], distance) for p in parts]
+    return np.concatenate([a for a, _ in links]), np.concatenate([b for _, b in links])
+
+
 def near_links(nodes: DataFrame, distance: int = 2, trees: int = 2) -> DataFrame:
     """Links (a, b) that connect exactly the fingerprints joined by steps of at most `distance` bits.
 
     `nodes` holds (node, fingerprint) with distinct fingerprints. The trees are fitted on a sample of
-    at most SAMPLE fingerprints, eight per shard; every fingerprint is then placed and searched.
+    at most SAMPLE fingerprints, eight per shard; every fingerprint is then placed and searched. Shards
+    that are still large then, as in very large corpora, are split further by a tree of their own.
     """
     spark = nodes.sparkSession
     depth = max(0, math.ceil(math.log2(max(1, nodes.count()) / LEAF)))
@@ -164,11 +182,13 @@ def near_links(nodes: DataFrame, distance: int = 2, trees: int = 2) -> DataFrame
                 )
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("home", ascending=False, kind="stable")
-        ids = shard["node"].to_numpy()
-        found = _spanning_links(shard["fingerprint"].to_numpy().view(np.uint64), int(shard["home"].sum()), ids, distance)
-        linked = found != ids
-        return pd.DataFrame({"a": ids[linked], "b": found[linked]})
+        prints = shard["fingerprint"].to_numpy().view(np.uint64)
+        deeper, tree = math.ceil(math.log2(len(shard) / LARGE)), None
+        if deeper > 0:
+            drawn = np.random.default_rng(0).choice(prints, min(len(prints), max(4096, 8 * 2**deeper)), replace=False)
+            tree = Tree(drawn, masks[int(shard["shard"].iloc[0]) % trees], distance // trees, deeper)
+        a, b = _search(tree, prints, shard["home"].to_numpy(), shard["node"].to_numpy(), distance)
+        return pd.DataFrame({"a": a, "b": b})
 
     placed = nodes.select("node", "fingerprint").mapInArrow(place, "shard long, home boolean, node long, fingerprint long")
     return placed.groupBy("shard").applyInPandas(search, "a long, b long")

@@ -51,9 +51,12 @@ def test_documents_match_direct_groups(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("trees", [1, 2, 3])
-def test_tree_search_finds_every_link(spark, monkeypatch, trees):
+@pytest.mark.parametrize("trees, sample", [(1, 10**6), (2, 10**6), (3, 10**6), (2, 16)])
+def test_tree_search_finds_every_link(spark, monkeypatch, trees, sample):
+    """With the small sample, trees end early and large shards are split again."""
     monkeypatch.setattr(simhash, "LEAF", 32)
+    monkeypatch.setattr(simhash, "SAMPLE", sample)
+    monkeypatch.setattr(simhash, "LARGE", 64 if sample == 16 else simhash.LARGE)
     rng = random.Random(trees)
     prints = set()
     while len(prints) < 1500:
