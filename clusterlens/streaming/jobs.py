@@ -18,12 +18,13 @@ under a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -149,6 +150,9 @@ def run_changes_hourly(feed: DataFrame, paths: StreamPaths, late_paths: StreamPa
 
 def open_windows(events: DataFrame, watermark: str | None) -> DataFrame:
     """Counts of the windows a stream has not closed yet, from the same events read as a batch."""
+    if watermark is not None:
+        # An open window began less than an hour before the watermark, so the scan can skip older events.
+        events = events.where(F.col("changed_at") > F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 HOUR"))
     on_time = normalized(events.dropDuplicates(["change_id"]).where(~is_late())).where(F.col("op").isin(*VALID_OPS))
     windows = on_time.groupBy(F.window("changed_at", "1 hour"), "nome_servizio").agg(*_counts(events))
     if watermark is not None:
@@ -156,6 +160,22 @@ def open_windows(events: DataFrame, watermark: str | None) -> DataFrame:
     return windows.select("nome_servizio", F.col("window.start").alias("window_start"), "adds", "updates", "removes")
 
 
+# ---------------------------------------------------------------------------------------------
+# Tables with one version per batch
+
+
+def _latest_version(spark: SparkSession, folder: str, before: int = 1 << 62) -> Row | None:
+    """batch_id and path of the newest version that a batch earlier than `before` published."""
+    marks = read_marks(spark, f"{folder}/_versions", "batch_id long, path string")
+    return None if marks is None else marks.where(F.col("batch_id") < before).orderBy(F.desc("batch_id")).first()
+
+
+def _publish_version(spark: SparkSession, folder: str, batch_id: int, path: str) -> None:
+    """Make a version readable, once all of it is written."""
+    mark = spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
+    mark.coalesce(1).write.mode("append").json(f"{folder}/_versions")
+
+
 # ---------------------------------------------------------------------------------------------
 # Current state per container
 
@@ -194,11 +214,21 @@ def _state_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def run_container_state(feed: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Upsert each micro-batch's changed keys into the state table, one update file set per batch."""
+def run_container_state(feed: DataFrame, paths: StreamPaths, fold_every: int = 50) -> DataFrame:
+    """Upsert each micro-batch's changed keys into the state table, one update file set per batch.
+
+    After every `fold_every` batches the update sets are folded into one table with a row per key, so
+    that reading the state costs as much after a year of batches as after a day.
+    """
+    spark = feed.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _state_rows(batch).write.mode("overwrite").parquet(f"{paths.output}/updates/batch={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            # A repeated batch folds into a folder of its own, so what readers have open stays whole.
+            folded = f"{paths.output}/folded/{batch_id}-{uuid.uuid4().hex[:12]}"
+            _newest_rows(spark, paths.output).write.parquet(folded)
+            _publish_version(spark, paths.output, batch_id, folded)
 
     run_until_caught_up(
         _available_now(deciding_events(feed).writeStream.outputMode("update").foreachBatch(upsert), paths).start()
@@ -206,11 +236,19 @@ def run_container_state(feed: DataFrame, paths: StreamPaths) -> DataFrame:
     return current_container_state(feed.sparkSession, paths.output)
 
 
+def _newest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, the row with the greatest deciding event, from the folded table and the update sets after it."""
+    rows = spark.read.parquet(f"{folder}/updates")
+    folded = _latest_version(spark, folder)
+    if folded is not None:
+        rows = rows.where(F.col("batch") > folded.batch_id).drop("batch").unionByName(spark.read.parquet(folded.path))
+    best = rows.groupBy("nome", "nome_servizio").agg(F.max(F.struct("d", *STATE_SCHEMA.names[2:])).alias("b"))
+    return best.select("nome", "nome_servizio", *[F.col(f"b.{c}").alias(c) for c in [*STATE_SCHEMA.names[2:], "d"]])
+
+
 def current_container_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the update sets: per key, the row with the greatest deciding event wins."""
-    updates = spark.read.parquet(f"{folder}/updates")
-    best = updates.groupBy("nome", "nome_servizio").agg(F.max(F.struct("d", *STATE_SCHEMA.names[2:])).alias("b"))
-    return best.select("nome", "nome_servizio", *[F.col(f"b.{c}").alias(c) for c in STATE_SCHEMA.names[2:]])
+    """The state table as of the last micro-batch."""
+    return _newest_rows(spark, folder).select(*STATE_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -326,14 +364,6 @@ def _deltas(tr: DataFrame, containers: DataFrame) -> tuple[DataFrame, DataFrame]
     return svc, node
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    marks = read_marks(spark, f"{folder}/_versions", "batch_id long, path string")
-    if marks is None:
-        return None
-    rows = marks.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return rows[0]["path"] if rows else None
-
-
 def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
     """Keep live containers per service and per (node, service) up to date as events arrive.
 
@@ -351,8 +381,8 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
         if prev is None:
             svc0, node0 = initial_counts(containers)
         else:
-            svc0 = spark.read.parquet(f"{prev}/services")
-            node0 = spark.read.parquet(f"{prev}/nodes")
+            svc0 = spark.read.parquet(f"{prev.path}/services")
+            node0 = spark.read.parquet(f"{prev.path}/nodes")
         svc_d, node_d = _deltas(tr, containers)
         svc = svc0.join(svc_d, "nome_servizio", "full").select(
             "nome_servizio", (F.coalesce("live", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("live")
@@ -369,16 +399,14 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
         version = f"{out}/v={batch_id}"
         svc.write.mode("overwrite").parquet(f"{version}/services")
         node.write.mode("overwrite").parquet(f"{version}/nodes")
-        spark.createDataFrame([(batch_id, version)], "batch_id long, path string").coalesce(1).write.mode(
-            "append"
-        ).json(f"{out}/_versions")
+        _publish_version(spark, out, batch_id, version)
         tr.unpersist()
 
     run_until_caught_up(_available_now(transitions(feed).writeStream.foreachBatch(fold), paths).start())
-    latest = _latest_version(spark, out, 1 << 62)
+    latest = _latest_version(spark, out)
     if latest is None:
         return initial_counts(containers)
-    return spark.read.parquet(f"{latest}/services"), spark.read.parquet(f"{latest}/nodes")
+    return spark.read.parquet(f"{latest.path}/services"), spark.read.parquet(f"{latest.path}/nodes")
 
 
 def replica_drift(servizi: DataFrame, per_service: DataFrame) -> DataFrame:

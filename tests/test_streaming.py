@@ -70,6 +70,25 @@ def test_container_state_upserts_match_the_batch_answer(spark, landing):
     assert_same(_run_twice(spark, folder, streaming.run_container_state), root, streaming.STREAM_CONTAINER_STATE_SQL)
 
 
+def test_folded_container_state_reads_only_later_batches(spark, landing):
+    root, folder = landing
+    out = _run_twice(spark, folder, streaming.run_container_state, fold_every=3)
+    assert_same(out, root, streaming.STREAM_CONTAINER_STATE_SQL)
+    assert "(batch#" in (plan := out._jdf.queryExecution().executedPlan().toString()) and " > 2)" in plan
+
+
+def test_open_windows_are_counted_from_their_own_events(spark):
+    """Made-up events of one service around a watermark of 10:30: the window from 10:00 is still open."""
+    at = ["09:59:59", "10:00:00", "10:29:00", "10:59:59", "11:00:00"]
+    rows = [(i, "add", "web", f"2024-01-01 {t}") for i, t in enumerate([*at, at[1]])]
+    rows.append(rows[1])
+    events = spark.createDataFrame(rows, "change_id long, op string, nome_servizio string, t string")
+    time = F.to_timestamp(F.concat("t", F.lit("Z")))
+    found = streaming.open_windows(events.withColumns({"changed_at": time, "received_at": time}), "2024-01-01T10:30:00.000Z")
+    counts = found.select(F.unix_seconds("window_start") % 86400 / 3600, "adds", "updates", "removes").collect()
+    assert sorted(map(tuple, counts)) == [(10, 4, 0, 0), (11, 1, 0, 0)]
+
+
 def test_live_counts_follow_the_feed(spark, landing):
     root, folder = landing
     cat = load_catalog(spark, root, ["containers", "servizi"])
