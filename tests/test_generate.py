@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clusterlens.operators import audits, generate
+from clusterlens.plans import jobs
+from clusterlens.session import materialize
 from clusterlens.sources.parquet import load_catalog
 
 GENERATORS = [
@@ -95,3 +97,21 @@ def test_inventory_generation_is_referentially_consistent(spark, small):
         found = audits.audit_foreign_keys(grown).where(F.col("fk") == fk).join(keys.distinct(), "key_values", "left_semi")
         assert found.count() == 0, fk
     assert out["montaggi_locali"].count() > 0 and out["montaggi_distribuiti"].count() > 0
+
+
+def test_bulk_generation_keeps_one_copy(spark, small, data_dir, tmp_path):
+    """Disk holds each generated table once."""
+    spark.conf.set("clusterlens.work.dir", str(tmp_path))
+    try:
+        counts = {r.table_name: r.row_count for r in jobs.generate_inventory(spark, f"{data_dir}/sf0.001").collect()}
+    finally:
+        spark.conf.unset("clusterlens.work.dir")
+    tables = {p.name for p in tmp_path.rglob("montaggi_*")} | {p.name for p in tmp_path.rglob("*generated*")}
+    assert tables == {"montaggi_globali", "montaggi_locali", "montaggi_distribuiti"} and min(counts.values()) > 0
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert tracker.shuffleStatuses().size() <= before
