@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clusterlens.catalog import Catalog
 from clusterlens.operators.mounts import volumes_by_kind
@@ -13,52 +14,70 @@ from clusterlens.schema import CONTAINER_KEY
 from clusterlens.session import materialize
 
 VOLUME = ["tipo_volume", "nome_volume"]
-#: Between kind and name: below every character of a name, so that joined ids sort as the pairs do.
-BETWEEN = "\0"
 
 
-def _granting(cat: Catalog, place: int, mode: str) -> DataFrame:
-    """Distinct (container, volume) pairs whose permissions have `mode` at `place`."""
-    return cat["montaggi"].where(F.substring("permessi", place, 1) == mode).select(*CONTAINER_KEY, *VOLUME).distinct()
+def _may(place: int, mode: str) -> Column:
+    """Whether a mount's permissions have `mode` at `place`."""
+    return F.substring("permessi", place, 1) == mode
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """`rows` with a number each. They are written, so the numbers stay as they are; joins on them move
+    far fewer bytes than joins on names."""
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """(node, grp) for every node of the (a, b) links: the smallest node that links lead to.
+    """(node, grp) for every node of the (a, b) links: nodes have the same `grp`, one of them, if links join them.
 
-    In each round every node takes the least label among itself and its neighbours, and then the label of
-    that label's own node, which halves long paths. Labels are least values per node, which are found
-    before the shuffle, so a node with very many neighbours is no task of its own.
+    In each round every node moves onto the first of itself and its neighbours, in an order drawn anew, and
+    its links move with it. About half of the nodes are left after a round even on long chains, so all
+    rounds together cost little more than the first. Neighbours are compared before the shuffle, so a node
+    with very many of them is no task of its own.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
-    labels = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("grp")), "labels")
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("grp").alias("near"))
-        stepped = labels.join(near, labels["node"] == near["a"]).select("node", F.col("grp").alias("old"), F.least("grp", "near").alias("step"))
-        jumped = stepped.select(F.col("node").alias("step"), F.col("step").alias("further"))
-        following = materialize(stepped.join(jumped, "step").select("node", "old", F.least("step", "further").alias("grp")), "labels")
-        if following.where("old != grp").isEmpty():
-            return following.select("node", "grp")
-        labels = following.select("node", "grp")
+    rounds: list[DataFrame] = []
+    links = materialize(links.select("a", "b").where("a != b").distinct(), "links")
+    while not links.isEmpty():
+        place = lambda node: F.xxhash64(node, F.lit(len(rounds)))
+        near = links.union(links.select("b", "a")).groupBy("a").agg(F.min(place("b")).alias("first"), F.min_by("b", place("b")).alias("b"))
+        moves = materialize(near.select(F.col("a").alias("node"), F.when(F.col("first") < place("a"), F.col("b")).otherwise(F.col("a")).alias("grp")), "moves")
+        moved = links.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b").where("to_a != to_b")
+        links = materialize(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "links")
+        rounds.append(moves)
+    if not rounds:
+        return links.toDF("node", "grp")
+    groups = rounds.pop()
+    while rounds:
+        further = groups.toDF("grp", "last")
+        groups = rounds.pop().join(further, "grp", "left").select("node", F.coalesce("last", "grp").alias("grp"))
+    return groups
 
 
 def backup_groups(cat: Catalog) -> DataFrame:
     """Every volume with the group that containers writing to several volumes tie it to.
 
-    A container links each of its volumes to the first of them, never all pairs.
+    A container links each of its volumes to one of them, never all pairs.
     """
-    volumes = volumes_by_kind(cat).withColumn("id", F.concat("tipo_volume", F.lit(BETWEEN), "nome"))
-    written = _granting(cat, 2, "w").withColumn("id", F.concat("tipo_volume", F.lit(BETWEEN), "nome_volume"))
-    written = written.join(volumes.select("id"), "id", "left_semi").select(*CONTAINER_KEY, "id")
-    first = written.groupBy(*CONTAINER_KEY).agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a < _last").drop("_last")
-    links = written.join(first, list(CONTAINER_KEY)).select("a", F.col("id").alias("b")).where("a < b").distinct()
-    grouped = volumes.join(connected_groups(links).withColumnRenamed("node", "id"), "id", "left").withColumn("grp", F.coalesce("grp", "id"))
-    sizes = grouped.groupBy("grp").agg(F.count("*").alias("group_volumes"), F.sum("dimensione").alias("group_kb"))
-    part = lambda i: F.split("grp", BETWEEN, 2)[i]
+    volumes = volumes_by_kind(cat)
+    names = _numbered(volumes.select("tipo_volume", "nome").distinct(), "node")
+    written = cat["montaggi"].where(_may(2, "w")).select(*CONTAINER_KEY, "tipo_volume", F.col("nome_volume").alias("nome"))
+    written = written.join(names, ["tipo_volume", "nome"]).select(*CONTAINER_KEY, F.col("node").alias("b"))
+    links = written.withColumn("a", F.min("b").over(Window.partitionBy(*CONTAINER_KEY)))
+    placed = names.join(connected_groups(links), "node", "left").select("tipo_volume", "nome", F.coalesce("grp", "node").alias("grp"))
+    grouped = volumes.join(placed, ["tipo_volume", "nome"])
+    sizes = grouped.groupBy("grp").agg(
+        F.min(F.struct("tipo_volume", "nome")).alias("first"), F.count("*").alias("group_volumes"), F.sum("dimensione").alias("group_kb")
+    )
     return grouped.join(sizes, "grp").select(
-        "tipo_volume", "nome", part(0).alias("group_tipo"), part(1).alias("group_nome"), "group_volumes", "group_kb"
+        "tipo_volume", "nome", F.col("first.tipo_volume").alias("group_tipo"), F.col("first.nome").alias("group_nome"), "group_volumes", "group_kb"
     )
 
 
+def _granting(cat: Catalog, place: int, mode: str) -> DataFrame:
+    """Distinct (container, volume) pairs whose permissions have `mode` at `place`."""
+    return cat["montaggi"].where(F.substring("permessi", place, 1) == mode).select(*CONTAINER_KEY, *VOLUME).distinct()
+
+
 def compromise_reach(cat: Catalog, services: list[str] | None = None) -> DataFrame:
     """Containers that data of the compromised services could reach, with the least number of steps.
 

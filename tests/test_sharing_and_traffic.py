@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from clusterlens.plans import jobs
 from clusterlens.sources.rows import load_rows
 from clusterlens.operators import sharing
@@ -99,3 +101,18 @@ def test_last_use_of_volumes(spark, odd):
         uses = used[volume].values()
         want[volume] = len(uses), max((t for t, _ in uses), default=None), max((t for t, mode in uses if mode == "w"), default=None)
     assert got == want and sum(n for n, _, _ in got.values()) > 0
+
+
+def _written(monkeypatch) -> list:
+    """What sharing jobs write from now on, as (label, table)."""
+    tables, write = [], sharing.materialize
+    monkeypatch.setattr(sharing, "materialize", lambda df, label: tables.append((label, out := write(df, label))) or out)
+    return tables
+
+
+def test_links_get_fewer_in_every_round(spark, monkeypatch):
+    tables = _written(monkeypatch)
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert sharing.connected_groups(links).groupBy("grp").count().collect()[0]["count"] == 301
+    sizes = [df.count() for label, df in tables if label == "links"]
+    assert sizes[0] == 300 and sizes[-1] == 0 and sizes == sorted(sizes, reverse=True) and sizes[4] < 100
