@@ -73,31 +73,29 @@ def backup_groups(cat: Catalog) -> DataFrame:
     )
 
 
-def _granting(cat: Catalog, place: int, mode: str) -> DataFrame:
-    """Distinct (container, volume) pairs whose permissions have `mode` at `place`."""
-    return cat["montaggi"].where(F.substring("permessi", place, 1) == mode).select(*CONTAINER_KEY, *VOLUME).distinct()
-
-
 def compromise_reach(cat: Catalog, services: list[str] | None = None) -> DataFrame:
     """Containers that data of the compromised services could reach, with the least number of steps.
 
     A breadth-first search by joins: each round takes the volumes that the newly reached containers write
     and no earlier one wrote, and then the containers that read these and were not reached before.
+    Containers and volumes are numbered first, and rounds handle numbers alone.
     """
-    writes = materialize(_granting(cat, 2, "w"), "writes")
-    reads = materialize(_granting(cat, 1, "r"), "reads")
-    key = list(CONTAINER_KEY)
+    mounts = cat["montaggi"].select(*CONTAINER_KEY, *VOLUME, _may(2, "w").alias("writes"), _may(1, "r").alias("reads"))
+    volumes = _numbered(mounts.select(*VOLUME).distinct(), "volume")
+    used = lambda how: F.collect_set(F.when(F.col(how), F.col("volume"))).alias(how)
+    containers = _numbered(mounts.join(volumes, VOLUME).groupBy(*CONTAINER_KEY).agg(used("writes"), used("reads")), "container")
+    writes, reads = (containers.select("container", F.explode(how).alias("volume")) for how in ("writes", "reads"))
     compromised = F.col("container_nome_servizio").isin(services if services is not None else ["edge-gateway"])
-    frontier = materialize(cat["montaggi"].select(*key).where(compromised).distinct().withColumn("hops", F.lit(0)), "reached")
+    frontier = materialize(containers.where(compromised).select("container", F.lit(0).alias("hops")), "reached")
     reached, spent = [frontier], []
     while not frontier.isEmpty():
-        fresh = writes.join(frontier, key, "left_semi").select(*VOLUME).distinct()
+        fresh = writes.join(frontier, "container", "left_semi").select("volume").distinct()
         if spent:
-            fresh = fresh.join(reduce(DataFrame.union, spent), VOLUME, "left_anti")
+            fresh = fresh.join(reduce(DataFrame.union, spent), "volume", "left_anti")
         fresh = materialize(fresh, "volumes")
-        found = reads.join(fresh, VOLUME, "left_semi").select(*key).distinct()
-        found = found.join(reduce(DataFrame.union, reached), key, "left_anti")
+        found = reads.join(fresh, "volume", "left_semi").select("container").distinct()
+        found = found.join(reduce(DataFrame.union, reached), "container", "left_anti")
         frontier = materialize(found.withColumn("hops", F.lit(len(reached))), "reached")
         reached.append(frontier)
         spent.append(fresh)
-    return reduce(DataFrame.union, reached)
+    return containers.join(reduce(DataFrame.union, reached), "container").select(*CONTAINER_KEY, "hops")

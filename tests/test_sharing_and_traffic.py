@@ -116,3 +116,11 @@ def test_links_get_fewer_in_every_round(spark, monkeypatch):
     assert sharing.connected_groups(links).groupBy("grp").count().collect()[0]["count"] == 301
     sizes = [df.count() for label, df in tables if label == "links"]
     assert sizes[0] == 300 and sizes[-1] == 0 and sizes == sorted(sizes, reverse=True) and sizes[4] < 100
+
+
+def test_search_rounds_handle_numbers_alone(spark, monkeypatch):
+    tables = _written(monkeypatch)
+    cat = load_rows(spark, {"montaggi": [_mount("a", "v1", "rw-", "edge-gateway"), _mount("b", "v1", "r--")]})
+    assert sharing.compromise_reach(cat).count() == 2
+    rounds = [df for label, df in tables if label in ("reached", "volumes")]
+    assert rounds and not any(kind == "string" for df in rounds for _, kind in df.dtypes)
