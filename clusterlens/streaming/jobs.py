@@ -11,23 +11,19 @@ under a processing-time trigger.
   long as an event may be late (three days of arrival time).
 - A container's deciding event is its greatest (seq, changed_at, change_id). That is a max,
   so redeliveries and late arrivals cannot overwrite a newer event and need no extra state.
-- Live counts per service and per node are kept incrementally: a per-container state
-  (applyInPandasWithState) emits a transition only when the deciding event changes, and each
-  micro-batch folds those transitions into small counter tables, one version per batch.
+- Live counts per service and per node are kept incrementally: each micro-batch compares its events
+  with the deciding events known before, and folds the transitions of containers whose deciding event
+  changed into small counter tables, one version per batch.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterlens.sources.snapshot import read_marks
 from clusterlens.streaming.feed import (
@@ -195,12 +191,12 @@ STATE_SCHEMA = T.StructType(
 
 
 def deciding_events(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: each container key's greatest (seq, changed_at, change_id) event."""
+    """Each container key's greatest (seq, changed_at, change_id) event."""
     events = normalized(feed).where(F.col("op").isin(*VALID_OPS))
     return events.groupBy("nome", "nome_servizio").agg(F.max(F.struct(*DECIDING)).alias("d"))
 
 
-def _state_rows(df: DataFrame) -> DataFrame:
+def _state_rows(df: DataFrame, *more: str) -> DataFrame:
     removed = F.col("d.op") == "remove"
     return df.select(
         "nome",
@@ -211,6 +207,7 @@ def _state_rows(df: DataFrame) -> DataFrame:
         F.col("d.changed_at").alias("changed_at"),
         removed.alias("removed"),
         F.col("d").alias("d"),
+        *more,
     )
 
 
@@ -220,15 +217,9 @@ def run_container_state(feed: DataFrame, paths: StreamPaths, fold_every: int = 5
     After every `fold_every` batches the update sets are folded into one table with a row per key, so
     that reading the state costs as much after a year of batches as after a day.
     """
-    spark = feed.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _state_rows(batch).write.mode("overwrite").parquet(f"{paths.output}/updates/batch={batch_id}")
-        if (batch_id + 1) % fold_every == 0:
-            # A repeated batch folds into a folder of its own, so what readers have open stays whole.
-            folded = f"{paths.output}/folded/{batch_id}-{uuid.uuid4().hex[:12]}"
-            _newest_rows(spark, paths.output).write.parquet(folded)
-            _publish_version(spark, paths.output, batch_id, folded)
+        _add_updates(_state_rows(batch), paths.output, batch_id, fold_every)
 
     run_until_caught_up(
         _available_now(deciding_events(feed).writeStream.outputMode("update").foreachBatch(upsert), paths).start()
@@ -236,12 +227,30 @@ def run_container_state(feed: DataFrame, paths: StreamPaths, fold_every: int = 5
     return current_container_state(feed.sparkSession, paths.output)
 
 
+def _add_updates(rows: DataFrame, folder: str, batch_id: int, fold_every: int) -> None:
+    """Write one batch's update set, and fold all sets if it is their turn."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}")
+    if (batch_id + 1) % fold_every == 0:
+        # A repeated batch folds into a folder of its own, so what readers have open stays whole.
+        folded = f"{folder}/folded/{batch_id}-{uuid.uuid4().hex[:12]}"
+        _newest_rows(spark, folder).write.parquet(folded)
+        _publish_version(spark, folder, batch_id, folded)
+
+
+def _update_rows(spark: SparkSession, folder: str, before: int = 1 << 62) -> DataFrame:
+    """The folded table and the update sets after it, of batches earlier than `before`."""
+    rows = spark.read.parquet(f"{folder}/updates").where(F.col("batch") < before)
+    folded = _latest_version(spark, folder, before)
+    if folded is None:
+        return rows.drop("batch")
+    kept = spark.read.parquet(folded.path)
+    return rows.where(F.col("batch") > folded.batch_id).select(*kept.columns).unionByName(kept)
+
+
 def _newest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Per key, the row with the greatest deciding event, from the folded table and the update sets after it."""
-    rows = spark.read.parquet(f"{folder}/updates")
-    folded = _latest_version(spark, folder)
-    if folded is not None:
-        rows = rows.where(F.col("batch") > folded.batch_id).drop("batch").unionByName(spark.read.parquet(folded.path))
+    """Per key, the row with the greatest deciding event."""
+    rows = _update_rows(spark, folder)
     best = rows.groupBy("nome", "nome_servizio").agg(F.max(F.struct("d", *STATE_SCHEMA.names[2:])).alias("b"))
     return best.select("nome", "nome_servizio", *[F.col(f"b.{c}").alias(c) for c in [*STATE_SCHEMA.names[2:], "d"]])
 
@@ -255,73 +264,25 @@ def current_container_state(spark: SparkSession, folder: str) -> DataFrame:
 # Live containers per service and per node
 
 
-TRANSITION_SCHEMA = T.StructType(
-    [
-        T.StructField("nome", T.StringType()),
-        T.StructField("nome_servizio", T.StringType()),
-        T.StructField("first", T.BooleanType()),
-        T.StructField("old_present", T.BooleanType()),
-        T.StructField("old_host", T.StringType()),
-        T.StructField("new_present", T.BooleanType()),
-        T.StructField("new_host", T.StringType()),
-    ]
-)
-KEY_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("changed_us", T.LongType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("present", T.BooleanType()),
-        T.StructField("host", T.StringType()),
-    ]
-)
-
-
-def _transition(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a container's deciding event; emit one row when a newer event replaces it."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        order = np.lexsort((pdf["change_id"].to_numpy(), pdf["changed_us"].to_numpy(), pdf["seq"].to_numpy()))
-        i = int(order[-1])
-        present = pdf["op"].iat[i] != "remove"
-        cand = (
-            int(pdf["seq"].iat[i]),
-            int(pdf["changed_us"].iat[i]),
-            int(pdf["change_id"].iat[i]),
-            bool(present),
-            pdf["hostname_nodo"].iat[i] if present else None,
-        )
-        if best is None or cand[:3] > tuple(best[:3]):
-            best = cand
-    if best is None or (old is not None and tuple(best[:3]) == tuple(old[:3])):
-        return
-    state.update(best)
-    yield pd.DataFrame(
+def transitions(events: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Containers whose deciding event in `events` is newer than the one in `known`, if that has any, with
+    presence and host before and after. Both have (nome, nome_servizio, d), `known` perhaps several per key."""
+    both = events.select("nome", "nome_servizio", "d", F.lit(None).cast(events.schema["d"].dataType).alias("old"))
+    if known is not None:
+        both = both.unionByName(known.select("nome", "nome_servizio", F.col("d").alias("old")), allowMissingColumns=True)
+    newer = both.groupBy("nome", "nome_servizio").agg(F.max("d").alias("d"), F.max("old").alias("old"))
+    there = lambda d: F.col(f"{d}.op") != "remove"
+    return newer.where("d IS NOT NULL AND (old IS NULL OR d > old)").withColumns(
         {
-            "nome": [key[0]],
-            "nome_servizio": [key[1]],
-            "first": [old is None],
-            "old_present": [None if old is None else bool(old[3])],
-            "old_host": [None if old is None else old[4]],
-            "new_present": [best[3]],
-            "new_host": [best[4]],
+            "first": F.col("old").isNull(),
+            "old_present": there("old"),
+            "old_host": F.when(there("old"), F.col("old.hostname_nodo")),
+            "new_present": there("d"),
+            "new_host": F.when(there("d"), F.col("d.hostname_nodo")),
         }
     )
 
 
-def transitions(feed: DataFrame) -> DataFrame:
-    events = normalized(feed).where(F.col("op").isin(*VALID_OPS))
-    events = events.select(
-        "nome", "nome_servizio", "seq", F.unix_micros("changed_at").alias("changed_us"), "change_id", "op", "hostname_nodo"
-    )
-    return events.groupBy("nome", "nome_servizio").applyInPandasWithState(
-        _transition, TRANSITION_SCHEMA, KEY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def initial_counts(containers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Live counts before any event: distinct names per service, distinct keys per (node, service)."""
     keys = containers.select("nome", "nome_servizio", "hostname_nodo").distinct()
@@ -339,9 +300,8 @@ def initial_counts(containers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _deltas(tr: DataFrame, containers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Changes to both counter tables implied by one micro-batch of transitions."""
     key = ["nome", "nome_servizio"]
-    base = containers.select(*key, "hostname_nodo").distinct()
     first = tr.where("first").select(*key)
-    before_first = base.join(first, key, "left_semi")
+    before_first = containers.select(*key, "hostname_nodo").join(first, key, "left_semi").distinct()
     old_keys = before_first.select(*key).distinct().unionByName(tr.where(~F.col("first") & F.col("old_present")).select(*key))
     new_keys = tr.where("new_present").select(*key)
     svc = (
@@ -364,7 +324,9 @@ def _deltas(tr: DataFrame, containers: DataFrame) -> tuple[DataFrame, DataFrame]
     return svc, node
 
 
-def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
+def run_live_counts(
+    feed: DataFrame, containers: DataFrame, paths: StreamPaths, fold_every: int = 50
+) -> tuple[DataFrame, DataFrame]:
     """Keep live containers per service and per (node, service) up to date as events arrive.
 
     Counter tables are versioned by batch id: batch N reads the newest version before N, adds
@@ -372,12 +334,14 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
     version from the same input.
     """
     spark = feed.sparkSession
-    out = paths.output
+    out, keys = paths.output, f"{paths.output}/keys"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several branches; keeping it avoids re-running the stateful step.
-        tr = batch.persist()
         prev = _latest_version(spark, out, batch_id)
+        # Transitions are written as the update set of their keys, and read back by all branches below.
+        known = None if prev is None else _update_rows(spark, keys, batch_id)
+        _add_updates(transitions(deciding_events(batch), known).transform(_state_rows, "first", "old_present", "old_host", "new_present", "new_host"), keys, batch_id, fold_every)
+        tr = spark.read.parquet(f"{keys}/updates/batch={batch_id}")
         if prev is None:
             svc0, node0 = initial_counts(containers)
         else:
@@ -400,9 +364,8 @@ def run_live_counts(feed: DataFrame, containers: DataFrame, paths: StreamPaths)
         svc.write.mode("overwrite").parquet(f"{version}/services")
         node.write.mode("overwrite").parquet(f"{version}/nodes")
         _publish_version(spark, out, batch_id, version)
-        tr.unpersist()
 
-    run_until_caught_up(_available_now(transitions(feed).writeStream.foreachBatch(fold), paths).start())
+    run_until_caught_up(_available_now(feed.writeStream.foreachBatch(fold), paths).start())
     latest = _latest_version(spark, out)
     if latest is None:
         return initial_counts(containers)
