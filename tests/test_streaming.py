@@ -138,3 +138,13 @@ def test_jobs_resume_in_their_configured_folder(spark, landing, job, expected):
         assert_same(job(spark, run_dir), root, expected)
     finally:
         spark.conf.unset("clusterlens.stream.dir")
+
+
+def test_transitions_compare_with_what_was_known(spark):
+    """Made-up events: a container moves, another gets an old event again, a third is removed at once."""
+    schema = "nome string, nome_servizio string, d struct<seq: long, op: string, hostname_nodo: string>"
+    known = [("a", "web", (1, "add", "n1")), ("a", "web", (2, "update", "n2")), ("b", "web", (5, "add", "n1")), ("z", "web", (1, "add", "n1"))]
+    events = [("a", "web", (3, "update", "n3")), ("b", "web", (4, "add", "n9")), ("c", "web", (1, "remove", "n1"))]
+    found = streaming.transitions(spark.createDataFrame(events, schema), spark.createDataFrame(known, schema))
+    shown = found.select("nome", "first", "old_present", "old_host", "new_present", "new_host").collect()
+    assert sorted(map(tuple, shown)) == [("a", False, True, "n2", True, "n3"), ("c", True, None, None, False, None)]
