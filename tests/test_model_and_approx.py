@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from clusterlens.catalog import Catalog
 from clusterlens.operators import approx, model
 from clusterlens.sources.parquet import load_catalog
 from clusterlens.sources.rows import load_rows
@@ -62,3 +63,11 @@ def test_heavy_services(spark, odd):
     assert {s for s, v in shares.items() if v >= 0.01} <= set(got)
     assert all(shares[s] >= 0.009 and abs(v - shares[s]) <= 0.05 * shares[s] for s, v in got.items())
     assert "edge-gateway" in got
+
+
+def test_sketches_of_small_hosts_are_small(spark):
+    """Memory follows the services of a host: no host starts with all registers."""
+    containers = spark.range(2000).select((F.col("id") % 500).cast("string").alias("hostname_nodo"), F.col("id").cast("string").alias("nome_servizio"))
+    found = approx.approx_services_per_node(Catalog(spark, {"containers": containers}))
+    assert {r.num_servizi_approx for r in found.collect()} == {4.0}
+    assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()
