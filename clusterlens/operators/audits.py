@@ -32,6 +32,7 @@ from clusterlens.schema import (
     TABLES,
     VOLUME_KINDS,
 )
+from clusterlens.session import materialize
 
 
 def _unpivot(df: DataFrame, pairs: Sequence[tuple[str, Column]], name_col: str, fields: Sequence[str]) -> DataFrame:
@@ -40,6 +41,16 @@ def _unpivot(df: DataFrame, pairs: Sequence[tuple[str, Column]], name_col: str,
     return df.select(F.explode(F.array(*structs)).alias("_r")).select(f"_r.{name_col}", *[f"_r.{f}" for f in fields])
 
 
+def perhaps_repeated(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`_hash` of every key that two or more rows hold, and of hardly any other key.
+
+    Counting hashes moves a few bytes a row, however long keys are. The result is written, so that Spark
+    knows its size and sends it to all tasks where few keys repeat, instead of shuffling whole tables.
+    """
+    hashes = df.groupBy(F.xxhash64(*key).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+    return materialize(hashes.where("_n > 1").select("_hash"), "repeated")
+
+
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that two or more rows hold."""
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
@@ -48,16 +59,16 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def audit_primary_keys(cat: Catalog, tables: Sequence[str] = INVENTORY) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many distinct rows.
 
-    Repeated keys are found on the key columns alone; only their rows are read in full and reduced
+    Repeated keys are looked for by their hashes; only rows that may have one are read in full and reduced
     to distinct ones with their multiplicity (map-side combined) before they are grouped by key.
     """
     parts = []
     for t in tables:
         spec = TABLES[t]
         keyed = cat[t].where(all_not_null(spec.key))
-        rows = keyed.join(repeated_keys(keyed, spec.key), list(spec.key), "left_semi")
+        rows = keyed.withColumn("_hash", F.xxhash64(*spec.key)).join(perhaps_repeated(keyed, spec.key), "_hash", "left_semi")
         distinct = rows.groupBy(*spec.column_names).agg(F.count(F.lit(1)).alias("_c"))
-        dup = distinct.groupBy(*spec.key).agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        dup = distinct.groupBy(*spec.key).agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("variants")).where("copies > 1")
         parts.append(dup.select(F.lit(t).alias("table_name"), key_array(*spec.key).alias("key_values"), "copies", "variants"))
     return union_all(parts)
 
@@ -179,7 +190,6 @@ def _container_hosts(cat: Catalog, host_alias: str) -> DataFrame:
             F.col("nome_servizio").alias("container_nome_servizio"),
             F.col("hostname_nodo").alias(host_alias),
         )
-        .distinct()
     )
 
 
