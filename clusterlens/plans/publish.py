@@ -13,15 +13,15 @@ that are not there are cleared.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlens.catalog import Catalog
 from clusterlens.functions.columns import any_null, union_all
-from clusterlens.operators.audits import CHECK_RULES, declared_length, repeated_keys
+from clusterlens.operators.audits import CHECK_RULES, declared_length, perhaps_repeated, repeated_keys
 from clusterlens.operators.mounts import volumes_by_kind
 from clusterlens.schema import DEPLOYMENT_KEY, INVENTORY, PREVIOUS_VERSION, REFERENCES, TABLES
+from clusterlens.session import materialize
 from clusterlens.sources.snapshot import (
     REPORT_LAYOUT,
     mark_published,
@@ -48,7 +48,7 @@ def _violation(table: str) -> Column:
 def decide_rows(df: DataFrame, table: str) -> DataFrame:
     """Every row of one table with `reason`: NULL for a kept row, else why it is quarantined.
 
-    Rows whose key no other valid row holds are kept without further comparison. Each other row
+    Rows whose key has a hash of its own are kept without further comparison, where they are. Each other row
     has an id from the scan (partition index and position, stable across retries since file splits
     are). Exact repeats keep the row with the smallest id, found by a min per distinct row and
     matched back on the unique id, so a row repeated millions of times never lands in one task.
@@ -57,10 +57,10 @@ def decide_rows(df: DataFrame, table: str) -> DataFrame:
     spec = TABLES[table]
     cols = spec.column_names
     rows = df.select(*cols, F.monotonically_increasing_id().alias("_rid")).withColumn("_why", _violation(table))
-    valid = rows.where(F.col("_why").isNull())
-    repeated = repeated_keys(valid, spec.key)
-    single = valid.join(repeated, list(spec.key), "left_anti")
-    several = valid.join(repeated, list(spec.key), "left_semi")
+    valid = rows.where(F.col("_why").isNull()).withColumn("_hash", F.xxhash64(*spec.key))
+    repeated = perhaps_repeated(valid, spec.key)
+    single = valid.join(repeated, "_hash", "left_anti")
+    several = valid.join(repeated, "_hash", "left_semi")
     keepers = several.groupBy(*cols).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_first"))
     marked = several.join(keepers, "_rid", "left")
     unique = marked.where(F.col("_first").isNotNull())
@@ -84,12 +84,10 @@ def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) ->
     sid, folder = new_snapshot(root)
     names = []
     for t in INVENTORY:
-        # Both outputs come from one decision; keeping it saves computing it twice.
-        decided = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
+        decided = decide_rows(cat[t], t)
         write_table(decided.where(F.col("reason").isNull()).drop("reason"), f"{folder}/{t}", REPORT_LAYOUT.get(t))
         quarantined = decided.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*")
         write_table(quarantined, f"{folder}/quarantine_{t}")
-        decided.unpersist()
         names += [t, f"quarantine_{t}"]
     mark_published(spark, root, sid, folder, names)
     written = read_snapshot(spark, folder, names, REPORT_LAYOUT)
@@ -107,9 +105,11 @@ def _row_count(df: DataFrame, table: str, alias: str) -> DataFrame:
 def _without_parent(rows: DataFrame, columns: tuple[str, ...], parents: DataFrame) -> DataFrame:
     """The distinct values of `columns` in `rows` that `parents`, its columns in the same order, lacks.
 
-    Values are reduced before the join, so a parent with a large share of all children costs one row.
+    Values are reduced before the join, so a parent with a large share of all children costs one row. The
+    result is written: where little is missing, Spark then marks orphans without shuffling whole tables.
     """
-    return rows.select(*columns).distinct().join(parents.toDF(*columns).distinct(), list(columns), "left_anti")
+    missing = rows.select(*columns).distinct().join(parents.toDF(*columns).distinct(), list(columns), "left_anti")
+    return materialize(missing, "missing")
 
 
 def _resolved(rows: DataFrame, table: str, published: Catalog) -> DataFrame:
@@ -140,8 +140,7 @@ def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -
     sid, folder = new_snapshot(root)
     published, names = Catalog(spark, {}), []
     for t in INVENTORY:
-        decided = decide_rows(cat[t], t).persist(StorageLevel.MEMORY_AND_DISK)
-        resolved = _resolved(decided, t, published).persist(StorageLevel.MEMORY_AND_DISK)
+        resolved = _resolved(decide_rows(cat[t], t), t, published)
         kept = resolved.where(F.col("reason").isNull()).drop("reason")
         if t == "deployments":
             dangling = _without_parent(kept.dropna(subset=list(PREVIOUS_VERSION)), PREVIOUS_VERSION, kept.select(*DEPLOYMENT_KEY))
@@ -151,8 +150,6 @@ def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -
             kept = linked.select(*map(link, kept.columns))
         write_table(kept, f"{folder}/{t}", REPORT_LAYOUT.get(t))
         write_table(resolved.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*"), f"{folder}/quarantine_{t}")
-        resolved.unpersist()
-        decided.unpersist()
         published = published.replace(**{t: read_snapshot_table(spark, folder, t, REPORT_LAYOUT.get(t))})
         names += [t, f"quarantine_{t}"]
     mark_published(spark, root, sid, folder, [*names, "cleared_links"])

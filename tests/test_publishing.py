@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from clusterlens.catalog import Catalog
 from clusterlens.operators import audits, reports
 from clusterlens.plans import jobs, publish
 from clusterlens.schema import INVENTORY
@@ -114,3 +116,19 @@ def test_report_filters_skip_folders_of_the_snapshot(spark, odd):
     assert any("by_anzianita" in s.split("PartitionFilters")[1].split("PushedFilters")[0] for s in scans)
     assert any("by_esito" in s.split("PartitionFilters")[1].split("PushedFilters")[0] for s in scans)
     assert sorted(cat["developers"].collect(), key=str) == sorted(load_catalog(spark, odd, INVENTORY)["developers"].collect(), key=str)
+
+
+def test_rows_with_keys_of_their_own_are_not_shuffled(spark):
+    """Neither deciding on a clean table nor auditing its keys sorts or moves whole rows to join them."""
+    rows = spark.range(50_000).select(F.col("id").cast("string").alias("hostname_nodo"), F.lit("v").alias("nome_volume"))
+    cat = Catalog(spark, {"allocazioni_distribuite": rows})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        kept = publish.decide_rows(rows, "allocazioni_distribuite").where("reason IS NULL")
+        for df in (kept, audits.audit_primary_keys(cat, ["allocazioni_distribuite"])):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin [_hash" in plan and "SortMergeJoin [_hash" not in plan
+        assert kept.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
