@@ -13,7 +13,7 @@ under a processing-time trigger.
   so redeliveries and late arrivals cannot overwrite a newer event and need no extra state.
 - Live counts per service and per node are kept incrementally: each micro-batch compares its events
   with the deciding events known before, and folds the transitions of containers whose deciding event
-  changed into small counter tables, one version per batch.
+  changed into one table of counts, one version per batch.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clusterlens.functions.columns import union_all
 from clusterlens.sources.snapshot import read_marks
 from clusterlens.streaming.feed import (
     FEED_SCHEMA,
@@ -283,45 +284,38 @@ def transitions(events: DataFrame, known: DataFrame | None) -> DataFrame:
     )
 
 
-def initial_counts(containers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Live counts before any event: distinct names per service, distinct keys per (node, service)."""
-    keys = containers.select("nome", "nome_servizio", "hostname_nodo").distinct()
-    per_service = keys.select("nome_servizio", "nome").distinct().groupBy("nome_servizio").agg(
-        F.count(F.lit(1)).alias("live")
-    )
-    per_node = (
-        keys.where(F.col("hostname_nodo").isNotNull())
-        .groupBy("hostname_nodo", "nome_servizio")
-        .agg(F.count(F.lit(1)).alias("keys"))
-    )
-    return per_service, per_node
-
-
-def _deltas(tr: DataFrame, containers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Changes to both counter tables implied by one micro-batch of transitions."""
-    key = ["nome", "nome_servizio"]
-    first = tr.where("first").select(*key)
-    before_first = containers.select(*key, "hostname_nodo").join(first, key, "left_semi").distinct()
-    old_keys = before_first.select(*key).distinct().unionByName(tr.where(~F.col("first") & F.col("old_present")).select(*key))
-    new_keys = tr.where("new_present").select(*key)
-    svc = (
-        old_keys.select("nome_servizio", F.lit(-1).alias("d"))
-        .unionByName(new_keys.select("nome_servizio", F.lit(1).alias("d")))
-        .groupBy("nome_servizio")
-        .agg(F.sum("d").alias("d"))
-    )
-    old_hosts = before_first.select("hostname_nodo", "nome_servizio").unionByName(
-        tr.where(~F.col("first") & F.col("old_present")).select(F.col("old_host").alias("hostname_nodo"), "nome_servizio")
-    )
-    new_hosts = tr.where("new_present").select(F.col("new_host").alias("hostname_nodo"), "nome_servizio")
-    node = (
-        old_hosts.select("hostname_nodo", "nome_servizio", F.lit(-1).alias("d"))
-        .unionByName(new_hosts.select("hostname_nodo", "nome_servizio", F.lit(1).alias("d")))
-        .where(F.col("hostname_nodo").isNotNull())
-        .groupBy("hostname_nodo", "nome_servizio")
-        .agg(F.sum("d").alias("d"))
+def host_counts(containers: DataFrame, tr: DataFrame | None = None) -> DataFrame:
+    """(hostname_nodo, nome_servizio, keys, live): present containers per host and service.
+
+    Containers with a row in `tr` are where that puts them, all others where `containers` has them. One with rows
+    on several hosts is among the `keys` of each, but `live` on one of them only, so that services count it once.
+    All rows of a container meet once, in order, which serves joining, dropping repeats and both counts.
+    """
+    rows = containers.select("nome", "nome_servizio", "hostname_nodo", F.lit(False).alias("event"), F.lit(True).alias("present"))
+    if tr is not None:
+        moved = tr.select("nome", "nome_servizio", F.col("new_host").alias("hostname_nodo"), F.lit(True).alias("event"), F.col("new_present").alias("present"))
+        rows = rows.unionByName(moved)
+    order = Window.partitionBy("nome", "nome_servizio").orderBy(F.desc("event"), "hostname_nodo")
+    placed = rows.select(
+        "hostname_nodo", "nome_servizio", "event", "present",
+        (F.row_number().over(order) == 1).alias("first"),
+        F.lag("hostname_nodo").over(order).alias("host_before"),
+        F.first("event").over(order).alias("decided"),
+    ).where("present AND event = decided")
+    other_host = F.col("first") | ~F.col("hostname_nodo").eqNullSafe(F.col("host_before"))
+    return placed.where(other_host).groupBy("hostname_nodo", "nome_servizio").agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if("first").alias("live")
     )
-    return svc, node
+
+
+def _changed_counts(counts: DataFrame, tr: DataFrame, containers: DataFrame) -> DataFrame:
+    """The counts after one more micro-batch of transitions."""
+    known = tr.where(~F.col("first") & F.col("old_present"))
+    unseen = containers.join(tr.where("first").select("nome", "nome_servizio"), ["nome", "nome_servizio"], "left_semi")
+    at = lambda rows, host, n: rows.select(F.col(host).alias("hostname_nodo"), "nome_servizio", F.lit(n).alias("keys"), F.lit(n).alias("live"))
+    left = host_counts(unseen).withColumns({"keys": -F.col("keys"), "live": -F.col("live")})
+    changes = union_all([counts, left, at(known, "old_host", -1), at(tr.where("new_present"), "new_host", 1)])
+    return changes.groupBy("hostname_nodo", "nome_servizio").agg(F.sum("keys").alias("keys"), F.sum("live").alias("live")).where("keys > 0")
 
 
 def run_live_counts(
@@ -329,8 +323,8 @@ def run_live_counts(
 ) -> tuple[DataFrame, DataFrame]:
     """Keep live containers per service and per (node, service) up to date as events arrive.
 
-    Counter tables are versioned by batch id: batch N reads the newest version before N, adds
-    its deltas and writes version N, so replaying a batch after a failure rewrites the same
+    One table of counts serves both, versioned by batch id: batch N reads the newest version before N,
+    adds its changes and writes version N, so replaying a batch after a failure rewrites the same
     version from the same input.
     """
     spark = feed.sparkSession
@@ -342,34 +336,16 @@ def run_live_counts(
         known = None if prev is None else _update_rows(spark, keys, batch_id)
         _add_updates(transitions(deciding_events(batch), known).transform(_state_rows, "first", "old_present", "old_host", "new_present", "new_host"), keys, batch_id, fold_every)
         tr = spark.read.parquet(f"{keys}/updates/batch={batch_id}")
-        if prev is None:
-            svc0, node0 = initial_counts(containers)
-        else:
-            svc0 = spark.read.parquet(f"{prev.path}/services")
-            node0 = spark.read.parquet(f"{prev.path}/nodes")
-        svc_d, node_d = _deltas(tr, containers)
-        svc = svc0.join(svc_d, "nome_servizio", "full").select(
-            "nome_servizio", (F.coalesce("live", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("live")
-        )
-        node = (
-            node0.join(node_d, ["hostname_nodo", "nome_servizio"], "full")
-            .select(
-                "hostname_nodo",
-                "nome_servizio",
-                (F.coalesce("keys", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("keys"),
-            )
-            .where(F.col("keys") > 0)
-        )
+        counts = host_counts(containers, tr) if prev is None else _changed_counts(spark.read.parquet(prev.path), tr, containers)
         version = f"{out}/v={batch_id}"
-        svc.write.mode("overwrite").parquet(f"{version}/services")
-        node.write.mode("overwrite").parquet(f"{version}/nodes")
+        counts.write.mode("overwrite").parquet(version)
         _publish_version(spark, out, batch_id, version)
 
     run_until_caught_up(_available_now(feed.writeStream.foreachBatch(fold), paths).start())
     latest = _latest_version(spark, out)
-    if latest is None:
-        return initial_counts(containers)
-    return spark.read.parquet(f"{latest.path}/services"), spark.read.parquet(f"{latest.path}/nodes")
+    counts = host_counts(containers) if latest is None else spark.read.parquet(latest.path)
+    per_service = counts.groupBy("nome_servizio").agg(F.sum("live").alias("live"))
+    return per_service, counts.where("hostname_nodo IS NOT NULL").select("hostname_nodo", "nome_servizio", "keys")
 
 
 def replica_drift(servizi: DataFrame, per_service: DataFrame) -> DataFrame:

@@ -148,3 +148,15 @@ def test_transitions_compare_with_what_was_known(spark):
     found = streaming.transitions(spark.createDataFrame(events, schema), spark.createDataFrame(known, schema))
     shown = found.select("nome", "first", "old_present", "old_host", "new_present", "new_host").collect()
     assert sorted(map(tuple, shown)) == [("a", False, True, "n2", True, "n3"), ("c", True, None, None, False, None)]
+
+
+def test_live_counts_read_and_move_containers_once(spark):
+    """Made-up containers: one on two hosts with a repeated row, one without a host, one moved and one removed by events."""
+    rows = [("a", "web", "n1"), ("a", "web", "n2"), ("a", "web", "n2"), ("b", "web", None), ("c", "web", "n1"), ("c", "web", "n3"), ("d", "db", "n1")]
+    containers = spark.createDataFrame(rows, "nome string, nome_servizio string, hostname_nodo string")
+    tr = spark.createDataFrame([("c", "web", "n2", True), ("d", "db", None, False)], "nome string, nome_servizio string, new_host string, new_present boolean")
+    counts = streaming.host_counts(containers, tr)
+    # One shuffle brings a container's rows together, one adds up the counts.
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    found = {(r.hostname_nodo, r.nome_servizio): (r["keys"], r.live) for r in counts.collect()}
+    assert found == {("n1", "web"): (1, 1), ("n2", "web"): (2, 1), (None, "web"): (1, 1)}
