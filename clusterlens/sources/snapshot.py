@@ -66,7 +66,8 @@ def write_table(df: DataFrame, path: str, layout: Layout | None = None) -> None:
     writer_df = df.withColumns(folders) if folders else df
     if layout and layout.sort_within:
         writer_df = writer_df.sortWithinPartitions(*layout.sort_within)
-    writer = writer_df.write.mode("errorifexists")
+    # Snapshots are kept, so smaller files are worth a slower codec.
+    writer = writer_df.write.mode("errorifexists").option("compression", "zstd")
     if folders:
         writer = writer.partitionBy(*folders)
     with shuffles_removed(df.sparkSession):

@@ -132,3 +132,10 @@ def test_rows_with_keys_of_their_own_are_not_shuffled(spark):
         assert kept.count() == 50_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_reports_share_what_they_count(spark, odd, tmp_path):
+    """All reports together read the mounts and the containers of a snapshot once, before they are answered."""
+    snapshot.save_inventory_snapshot(spark, load_catalog(spark, odd, INVENTORY), str(tmp_path), INVENTORY)
+    files = jobs.answer_reports(spark, str(tmp_path)).inputFiles()
+    assert files and not [f for f in files if "/montaggi/" in f or "/containers/" in f]
