@@ -48,19 +48,30 @@ def _violation(table: str) -> Column:
 def decide_rows(df: DataFrame, table: str) -> DataFrame:
     """Every row of one table with `reason`: NULL for a kept row, else why it is quarantined.
 
-    Rows whose key has a hash of its own are kept without further comparison, where they are. Each other row
-    has an id from the scan (partition index and position, stable across retries since file splits
-    are). Exact repeats keep the row with the smallest id, found by a min per distinct row and
-    matched back on the unique id, so a row repeated millions of times never lands in one task.
-    Key conflicts are then found on the remaining distinct rows.
+    Rows whose key has a hash of its own are kept without further comparison, where they are. All others are
+    set aside in a table of their own, so that quarantined rows are found without reading the whole table again.
     """
     spec = TABLES[table]
     cols = spec.column_names
-    rows = df.select(*cols, F.monotonically_increasing_id().alias("_rid")).withColumn("_why", _violation(table))
+    rows = df.select(*cols).withColumn("_why", _violation(table))
     valid = rows.where(F.col("_why").isNull()).withColumn("_hash", F.xxhash64(*spec.key))
     repeated = perhaps_repeated(valid, spec.key)
     single = valid.join(repeated, "_hash", "left_anti")
-    several = valid.join(repeated, "_hash", "left_semi")
+    several = materialize(valid.join(repeated, "_hash", "left_semi").select(*cols, F.monotonically_increasing_id().alias("_rid")), "several")
+    broken = rows.where(F.col("_why").isNotNull()).select(*cols, F.col("_why").alias("reason"))
+    aside = materialize(broken.unionByName(_decide_repeated(several, table)), "aside")
+    return single.select(*cols, F.lit(None).cast("string").alias("reason")).unionByName(aside)
+
+
+def _decide_repeated(several: DataFrame, table: str) -> DataFrame:
+    """Valid rows that may share their key, with `reason`.
+
+    Each row has an id. Exact repeats keep the row with the smallest id, found by a min per distinct row and
+    matched back on the unique id, so a row repeated millions of times never lands in one task.
+    Key conflicts are then found on the remaining distinct rows.
+    """
+    spec = TABLES[table]
+    cols = spec.column_names
     keepers = several.groupBy(*cols).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_first"))
     marked = several.join(keepers, "_rid", "left")
     unique = marked.where(F.col("_first").isNotNull())
@@ -68,14 +79,7 @@ def decide_rows(df: DataFrame, table: str) -> DataFrame:
     decided = unique.join(clashing, list(spec.key), "left").select(
         *cols, F.when(F.col("_clash").isNotNull(), "key_conflict").alias("reason")
     )
-    return union_all(
-        [
-            rows.where(F.col("_why").isNotNull()).select(*cols, F.col("_why").alias("reason")),
-            marked.where(F.col("_first").isNull()).select(*cols, F.lit("repeat").alias("reason")),
-            single.select(*cols, F.lit(None).cast("string").alias("reason")),
-            decided,
-        ]
-    )
+    return marked.where(F.col("_first").isNull()).select(*cols, F.lit("repeat").alias("reason")).unionByName(decided)
 
 
 def publish_inventory_snapshot(spark: SparkSession, cat: Catalog, root: str) -> DataFrame:
@@ -112,9 +116,11 @@ def _without_parent(rows: DataFrame, columns: tuple[str, ...], parents: DataFram
     return materialize(missing, "missing")
 
 
-def _resolved(rows: DataFrame, table: str, published: Catalog) -> DataFrame:
-    """The decided rows of one table, those without a parent among the published rows as orphans."""
-    kept = rows.where(F.col("reason").isNull())
+def _resolved(rows: DataFrame, table: str, published: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The decided rows of one table to publish, and those to quarantine with their reason: rows
+    without a parent among the published rows are orphans."""
+    cols = TABLES[table].column_names
+    kept, quarantined = rows.where(F.col("reason").isNull()).select(*cols), [rows.where(F.col("reason").isNotNull())]
     missing = [
         (ref.child_cols, _without_parent(kept, ref.child_cols, published[ref.parent].select(*ref.parent_cols)))
         for ref in REFERENCES
@@ -124,9 +130,10 @@ def _resolved(rows: DataFrame, table: str, published: Catalog) -> DataFrame:
         volumes = volumes_by_kind(published, ()).select("tipo_volume", "nome")
         missing.append((("tipo_volume", "nome_volume"), _without_parent(kept, ("tipo_volume", "nome_volume"), volumes)))
     for columns, values in missing:
-        marked = kept.join(values.withColumn("_orphan", F.lit("orphan")), list(columns), "left")
-        kept = marked.select(*rows.drop("reason").columns, F.coalesce("reason", "_orphan").alias("reason"))
-    return kept.unionByName(rows.where(F.col("reason").isNotNull()))
+        # Where nothing is missing, Spark skips the first join with all that it would read.
+        quarantined.append(kept.join(values, list(columns), "left_semi").select(*cols, F.lit("orphan").alias("reason")))
+        kept = kept.join(values, list(columns), "left_anti").select(*cols)
+    return kept, union_all(quarantined)
 
 
 def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -> DataFrame:
@@ -140,8 +147,7 @@ def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -
     sid, folder = new_snapshot(root)
     published, names = Catalog(spark, {}), []
     for t in INVENTORY:
-        resolved = _resolved(decide_rows(cat[t], t), t, published)
-        kept = resolved.where(F.col("reason").isNull()).drop("reason")
+        kept, quarantined = _resolved(decide_rows(cat[t], t), t, published)
         if t == "deployments":
             dangling = _without_parent(kept.dropna(subset=list(PREVIOUS_VERSION)), PREVIOUS_VERSION, kept.select(*DEPLOYMENT_KEY))
             linked = kept.join(dangling.withColumn("_dangling", F.lit(True)), list(PREVIOUS_VERSION), "left")
@@ -149,7 +155,7 @@ def publish_consistent_inventory(spark: SparkSession, cat: Catalog, root: str) -
             link = lambda c: F.when(F.col("_dangling").isNull(), F.col(c)).alias(c) if c in PREVIOUS_VERSION else F.col(c)
             kept = linked.select(*map(link, kept.columns))
         write_table(kept, f"{folder}/{t}", REPORT_LAYOUT.get(t))
-        write_table(resolved.where(F.col("reason").isNotNull()).select(F.lit(t).alias("table_name"), "*"), f"{folder}/quarantine_{t}")
+        write_table(quarantined.select(F.lit(t).alias("table_name"), "*"), f"{folder}/quarantine_{t}")
         published = published.replace(**{t: read_snapshot_table(spark, folder, t, REPORT_LAYOUT.get(t))})
         names += [t, f"quarantine_{t}"]
     mark_published(spark, root, sid, folder, [*names, "cleared_links"])

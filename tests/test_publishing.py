@@ -134,6 +134,17 @@ def test_rows_with_keys_of_their_own_are_not_shuffled(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_quarantined_rows_are_found_without_reading_the_table_again(spark, tmp_path):
+    """Made-up allocations: one without a node, one that comes twice."""
+    rows = [("n1", "v1"), ("n1", "v2"), ("n1", "v2"), (None, "v3")]
+    spark.createDataFrame(rows, "hostname_nodo string, nome_volume string").write.parquet(f"{tmp_path}/export")
+    decided = publish.decide_rows(spark.read.parquet(f"{tmp_path}/export"), "allocazioni_distribuite")
+    quarantined = decided.where("reason IS NOT NULL")
+    assert sorted((r.reason, r.nome_volume) for r in quarantined.collect()) == [("null", "v3"), ("repeat", "v2")]
+    assert decided.where("reason IS NULL").count() == 2
+    assert not [f for f in quarantined.inputFiles() if "/export/" in f]
+
+
 def test_reports_share_what_they_count(spark, odd, tmp_path):
     """All reports together read the mounts and the containers of a snapshot once, before they are answered."""
     snapshot.save_inventory_snapshot(spark, load_catalog(spark, odd, INVENTORY), str(tmp_path), INVENTORY)
