@@ -34,3 +34,10 @@ def test_captures_match_a_replay_of_the_lists(spark):
     assert any(r.blocked for r in got) and not all(r.blocked for r in got)
     assert url_filters.judge(table, dated.limit(0)).filter("blocked").count() == 0
     assert url_filters.judge(table.limit(0), dated).count() == 0
+
+
+def test_hosts_and_listed_names_are_compared_without_dots_and_blanks_around_them(spark):
+    start = datetime(2025, 1, 1)
+    captures = spark.createDataFrame([(1, "http://W.a.com.:80/", start), (2, "http://a.com./", start), (3, "http://ba.com./", start)], "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("p", " A.com ", "add", start)], "list string, domain string, change string, changed_at timestamp")
+    assert {r.page_id: r.host for r in url_filters.judge(captures, entries).where("blocked").collect()} == {1: "w.a.com", 2: "a.com"}
